@@ -1,0 +1,41 @@
+"""A look at the external company's orders before they are first loaded."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.operators.joins import drop_listed, flag_listed
+from orderloom.operators.upsert import REASON
+from orderloom.session import run_together
+from orderloom.sources import read_sources
+from orderloom.staging.conform import EXTERNAL, conform
+from orderloom.storage import Store
+from orderloom.warehouse.star import CRAFTSMAN, CUSTOMER, PRODUCT, Star
+
+
+def flag_known(records: DataFrame, star: Star) -> DataFrame:
+    """Tell for each record whether the warehouse has its people, its product and its order id."""
+    for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT):
+        known = f"known_{dimension.entity}"
+        records = flag_listed(records, star.rows_of(dimension), dimension.key, known)
+    return flag_listed(records, star.orders, ["order_id"], "order_id_taken")
+
+
+def onboard_external_source(
+    spark: SparkSession, data_dir: str, storage_dir: str | None = None
+) -> DataFrame:
+    """Store the external company's order records, flagged with what the warehouse already has.
+
+    Orders whose customer the company did not send are quarantined.
+    """
+    store = Store(spark, storage_dir)
+    tables = read_sources(spark, data_dir, *EXTERNAL.tables)
+    records = flag_known(conform(EXTERNAL, tables).distinct(), Star.read(spark, data_dir))
+    orphans = drop_listed(tables[EXTERNAL.feed], tables["ext_customers"], ["customer_id"])
+    stored, _ = run_together(
+        spark,
+        lambda: store.table("external_orders").replace(records),
+        lambda: store.table("quarantined_external_orders").replace(
+            orphans.withColumn(REASON, F.lit("unknown_customer"))
+        ),
+    )
+    return stored
