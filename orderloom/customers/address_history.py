@@ -1,0 +1,44 @@
+"""The address history that the customer dimension loses by overwriting."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderloom.operators.sets import union_all
+from orderloom.sources import read_tables
+from orderloom.staging.conform import TWO_TABLE, WIDE
+
+OBSERVED_COLUMNS = ("customer_id", "order_created_date", "customer_address")
+
+
+def address_periods(observations: DataFrame) -> DataFrame:
+    """Turn the addresses seen on orders into numbered periods without gaps or overlaps.
+
+    A day with several addresses counts for the smallest. ``valid_to`` is exclusive.
+    """
+    # One row per customer and day, so the calendar bounds each customer's window.
+    daily = (
+        observations.dropna(subset=OBSERVED_COLUMNS)
+        .groupBy("customer_id", F.col("order_created_date").alias("valid_from"))
+        .agg(F.min("customer_address").alias("customer_address"))
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    moved = ~F.col("customer_address").eqNullSafe(F.lag("customer_address").over(in_time))
+    valid_to = F.lead("valid_from").over(in_time)
+    return (
+        daily.withColumn("moved", moved)
+        .where("moved")
+        .select(
+            "customer_id",
+            F.row_number().over(in_time).cast("long").alias("version"),
+            "customer_address",
+            "valid_from",
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
+    )
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each customer's addresses over time from the feeds that print them on orders."""
+    feeds = read_tables(spark, data_dir, WIDE.feed, TWO_TABLE.feed)
+    return address_periods(union_all(rows.select(*OBSERVED_COLUMNS) for rows in feeds))
