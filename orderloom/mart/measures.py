@@ -1,10 +1,13 @@
-"""The mart's ten measures, for a group of orders and for a single one."""
+"""The mart's ten measures, for groups of orders and for single ones."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import AMOUNT, platform_fee
 from orderloom.functions.orders import DELIVERY, DONE, IN_PROGRESS, completion_days, has_status
+from orderloom.operators.medians import totals_with_median
 
 MEASURE_COLUMNS = (
     "sum_paid",
@@ -19,55 +22,42 @@ MEASURE_COLUMNS = (
     "count_order_not_done",
 )
 
+_MEDIAN = "median_days_complete_order"
+
 
-def _status_tests() -> dict[str, Column]:
-    # An order with a null status passes no test: it is neither done nor not done.
-    return {
+def _contributions() -> dict[str, Column]:
+    """What one priced order adds to each total. With a null status it is neither done nor not."""
+    tests = {
+        "q_orders": F.lit(True),
+        "q_priced": F.col("product_price").isNotNull(),
         "count_order_in_progress": has_status(IN_PROGRESS),
         "count_order_delivery": has_status(DELIVERY),
         "count_order_done": has_status(DONE),
         "count_order_not_done": ~has_status(DONE),
     }
+    counts = {name: F.when(test, 1).otherwise(0).cast("long") for name, test in tests.items()}
+    return {"sum_paid": F.col("product_price"), **counts}
 
 
-def _named(
-    paid: Column, orders: Column, mean: Column, median: Column, statuses: dict[str, Column]
-) -> list[Column]:
-    values = {
-        "sum_paid": paid.cast(AMOUNT),
+def _completed(totals: DataFrame) -> DataFrame:
+    paid = F.col("sum_paid").cast(AMOUNT)
+    derived = {
+        "sum_paid": paid,
         "sum_got": platform_fee(paid),
-        "q_orders": orders.cast("long"),
-        "av_sum_per_order": mean.cast("double"),
-        "median_days_complete_order": median.cast("double"),
+        "av_sum_per_order": F.try_divide(paid.cast("double"), "q_priced"),
         # Every order was created in its period, whatever its status is now.
-        "count_order_created": orders.cast("long"),
-        **{name: count.cast("long") for name, count in statuses.items()},
+        "count_order_created": F.col("q_orders"),
     }
-    return [values[name].alias(name) for name in MEASURE_COLUMNS]
-
+    return totals.withColumns(derived).drop("q_priced")
 
-def group_measures() -> list[Column]:
-    """The measures as aggregates over priced orders.
 
-    All of them combine before the shuffle. The median is exact, yet its state is only a count per
-    distinct number of days, so the calendar bounds it and not the size of the group.
-    """
-    paid = F.sum("product_price")
-    return _named(
-        paid=paid,
-        orders=F.count("*"),
-        mean=F.try_divide(paid.cast("double"), F.count("product_price")),
-        median=F.median(completion_days()),
-        statuses={name: F.count_if(test) for name, test in _status_tests().items()},
-    )
+def measure_groups(priced_orders: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per ``group`` with the measures of its orders."""
+    totals = {name: F.sum(share) for name, share in _contributions().items()}
+    return _completed(totals_with_median(priced_orders, group, totals, completion_days(), _MEDIAN))
 
 
-def order_measures() -> list[Column]:
-    """The measures of one priced order, which take no aggregation and so no shuffle."""
-    return _named(
-        paid=F.col("product_price"),
-        orders=F.lit(1),
-        mean=F.col("product_price"),
-        median=completion_days(),
-        statuses={name: F.when(test, 1).otherwise(0) for name, test in _status_tests().items()},
-    )
+def measure_orders(priced_orders: DataFrame) -> DataFrame:
+    """Add to each order the measures of itself alone, which takes no shuffle."""
+    own = {**_contributions(), _MEDIAN: completion_days().cast("double")}
+    return _completed(priced_orders.withColumns(own))

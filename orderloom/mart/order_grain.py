@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import period_of
 from orderloom.mart.favourites import category_counts, craftsman_counts
-from orderloom.mart.measures import MEASURE_COLUMNS, order_measures
+from orderloom.mart.measures import MEASURE_COLUMNS, measure_orders
 from orderloom.mart.report import CUSTOMER_STAMP, REPORT_COLUMNS
 from orderloom.operators.joins import lookup
 from orderloom.sources import read_tables
@@ -17,9 +17,7 @@ def _measured_orders(orders: DataFrame, products: DataFrame, customers: DataFram
     """Each order of a known product with its measures, once per row of its customer."""
     customers = customers.withColumnRenamed(STAMP, CUSTOMER_STAMP)
     dated = priced(orders, products).withColumn("report_period", period_of("order_created_date"))
-    return lookup(dated, customers, ["customer_id"]).select(
-        "order_id", "report_period", *customers.columns, *order_measures()
-    )
+    return measure_orders(lookup(dated, customers, ["customer_id"]))
 
 
 def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import period_of
 from orderloom.functions.orders import order_month
 from orderloom.mart.favourites import with_favourites
-from orderloom.mart.measures import MEASURE_COLUMNS, group_measures
+from orderloom.mart.measures import MEASURE_COLUMNS, measure_groups
 from orderloom.operators.upsert import INSERT
 from orderloom.sources.schemas import CUSTOMER_COLUMNS, STAMP
 from orderloom.storage import Store, Table
@@ -32,11 +32,10 @@ def monthly_report(star: Star, measured: Column | None = None) -> DataFrame:
     measures cover; favourites always span the customer's whole history.
     """
     orders = star.orders if measured is None else star.orders.where(measured)
+    dated = priced(orders, star.products).select("*", order_month())
     # Customers are joined last, when even the busiest of them is down to one row a month.
     return (
-        priced(orders, star.products)
-        .groupBy("customer_id", order_month())
-        .agg(*group_measures())
+        measure_groups(dated, ["customer_id", "month"])
         .join(with_favourites(star).withColumnRenamed(STAMP, CUSTOMER_STAMP), "customer_id")
         .withColumn("report_period", period_of("month"))
         .select(*REPORT_COLUMNS)

@@ -70,7 +70,7 @@ def predict_completion_days(
     """Predict the duration of orders created from the cutoff on, from those completed before it."""
     orders, products = read_tables(spark, data_dir, "f_order", "d_product")
     categories = products.select("product_id", folded("product_type").alias("category"))
-    described = orders.join(categories, "product_id", "left").withColumns(
+    described = lookup(orders, categories, ["product_id"], "left").withColumns(
         {
             "season": F.month("order_created_date"),
             "actual_days": F.when(completion_days() >= 0, completion_days()),

@@ -48,7 +48,7 @@ def pulls(dealings: DataFrame) -> DataFrame:
 def recommend(dealings: DataFrame, count: int) -> DataFrame:
     """Each customer's ``count`` most appealing untried craftsmen, or all if there are fewer."""
     best_first = [F.desc("pull"), F.desc("q_customers"), "craftsman_id"]
-    entries = materialize(number_rows(materialize(pulls(dealings)), ["anchor", *best_first], "entry"))
+    entries = number_rows(materialize(pulls(dealings)), ["anchor", *best_first], "entry")
     lists = entries.groupBy("anchor").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
 
     depths = dealings.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))

@@ -1,12 +1,12 @@
 """Keyed updates and inserts, expressed as joins that produce the next version of a table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import any_null, first_that_holds
-from orderloom.operators.joins import drop_listed, join_null_safe, lookup
+from orderloom.operators.joins import join_null_safe, lookup
 
 ACTION = "action"
 INSERT, UPDATE, KEEP = "insert", "update", "keep"
@@ -18,13 +18,13 @@ NULL_KEY, CONFLICT = "null_key", "conflict"
 def screen(
     changes: DataFrame, key: Sequence[str], faults: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Return each distinct change with the ``reason`` why it cannot be applied, null if it can.
+    """Add to distinct ``changes`` the ``reason`` why each cannot be applied, null if it can.
 
     The reason is ``null_key``, else the first of ``faults`` that holds, else ``conflict`` if
     another faultless change has the same key: picking one of them would be arbitrary.
     """
     fault = first_that_holds({NULL_KEY: any_null(key), **(faults or {})})
-    versions = changes.distinct().withColumn(REASON, fault)
+    versions = changes.withColumn(REASON, fault)
     contested = (
         versions.groupBy(*key)
         .agg(F.count_if(F.col(REASON).isNull()).alias("_rivals"))
@@ -42,7 +42,7 @@ def update_from(
 ) -> DataFrame:
     """Overwrite ``columns``, nulls included, in the rows that have a change; add their ``action``.
 
-    ``changes`` holds at most one row per key. No row is added or removed.
+    ``changes`` holds at most one row per key, ``target`` any number. No row is added or removed.
     """
     new = F.col("_new")
     offered = changes.select(*key, F.struct(*columns).alias("_new"))
@@ -52,15 +52,23 @@ def update_from(
 
 
 def upsert(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    complete: Callable[[DataFrame], DataFrame] = lambda additions: additions,
+    target: DataFrame, changes: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Apply ``update_from``, and insert the changes whose key the target lacks.
+    """Overwrite ``columns`` where the target has the key, else insert; add each row's ``action``.
 
-    ``complete`` gives the inserted rows any columns of the target that the changes do not have.
+    ``key`` is a primary key of both tables. So no key is hot, and a single outer join does it all.
     """
-    additions = complete(drop_listed(changes, target, key)).withColumn(ACTION, F.lit(INSERT))
-    return update_from(target, changes, key, columns).unionByName(additions)
+    others = [name for name in target.columns if name not in key]
+    old, new = F.col("_old"), F.col("_new")
+
+    def merged(name: str) -> Column:
+        takes_new = new.isNotNull() if name in columns else old.isNull()
+        return F.when(takes_new, new[name]).otherwise(old[name])
+
+    action = F.when(new.isNull(), KEEP).when(old.isNull(), INSERT).otherwise(UPDATE)
+    return (
+        target.select(*key, F.struct(*others).alias("_old"))
+        .join(changes.select(*key, F.struct(*others).alias("_new")), list(key), "full")
+        .withColumns({name: merged(name) for name in others})
+        .select(*target.columns, action.alias(ACTION))
+    )

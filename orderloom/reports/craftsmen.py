@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import period_of
 from orderloom.functions.money import payout, total
 from orderloom.functions.orders import order_month
-from orderloom.mart.measures import group_measures
+from orderloom.mart.measures import measure_groups
 from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.operators.ranking import top_ranks, winner_per_group
 from orderloom.sources import read_tables
@@ -23,7 +23,7 @@ def craftsman_report(star: Star) -> DataFrame:
     sales = materialize(priced(known_buyers, star.products).drop("order_id", "product_id", STAMP))
     sales = sales.select("*", order_month())
 
-    measures = sales.groupBy(group).agg(*group_measures())
+    measures = measure_groups(sales, group)
     buyers = sales.groupBy(group).agg(F.count_distinct("customer_id").alias("q_customers"))
     categories = sales.groupBy(*group, "product_type").count()
     best = winner_per_group(categories, group, "product_type", "count")

@@ -17,8 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # A load is many short queries, so the fixed cost of planning and compiling each one counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -1,6 +1,6 @@
 """Where jobs keep their results and their intermediate rows."""
 
-from orderloom.storage.scratch import materialize, scratch_folder
+from orderloom.storage.scratch import materialize, materialized, scratch_folder
 from orderloom.storage.tables import Store, Table
 
-__all__ = ["Store", "Table", "materialize", "scratch_folder"]
+__all__ = ["Store", "Table", "materialize", "materialized", "scratch_folder"]

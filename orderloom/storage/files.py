@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark uses: HDFS, an object store or a disk."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -38,10 +39,24 @@ def publish(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
+def _create_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _locate(spark, f"{parent}/orderloom-{uuid4().hex}")
+    system.mkdirs(location)
+    return system, location
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/orderloom-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    system, location = _create_folder(spark, parent)
     system.deleteOnExit(location)
-    return path
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder in ``parent`` that lasts until the block ends."""
+    system, location = _create_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)

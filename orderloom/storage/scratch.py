@@ -1,6 +1,8 @@
 """Intermediate rows, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -10,8 +12,6 @@ from orderloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_session_folder = cache(files.create_session_folder)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -27,9 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return _own_folder_in(spark, shared_folder(spark))
+
+
+@cache
+def _own_folder_in(spark: SparkSession, shared: str) -> str:
+    return files.create_session_folder(spark, shared)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name an unused folder on shared storage, which is removed when the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    return f"{_own_folder(spark)}/{uuid4().hex}"
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,7 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than checkpointed, so that later steps read only the columns
     they need and Spark knows the true size when it chooses how to join them.
     """
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but free the space when the block ends, as an endless stream must."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with files.temporary_folder(spark, _own_folder(spark)) as folder:
+        yield _stored_in(f"{folder}/rows", rows)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_null_safe, lookup
+from orderloom.operators.sets import union_tagged
 from orderloom.sources import read_sources
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.staging.conform import NORMALIZED, SOURCES, WIDE
 from orderloom.staging.consolidate import STAGED_ORDERS, consolidate
-from orderloom.storage import Store, Table
+from orderloom.storage import Store, Table, materialized
 from orderloom.streaming.runner import CATCH_UP, FEED, Pace, run_into, stream_feeds
 
 
@@ -76,12 +77,10 @@ def stream_double_reported_orders(
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
         known = _stored_for(seen, batch) if seen.exists() else batch.limit(0)
         new = _without(batch.distinct(), known)
-        reports = new.withColumn("is_new", F.lit(True)).unionByName(
-            known.withColumn("is_new", F.lit(False))
-        )
-        # Matches go first: once the reports are stored, a replay would no longer find them new.
-        matches.append(_new_matches(reports), batch_id=batch_id)
-        seen.append(new, batch_id=batch_id)
+        with materialized(union_tagged({True: new, False: known}, "is_new")) as reports:
+            # Matches go first: once the reports are stored, a replay no longer finds them new.
+            matches.append(_new_matches(reports), batch_id=batch_id)
+            seen.append(reports.where("is_new").drop("is_new"), batch_id=batch_id)
 
     stream = (
         stream_feeds(spark, data_dir, [WIDE.feed, NORMALIZED.feed], pace)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import platform_fee, total
 from orderloom.mart.report import monthly_report
 from orderloom.sources import read_table, read_tables
-from orderloom.storage import Store
+from orderloom.storage import Store, materialized
 from orderloom.streaming.runner import CATCH_UP, Pace, run_into, stream_table
 from orderloom.warehouse.star import FACT_TABLE, Star, priced
 
@@ -27,8 +27,10 @@ def stream_refresh_mart(
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
         received.append(batch, batch_id=batch_id)
         touched = batch.select("customer_id").distinct()
-        report = monthly_report(Star(received.read(), *dimensions).only_customers(touched))
-        mart.patch(report, ["customer_id"], covering=touched, batch_id=batch_id)
+        affected = Star(received.read(), *dimensions).only_customers(touched)
+        with materialized(affected.orders) as histories:
+            report = monthly_report(affected._replace(orders=histories))
+            mart.patch(report, ["customer_id"], covering=touched, batch_id=batch_id)
 
     return run_into(mart, stream_table(spark, data_dir, FACT_TABLE, pace), store_batch, pace)
 

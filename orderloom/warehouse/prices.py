@@ -22,7 +22,7 @@ def apply_catalogue(products: DataFrame, catalogue: DataFrame, run_time: datetim
     A product that the catalogue lists with several types or prices stays as it is: ``conflict``.
     """
     key = [PRODUCT.id]
-    offers = materialize(screen(catalogue.select(*key, *PRODUCT.attributes), key))
+    offers = materialize(screen(catalogue.select(*key, *PRODUCT.attributes).distinct(), key))
     accepted = offers.where(F.col(REASON).isNull()).withColumn(STAMP, stamp(run_time))
     updated = update_from(products, accepted, key, [*PRODUCT.attributes, STAMP])
     return (
