@@ -30,15 +30,15 @@ def _tallies(daily: DataFrame, start: date, days: int) -> DataFrame:
     offset = F.datediff("seen_on", F.lit(start))
     years_back = -F.floor((offset + LEVEL_DAYS + WEEK_DAYS) / YEAR_DAYS)
     days_back = F.ceil(years_back * YEAR_DAYS).cast("int")
-    place_in_season = offset + days_back
-    # A year counts only if trade had begun by the start of its level weeks.
+    # A young category has no earlier years to go by, and perhaps not even eight weeks.
     began = F.min(offset).over(Window.partitionBy("product_type"))
     placed = daily.withColumns(
         {
             "past": offset < 0,
             "this_year": years_back == 0,
             "whole_earlier_year": (years_back > 0) & (began <= -days_back - LEVEL_DAYS),
-            "place": place_in_season,
+            "place": offset + days_back,
+            "level_days": F.least(F.greatest(-began, F.lit(WEEK_DAYS)), F.lit(LEVEL_DAYS)),
         }
     )
 
@@ -55,7 +55,7 @@ def _tallies(daily: DataFrame, start: date, days: int) -> DataFrame:
     }
     return (
         placed.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy("product_type", day.alias("day"))
+        .groupBy("product_type", "level_days", day.alias("day"))
         .agg(
             *(
                 F.sum(F.when(bears, F.col("count")).otherwise(0)).alias(name)
@@ -83,7 +83,7 @@ def forecast_daily(daily: DataFrame, start: date, days: int) -> DataFrame:
     if not 1 <= days <= MAX_DAYS:
         raise ValueError(f"days must be from 1 to {MAX_DAYS}")
     flat_week = WEEK_DAYS / LEVEL_DAYS
-    level = F.col("level") / LEVEL_DAYS
+    level = F.col("level") / F.col("level_days")
     season = _ratio("earlier_week", "earlier_level", flat_week) / flat_week
     weekday = _ratio("same_weekday", "history", 1 / WEEK_DAYS) * WEEK_DAYS
     return _tallies(daily, start, days).select(

@@ -32,11 +32,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return join_null_safe(rows, table.where(~any_null(key)), key, how)
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in ``listed``, however often."""
-    return lookup(rows, listed.select(*key).distinct(), key, "left_semi")
-
-
 def drop_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose ``key`` does not occur in ``listed`` or has a null part."""
     return lookup(rows, listed.select(*key).distinct(), key, "left_anti")

@@ -63,8 +63,8 @@ def run_into(
 ) -> DataFrame:
     """Hand each batch and its id to ``store_batch``, which maintains ``table``; return the table.
 
-    After a stop, Spark replays the unfinished batch under the same id. Passing that id on to the
-    table's writes is what makes every row count exactly once.
+    After a stop, Spark replays the unfinished batch under the same id. A write that must not
+    happen twice has to be given that id.
     """
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     with _state_on_disk(table.spark):

@@ -2,6 +2,9 @@
 
 The current row is an aggregate that does not depend on the order of its inputs, so a late or
 repeated message cannot undo a newer one. Each batch writes only the keys that it brought.
+
+A replayed batch is written again and not skipped: that is harmless, and Spark advances its state
+only if the batch is read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,8 @@ def stream_order_status_upsert(
         )
     )
 
-    def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        states.patch(batch, ["order_id"], batch_id=batch_id)
+    def store_batch(batch: DataFrame, _batch_id: int | None) -> None:
+        states.patch(batch, ["order_id"])
 
     return run_into(states, changed, store_batch, pace, "update")
 
@@ -66,12 +69,12 @@ def stream_customer_upsert(
         .select("customer_id", "newest.*")
     )
 
-    def store_batch(batch: DataFrame, batch_id: int | None) -> None:
+    def store_batch(batch: DataFrame, _batch_id: int | None) -> None:
         rows = flag_listed(batch, known, ["customer_id"], "known").select(
             *CUSTOMER_COLUMNS,
             F.col("order_created_date").alias("as_of_date"),
             (~F.col("known")).alias("is_new"),
         )
-        customers.patch(rows, ["customer_id"], batch_id=batch_id)
+        customers.patch(rows, ["customer_id"])
 
     return run_into(customers, changed, store_batch, pace, "update")

@@ -22,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of ``sql`` over the tables in ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows with nulls in them, by their exact values before their floating-point ones."""
 
@@ -37,6 +43,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(result.collect())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as it was finally run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(found, expected) -> None:
     """Assert that two bags of rows are equal, floating-point values to nine digits."""
     found, expected = in_order(found), in_order(expected)

@@ -1,24 +1,44 @@
 """Every job that has an SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.jobs import JOBS
 from orderloom.statements import PACKAGE, statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 STATED = [name for name in JOBS if any(PACKAGE.rglob(f"{name}.sql"))]
 
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def compare(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, statement(name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert not [step for step in UNWANTED_STEPS if step in plan_of(result)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons at once: alone, a job on so few rows leaves most cores idle."""
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["folder"])
+        for test in request.session.items
+        if test.function is test_job_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 def test_an_unknown_statement_is_an_error():
