@@ -5,7 +5,9 @@ WITH delivered AS (
     FROM src2_orders_customers JOIN src2_masters_products USING (product_id, craftsman_id)
     UNION ALL BY NAME
     SELECT 'source3' AS origin, *
-    FROM src3_orders JOIN src3_craftsmen USING (craftsman_id) JOIN src3_customers USING (customer_id)
+    FROM src3_orders
+    JOIN src3_craftsmen USING (craftsman_id)
+    JOIN src3_customers USING (customer_id)
     UNION ALL BY NAME
     SELECT 'external' AS origin, * FROM ext_products_orders JOIN ext_customers USING (customer_id)
 )

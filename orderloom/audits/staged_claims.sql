@@ -8,5 +8,6 @@ SELECT 'craftsman', craftsman_id, craftsman_name, craftsman_email, craftsman_add
     craftsman_birthday::VARCHAR
 FROM staged
 UNION ALL
-SELECT 'product', product_id, product_name, product_description, product_type, product_price::VARCHAR
+SELECT 'product', product_id, product_name, product_description, product_type,
+    product_price::VARCHAR
 FROM staged

@@ -9,7 +9,7 @@ from orderloom.functions.money import total_or_zero
 from orderloom.functions.orders import DONE, has_status, order_month
 from orderloom.mart.favourites import craftsman_counts
 from orderloom.mart.report import monthly_report
-from orderloom.operators.joins import flag_listed, lookup
+from orderloom.operators.joins import flag_found, flag_listed, lookup
 from orderloom.operators.sets import union_all, union_tagged
 from orderloom.sources import read_sources, read_table
 from orderloom.sources.schemas import FACT_COLUMNS, STAMP
@@ -98,7 +98,7 @@ def reconcile(mart: DataFrame, star: Star) -> DataFrame:
         .groupBy(*key, order_month(), "has_product")
         .agg(F.count("*").alias("orders"), F.sum("product_price").alias("amount"))
     )
-    months = flag_listed(months, star.customers, key, "has_customer")
+    months = flag_found(months, star.customers, key, "has_customer")
     months = flag_listed(
         months, craftsman_counts(star.orders, star.craftsmen, key), key, "has_craftsman"
     )

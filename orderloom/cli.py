@@ -9,6 +9,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from orderloom.functions.dates import current_load_time
 from orderloom.jobs import JOBS
 from orderloom.session import build_session
 from orderloom.sources.extracts import write_extract
@@ -30,13 +31,14 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             continue
         many = get_origin(kind) is Sequence
         kind = get_args(kind)[0] if many else kind
-        required = parameter.default is parameter.empty
+        default = current_load_time() if parameter.name == "run_time" else parameter.default
+        required = default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_PARSERS.get(kind, kind),
             nargs="+" if many else None,
             required=required,
-            default=parameter.default,
+            default=default,
             help=None if required or many else "default: %(default)s",
         )
 

@@ -23,7 +23,9 @@ def _links(rows: DataFrame) -> DataFrame:
     birthday = known_birthday("customer_birthday")
     traits = F.array(
         F.when(email.isNotNull(), F.struct(email.alias("text"), F.lit(None).alias("day"))),
-        F.when((name != "") & birthday.isNotNull(), F.struct(name.alias("text"), birthday.alias("day"))),
+        F.when(
+            (name != "") & birthday.isNotNull(), F.struct(name.alias("text"), birthday.alias("day"))
+        ),
     )
     holders = rows.select("account", F.explode(traits).alias("trait")).dropna()
     shared = (

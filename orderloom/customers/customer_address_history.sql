@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT customer_id, order_created_date AS valid_from, min(customer_address) AS customer_address
     FROM (FROM src1_wide UNION ALL BY NAME FROM src2_orders_customers)
-    WHERE customer_id IS NOT NULL AND order_created_date IS NOT NULL AND customer_address IS NOT NULL
+    WHERE customer_id IS NOT NULL AND order_created_date IS NOT NULL
+        AND customer_address IS NOT NULL
     GROUP BY ALL
 ), moves AS (
     FROM daily

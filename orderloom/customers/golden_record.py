@@ -14,7 +14,8 @@ def _claim(column: str) -> Column:
     """A known value, wrapped so that the newest and then the smallest one sorts first."""
     created = F.col("order_created_date")
     age = F.struct(created.isNull().alias("undated"), (-F.unix_date(created)).alias("days"))
-    return F.when(F.col(column).isNotNull(), F.struct(age.alias("age"), F.col(column).alias("value")))
+    value = F.col(column)
+    return F.when(value.isNotNull(), F.struct(age.alias("age"), value.alias("value")))
 
 
 def golden_records(records: DataFrame) -> DataFrame:

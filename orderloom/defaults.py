@@ -6,7 +6,7 @@ Jobs never read the clock, so that a rerun gives the same result. A scheduler pa
 from datetime import date, datetime
 
 RUN_TIME = datetime(2025, 1, 15, 3)
-"""The stamp that a load puts on the rows it writes."""
+"""The stamp that a load puts on the rows it writes. The command line uses the present instead."""
 
 MARK = datetime(2024, 12, 25, 2)
 """The load stamp after which warehouse rows count as new."""

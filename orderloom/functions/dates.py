@@ -1,6 +1,6 @@
 """Calendar arithmetic and load stamps."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ UNKNOWN_BIRTHDAY = date(1900, 1, 1)
 """What the shops enter when they do not know a birthday."""
 
 
+def current_load_time() -> datetime:
+    """The present moment as a load stamp. A run reads it once, so that all its rows share it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def stamp(moment: datetime | date) -> Column:
     """A load stamp literal, unaffected by the time zones of the session and of Python."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

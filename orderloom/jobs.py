@@ -1,4 +1,4 @@
-"""The jobs that can be run by name. Each takes a session and a data folder and returns a DataFrame."""
+"""The jobs by name. Each takes a session and a data folder, and returns a DataFrame."""
 
 from orderloom.audits import sources as source_audits
 from orderloom.audits import staged as staged_audits
@@ -16,7 +16,7 @@ from orderloom.models import (
 from orderloom.network import craftsmen as network
 from orderloom.plans import load, nightly
 from orderloom.reports import buyers, craftsmen, estimates, fulfilment, revenue
-from orderloom.sources import extracts
+from orderloom.sources import extracts, views
 from orderloom.staging import conform, consolidate, landing, onboarding, validation
 from orderloom.streaming import feeds, upserts
 from orderloom.streaming import reports as live_reports
@@ -25,6 +25,7 @@ from orderloom.warehouse import dimensions, fact, identity, prices
 _ALL = (
     nightly.sources_to_report,
     load.load_warehouse,
+    views.run_sql,
     # Staging
     consolidate.consolidate_sources,
     conform.conform_wide_source,

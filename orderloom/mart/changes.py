@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import stamp
 from orderloom.mart.load_log import LoadLog, LogEntry
-from orderloom.mart.report import monthly_report
+from orderloom.mart.report import reported_customers
 from orderloom.operators.joins import flag_listed, lookup
 from orderloom.operators.sets import union_all, union_tagged
 from orderloom.operators.upsert import ACTION, INSERT, UPDATE
@@ -73,7 +73,7 @@ def route(customers: DataFrame, mart: DataFrame) -> DataFrame:
 def routed_since(star: Star, mark: datetime) -> DataFrame:
     """The customers touched after ``mark``, routed against the report as it was at the mark."""
     touched = materialize(touched_customers(star, materialize(new_rows(star, mark))))
-    return route(touched, monthly_report(star.only_customers(touched).as_of(mark)))
+    return route(touched, reported_customers(star.only_customers(touched).as_of(mark)))
 
 
 def extract_warehouse_delta(

@@ -19,7 +19,8 @@ from orderloom.warehouse.star import Star, priced
 
 def category_counts(orders: DataFrame, products: DataFrame, group: Sequence[str]) -> DataFrame:
     """Count the orders of known products per ``group`` and product type, as ``q_orders``."""
-    return priced(orders, products).groupBy(*group, "product_type").agg(F.count("*").alias("q_orders"))
+    by_type = priced(orders, products).groupBy(*group, "product_type")
+    return by_type.agg(F.count("*").alias("q_orders"))
 
 
 def craftsman_counts(orders: DataFrame, craftsmen: DataFrame, group: Sequence[str]) -> DataFrame:

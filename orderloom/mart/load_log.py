@@ -35,7 +35,7 @@ class LoadLog:
         return self._table.read()
 
     def latest(self) -> LogEntry:
-        """Return the last entry, whose stamp is the mark; for an empty log, id 0 at the beginning."""
+        """Return the last entry, whose stamp is the mark; if none, id 0 at ``BEGINNING``."""
         last = self.read().orderBy(F.desc("id")).first()
         return LogEntry(*last) if last else LogEntry(0, BEGINNING)
 

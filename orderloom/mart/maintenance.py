@@ -35,7 +35,7 @@ def _created_in(period: str) -> Column:
 
 
 def backfill(mart: Table, star: Star, periods: Sequence[str]) -> None:
-    """Rebuild the given periods (``yyyy-MM``). All other rows stay as published, even if outdated."""
+    """Rebuild the given periods (``yyyy-MM``). Other rows stay as published, even if outdated."""
     chosen = any_of(_created_in(period) for period in periods)
     active = materialize(star.orders.where(chosen).select("customer_id").distinct())
     report = monthly_report(star.only_customers(active), measured=chosen)

@@ -1,4 +1,5 @@
-SELECT customer_id, rank() OVER (PARTITION BY customer_id ORDER BY q_craftsman DESC) AS top_craftsman,
+SELECT customer_id,
+    rank() OVER (PARTITION BY customer_id ORDER BY q_craftsman DESC) AS top_craftsman,
     craftsman_id, q_craftsman
 FROM (
     SELECT customer_id, craftsman_id, count(*) AS q_craftsman

@@ -76,7 +76,7 @@ def _replace_touched(mart: Table, star: Star, delta: DataFrame, run: int) -> Non
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, storage_dir: str) -> DataFrame:
-    """Refresh the stored mart from its logged mark; return it with what this run did to each row."""
+    """Refresh the stored mart from its logged mark; return it with this run's action per row."""
     store = Store(spark, storage_dir)
     mart = store.table(MART_TABLE)
     run = refresh(mart, LoadLog(store), Star.read(spark, data_dir))

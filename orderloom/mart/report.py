@@ -7,6 +7,7 @@ from orderloom.functions.dates import period_of
 from orderloom.functions.orders import order_month
 from orderloom.mart.favourites import with_favourites
 from orderloom.mart.measures import MEASURE_COLUMNS, measure_groups
+from orderloom.operators.joins import flag_found
 from orderloom.operators.upsert import INSERT
 from orderloom.sources.schemas import CUSTOMER_COLUMNS, STAMP
 from orderloom.storage import Store, Table
@@ -42,6 +43,19 @@ def monthly_report(star: Star, measured: Column | None = None) -> DataFrame:
     )
 
 
+def reported_customers(star: Star) -> DataFrame:
+    """The ``customer_id`` of everyone with rows in the report, found without computing them."""
+    orders = flag_found(star.orders, star.products, ["product_id"], "has_product")
+    return (
+        flag_found(orders, star.craftsmen, ["craftsman_id"], "has_craftsman")
+        .groupBy("customer_id")
+        .agg((F.bool_or("has_product") & F.bool_or("has_craftsman")).alias("reported"))
+        .where("reported")
+        .join(star.customers, "customer_id")
+        .select("customer_id")
+    )
+
+
 def with_provenance(report: DataFrame, action: Column | str, run: int | None = None) -> DataFrame:
     """Make report rows ready for storing: add what wrote them and, for a refresh, in which run."""
     return report.select(

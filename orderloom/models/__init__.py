@@ -1 +1 @@
-"""Predictions learned from the warehouse. Each learns from before a cutoff and is judged after it."""
+"""Predictions and groupings learned from the warehouse."""

@@ -78,4 +78,5 @@ def predict_completion_days(
     )
     finished = described.where(F.col("order_completion_date") < cutoff).dropna(subset="actual_days")
     new = described.where(F.col("order_created_date") >= cutoff)
-    return DurationModel.fit(finished).predict(new).select("order_id", "predicted_days", "actual_days")
+    predicted = DurationModel.fit(finished).predict(new)
+    return predicted.select("order_id", "predicted_days", "actual_days")

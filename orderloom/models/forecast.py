@@ -67,7 +67,7 @@ def _tallies(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _ratio(part: str, whole: str, neutral: float) -> Column:
-    """The type's ``part / whole``, pulled towards the marketplace's and that towards ``neutral``."""
+    """The type's ``part / whole``, pulled towards the market's, and that towards ``neutral``."""
     all_types = Window.partitionBy("day")
     market = (F.sum(part).over(all_types) + MARKET_DOUBT * neutral) / (
         F.sum(whole).over(all_types) + MARKET_DOUBT

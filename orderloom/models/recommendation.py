@@ -49,7 +49,9 @@ def recommend(dealings: DataFrame, count: int) -> DataFrame:
     """Each customer's ``count`` most appealing untried craftsmen, or all if there are fewer."""
     best_first = [F.desc("pull"), F.desc("q_customers"), "craftsman_id"]
     entries = number_rows(materialize(pulls(dealings)), ["anchor", *best_first], "entry")
-    lists = entries.groupBy("anchor").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    lists = entries.groupBy("anchor").agg(
+        F.min("entry").alias("first"), F.max("entry").alias("last")
+    )
 
     depths = dealings.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     used = dealings.select("customer_id", F.col("craftsman_id").alias("anchor"))
@@ -74,6 +76,6 @@ def recommend(dealings: DataFrame, count: int) -> DataFrame:
 def recommend_craftsmen(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF, count: int = 5
 ) -> DataFrame:
-    """Recommend to each customer craftsmen they have not used, from the orders before the cutoff."""
+    """Recommend untried craftsmen to each customer, from the orders before the cutoff."""
     history = read_table(spark, data_dir, "f_order").where(F.col("order_created_date") < cutoff)
     return recommend(dealings_of(history), count)

@@ -23,7 +23,7 @@ REGULARIZATION = 0.001
 
 
 def _features(age: Column) -> dict[str, Column]:
-    """Aggregates over a customer's orders; ``age`` is an order's age in days, null if yet to come."""
+    """Aggregates over a customer's orders, given each one's ``age`` in days, null if still due."""
     orders, recency, tenure = F.count(age), F.min(age), F.max(age)
     usual_gap = (tenure - recency + 30) / orders
     return {
@@ -41,7 +41,8 @@ def histories_at(orders: DataFrame, start: Column) -> DataFrame:
     created = F.col("order_created_date")
     features = _features(F.when(created < start, F.datediff(start, created)))
     return (
-        orders.where(F.col("customer_id").isNotNull() & (created < F.add_months(start, QUARTER_MONTHS)))
+        orders.dropna(subset="customer_id")
+        .where(created < F.add_months(start, QUARTER_MONTHS))
         .groupBy("customer_id")
         .agg(
             F.bool_or(created >= start).alias("ordered_again"),
@@ -60,7 +61,8 @@ def with_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=REGULARIZATION, tol=1e-3, predictionCol="probability"
     )
-    learner = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    learner = Pipeline(stages=[assembler, regression])
     model = learner.fit(past.withColumn("label", F.col("ordered_again").cast("double")))
     return model.transform(coming)
 

@@ -73,7 +73,7 @@ def _meetings(proposers: DataFrame) -> DataFrame:
 def nearby_pairs(
     rows: DataFrame, group: str, order: Sequence[Column | str], item: str, reach: int
 ) -> DataFrame:
-    """Pair each item, as ``earlier``, with the ``later`` ones up to ``reach`` places on in its group.
+    """Pair each ``earlier`` item with the ``later`` ones up to ``reach`` places on in its group.
 
     ``order`` must tell the rows of a group apart. Rows are numbered across the whole table and
     joined by number, so a group of any size is spread over many tasks.

@@ -37,7 +37,12 @@ def drop_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataF
     return lookup(rows, listed.select(*key).distinct(), key, "left_anti")
 
 
-def flag_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``, never null, which tells whether the row's ``key`` occurs in ``listed``."""
-    present = listed.select(*key).distinct().withColumn(flag, F.lit(True))
+def flag_found(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``, never null: whether ``table``, where ``key`` is unique, has the row's key."""
+    present = table.select(*key).withColumn(flag, F.lit(True))
     return lookup(rows, present, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def flag_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Like ``flag_found``, for a list in which keys may repeat."""
+    return flag_found(rows, listed.select(*key).distinct(), key, flag)

@@ -11,7 +11,7 @@ def totals_with_median(
 ) -> DataFrame:
     """One row per group with its ``totals`` and, as ``name``, the interpolated median of ``value``.
 
-    ``totals`` are sums or counts, and ``value`` takes few distinct values, such as a number of days.
+    ``totals`` are sums or counts, and ``value`` takes few distinct values, like a number of days.
     A group of any size first shrinks to one row per distinct value; the median is then read off the
     row at which the running count passes the middle. Spark's own ``median`` builds and serializes
     a hash map for every group instead, which dominates the job when most groups are tiny.

@@ -17,14 +17,14 @@ def detect_communities(
 ) -> DataFrame:
     """Return each ``node`` with a ``community`` label.
 
-    ``links`` holds ``node``, ``neighbour`` and an integer ``weight``, in both directions, and should
+    ``links`` holds ``node``, ``neighbour`` and an integer ``weight`` in both directions, and should
     be materialized. Sweeps end once at most the share ``tolerance`` of the nodes wanted to move.
     """
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     nodes = materialize(degrees).withColumn("community", F.col("node"))
     size, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
     # A weightless link to itself makes a node's own community one of its choices.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"), "degree")
+    loops = nodes.withColumnRenamed("community", "neighbour").withColumn("weight", F.lit(0))
     links = materialize(lookup(links, nodes.drop("community"), ["node"]).unionByName(loops))
     for sweep in range(max_sweeps):
         nodes = materialize(_sweep(links, nodes, total_degree or 1, sweep))
@@ -61,5 +61,8 @@ def _sweep(links: DataFrame, nodes: DataFrame, total_degree: int, sweep: int) ->
     has_turn = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(sweep)) > 0)
     chosen = F.when((best > current) | has_turn, best).otherwise(current)
     return decided.select(
-        "node", "degree", chosen["community"].alias("community"), (best != current).alias("restless")
+        "node",
+        "degree",
+        chosen["community"].alias("community"),
+        (best != current).alias("restless"),
     )

@@ -31,6 +31,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     value, count = F.col("value"), F.col("count")
     described = F.lit(columns)[F.col("column")]
+    is_text = described[2] == "string"
     return (
         counts.unionByName(zeros)
         .groupBy("column")
@@ -41,7 +42,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(F.when(value.isNull(), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
-            F.when(described[2] == "string", F.max(F.length(value))).cast("long").alias("max_length"),
+            F.when(is_text, F.max(F.length(value))).cast("long").alias("max_length"),
         )
         .drop("column")
     )

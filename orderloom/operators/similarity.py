@@ -100,7 +100,8 @@ def _crowded_signatures(
     probes: DataFrame, entries: DataFrame, key: Sequence[str], max_edits: int
 ) -> DataFrame:
     """The signatures whose texts would form more pairs than they have deletion variants."""
-    pairs = F.count_if(F.col("side") == "probe").cast("double") * F.count_if(F.col("side") == "entry")
+    is_probe = F.col("side") == "probe"
+    pairs = F.count_if(is_probe).cast("double") * F.count_if(~is_probe)
     variants = F.sum(F.pow(F.length("text") + 1, max_edits) / F.factorial(F.lit(max_edits)))
     return (
         union_tagged({"probe": probes, "entry": entries}, "side")

@@ -4,7 +4,8 @@ SELECT CASE WHEN years BETWEEN 10 AND 99 THEN years // 10 * 10 END AS age_band,
     count(*) / sum(count(*)) OVER (PARTITION BY age_band) AS order_share
 FROM (
     SELECT *, (
-        strftime(order_created_date, '%Y%m%d')::INTEGER - strftime(customer_birthday, '%Y%m%d')::INTEGER
+        strftime(order_created_date, '%Y%m%d')::INTEGER
+        - strftime(customer_birthday, '%Y%m%d')::INTEGER
     ) // 10000 AS years
     FROM (${priced_orders}) JOIN d_customer USING (customer_id)
 )

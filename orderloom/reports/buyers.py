@@ -39,7 +39,7 @@ def monthly_spend(priced_orders: DataFrame, customers: DataFrame) -> DataFrame:
 def buying_profiles(
     orders: DataFrame, customers: DataFrame, products: DataFrame, report_date: date
 ) -> DataFrame:
-    """``recency_days``, ``q_orders`` and ``spend`` of each known customer before ``report_date``."""
+    """Each known customer's ``recency_days``, ``q_orders`` and ``spend`` before ``report_date``."""
     return (
         priced(orders.where(F.col("order_created_date") < report_date), products)
         .groupBy("customer_id")
@@ -53,7 +53,7 @@ def buying_profiles(
 
 
 def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each customer's spend month by month without gaps, with trailing and lifetime totals."""
+    """Follow each customer's spend by month without gaps, with trailing and lifetime totals."""
     orders, customers, products = read_tables(spark, data_dir, *TABLES)
     by_month = Window.partitionBy("customer_id").orderBy("month")
     quiet_months = F.coalesce(months_apart(F.lead("month").over(by_month), "month") - 1, F.lit(0))

@@ -10,7 +10,8 @@ SELECT craftsman_id, report_period, craftsman_name, craftsman_email,
     first(product_type ORDER BY type_orders DESC, product_type) AS top_product_category
 FROM (
     SELECT *,
-        count(product_type) OVER (PARTITION BY craftsman_id, report_period, product_type) AS type_orders
+        count(product_type) OVER (PARTITION BY craftsman_id, report_period, product_type)
+            AS type_orders
     FROM (${priced_orders}) SEMI JOIN d_customer USING (customer_id)
 )
 JOIN d_craftsman USING (craftsman_id)

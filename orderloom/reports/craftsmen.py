@@ -58,7 +58,9 @@ def craftsman_monthly_report(
 
 def top_craftsmen_per_category(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
     """Find the best-selling craftsmen of each category and month, with their share of its sales."""
-    orders, products, craftsmen = read_tables(spark, data_dir, "f_order", "d_product", "d_craftsman")
+    orders, products, craftsmen = read_tables(
+        spark, data_dir, "f_order", "d_product", "d_craftsman"
+    )
     group = ["month", "product_type"]
     on_sale = products.where(F.col("product_type").isNotNull() & (F.col("product_price") > 0))
     sales = materialize(

@@ -77,7 +77,8 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products and craftsmen that each hold a large share of all orders."""
-    ids = read_table(spark, data_dir, "f_order").unpivot([], list(DIMENSION_IDS), "column_name", "id")
+    orders = read_table(spark, data_dir, "f_order")
+    ids = orders.unpivot([], list(DIMENSION_IDS), "column_name", "id")
     tracked = F.lit(TRACKED_KEYS)
     sketches = (
         ids.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
@@ -95,7 +96,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked))
     return (
         sketches.select("column_name", "orders", frequent.alias("id", "estimated_orders"))
-        .where(F.col("id").isNotNull() & (F.col("estimated_orders") >= HEAVY_SHARE * F.col("orders")))
+        .dropna(subset="id")
+        .where(F.col("estimated_orders") >= HEAVY_SHARE * F.col("orders"))
         .drop("orders")
     )
 
@@ -107,11 +109,19 @@ def approx_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         name: rows.select(email_key("customer_email").alias("email"))
         for name, rows in zip(names, read_tables(spark, data_dir, *names), strict=True)
     }
+
+    def sketch_of(name: str) -> Column:
+        return F.max(F.when(F.col("table") == name, F.col("sketch"))).alias(name)
+
+    # In the end there is a single row, with one sketch per table.
     sketches = (
         union_tagged(emails, "table")
-        .groupBy("table")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("table", "merge_group")
         .agg(F.theta_sketch_agg("email", THETA_BITS).alias("sketch"))
-        .agg(*(F.max(F.when(F.col("table") == name, F.col("sketch"))).alias(name) for name in names))
+        .groupBy("table")
+        .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
+        .agg(*(sketch_of(name) for name in names))
     )
 
     def size(sketch: Column | str, name: str) -> Column:

@@ -40,10 +40,11 @@ def daily_order_backlog(
     datable = orders.where(created.isNotNull() & (still_open | (completed >= created)))
 
     # An order is two events, however long it stays open; running sums turn them into a backlog.
+    start_and_end = F.posexplode(F.array(created, completed))
     ends, price = F.col("ends") == 1, F.col("product_price")
     events = (
         priced(datable, products)
-        .select("product_type", price, F.posexplode(F.array(created, completed)).alias("ends", "day"))
+        .select("product_type", price, start_and_end.alias("ends", "day"))
         .dropna(subset="day")
         .groupBy("product_type", "day")
         .agg(

@@ -1,4 +1,5 @@
-SELECT level, period, product_type, count(*) AS q_orders, count(DISTINCT customer_id) AS q_customers,
+SELECT level, period, product_type, count(*) AS q_orders,
+    count(DISTINCT customer_id) AS q_customers,
     sum(product_price)::DECIMAL(25, 2) AS sum_paid,
     (sum(product_price) * 0.1)::DECIMAL(27, 3) AS sum_got
 FROM (

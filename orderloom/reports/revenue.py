@@ -68,7 +68,9 @@ def product_revenue_abc(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "q_orders", revenue.alias("revenue")
     )
     ranked, totals = running_totals(
-        earners, [F.desc("revenue"), "product_id"], {"position": F.lit(1), "earned": F.col("revenue")}
+        earners,
+        order=[F.desc("revenue"), "product_id"],
+        weights={"position": F.lit(1), "earned": F.col("revenue")},
     )
     overall = F.lit(totals["earned"])
     earned_before = (F.col("earned") - F.col("revenue")).cast(AMOUNT)
@@ -84,7 +86,7 @@ def product_revenue_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how current prices restate revenue and fees, against those the feeds saw at the time."""
+    """Measure how current prices restate revenue and fees, against the prices of the day."""
     orders, products, *feeds = read_tables(
         spark, data_dir, "f_order", "d_product", "src1_wide", "src3_orders"
     )

@@ -54,7 +54,7 @@ def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def ingest_extract(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of CSV order records into a typed table, quarantining those that do not parse."""
+    """Load a folder of CSV order records into a typed table; quarantine those that do not parse."""
     store = Store(spark, storage_dir)
     fault = first_that_holds(
         {"malformed": F.col(RAW_RECORD).isNotNull(), "no_order_id": F.col("order_id").isNull()}

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
 from orderloom.sources import read_sources
 from orderloom.sources.schemas import RECORD_COLUMNS
 
@@ -51,7 +52,7 @@ def conform_with_copies(source: Source, tables: Mapping[str, DataFrame]) -> Data
     for name, key in source.lookups.items():
         entries = tables[name].groupBy(tables[name].columns).count()
         records = (
-            records.join(entries, list(key))
+            lookup(records, entries, key)
             .withColumn("copies", F.col("copies") * F.col("count"))
             .drop("count")
         )

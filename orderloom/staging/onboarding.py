@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import drop_listed, flag_listed
+from orderloom.operators.joins import drop_listed, flag_found, flag_listed
 from orderloom.operators.upsert import REASON
 from orderloom.session import run_together
 from orderloom.sources import read_sources
@@ -17,7 +17,7 @@ def flag_known(records: DataFrame, star: Star) -> DataFrame:
     for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT):
         known = f"known_{dimension.entity}"
         records = flag_listed(records, star.rows_of(dimension), dimension.key, known)
-    return flag_listed(records, star.orders, ["order_id"], "order_id_taken")
+    return flag_found(records, star.orders, ["order_id"], "order_id_taken")
 
 
 def onboard_external_source(

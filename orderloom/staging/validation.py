@@ -33,7 +33,7 @@ def with_problems(records: DataFrame) -> DataFrame:
 def validate_staged_orders(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
-    """Store sound staged records apart from quarantined ones, and return both with their problems."""
+    """Store sound staged records apart from quarantined ones; return both with their problems."""
     store = Store(spark, storage_dir)
     records = with_problems(stage_orders(store, data_dir))
     valid, quarantined = run_together(

@@ -13,10 +13,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """List the names of what is in ``folder``, in order; none if there is no such folder."""
+    system, location = _locate(spark, f"{folder}/*")
+    return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 
 def read_last(spark: SparkSession, pattern: str) -> str | None:

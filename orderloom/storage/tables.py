@@ -115,6 +115,21 @@ class Table:
         if version.writes:
             self._publish(_Version(version.number + 1))
 
+    def obsolete_folders(self) -> list[str]:
+        """List the folders that only earlier versions and failed writes have left.
+
+        They can be expired once no job reads an earlier version. A write under way is never listed.
+        """
+        version = self._current()
+        under_way = self._path("rows", _write_prefix(version.number + 1))
+        in_use = {self._path("rows", name) for name in version.writes}
+        return [
+            f"{self.folder}/{kind}/{name}"
+            for kind in ("rows", "keys")
+            for name in files.names_in(self.spark, f"{self.folder}/{kind}")
+            if (rows := f"{self.folder}/rows/{name}") < under_way and rows not in in_use
+        ]
+
     def _write(
         self,
         rows: DataFrame,
@@ -132,7 +147,7 @@ class Table:
         if kept:
             rows = _aligned(rows, current.columns)
 
-        name = f"v{current.number + 1:010d}-{uuid4().hex[:12]}"
+        name = _write_prefix(current.number + 1) + uuid4().hex[:12]
         rows.write.parquet(self._path("rows", name))
         supersedes = list(key) if kept else []
         if supersedes:
@@ -188,6 +203,15 @@ class Store:
         """Return the table called ``name``, whether or not it exists yet."""
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """Return the tables that exist, by name."""
+        found = {name: self.table(name) for name in files.names_in(self.spark, self.folder)}
+        return {name: table for name, table in found.items() if table.exists()}
+
+
+def _write_prefix(number: int) -> str:
+    return f"v{number:010d}-"
+
 
 def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:
     stored = {column.name: column.dataType for column in columns}

@@ -19,7 +19,7 @@ from orderloom.streaming.runner import CATCH_UP, FEED, Pace, run_into, stream_fe
 
 
 def _stored_for(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows with an order id of the batch. For a small batch this shuffles none of them."""
+    """The stored rows with an order id of the batch; found without a shuffle if it is small."""
     order_ids = batch.select("order_id").distinct()
     return join_null_safe(table.read(), order_ids, ["order_id"], "left_semi")
 

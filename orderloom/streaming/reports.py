@@ -55,16 +55,18 @@ def stream_rolling_platform_fee(
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
         day = F.col("order_created_date")
+        window_starts = F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)
         # Orders are summed by day first, so only daily totals are repeated for their windows.
         sales = (
             priced(batch.where(day.isNotNull()), products)
             .groupBy(day, "product_type")
             .agg(F.count("*").alias("q_orders"), total("product_price").alias("sum_paid"))
-            .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
+            .withColumn("window_start", F.explode(window_starts))
         )
         if totals.exists():
             sales = sales.unionByName(totals.read(), allowMissingColumns=True)
         totals.replace(_window_totals(sales), batch_id=batch_id)
 
-    orders = stream_table(spark, data_dir, FACT_TABLE, pace).select("product_id", "order_created_date")
+    orders = stream_table(spark, data_dir, FACT_TABLE, pace)
+    orders = orders.select("product_id", "order_created_date")
     return run_into(totals, orders, store_batch, pace)

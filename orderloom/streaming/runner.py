@@ -35,7 +35,7 @@ CATCH_UP = Pace()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """Read the Parquet file or directory ``<name>.parquet`` as a stream with its declared schema."""
+    """Stream the Parquet file or directory ``<name>.parquet`` with its declared schema."""
     try:
         require_declared_columns(name, spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
     except AnalysisException as error:
@@ -49,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, names: list[str], pace: Pace) -> DataFrame:
-    """Read several tables as one stream with all their columns, in which ``feed`` names the table."""
+    """Read several tables as one stream with all their columns; ``feed`` names the table."""
     streams = {name: stream_table(spark, data_dir, name, pace) for name in names}
     return union_tagged(streams, FEED, fill_missing=True)
 
@@ -66,7 +66,8 @@ def run_into(
     After a stop, Spark replays the unfinished batch under the same id. A write that must not
     happen twice has to be given that id.
     """
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    interval = pace.poll_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(table.spark):
         query = (
             stream.writeStream.outputMode(output_mode)
@@ -87,7 +88,7 @@ def run_into(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts here keep its state off the heap, unless the session says otherwise."""
+    """Let a query started here keep its state off the heap, unless the session says otherwise."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

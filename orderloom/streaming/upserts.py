@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import stage_of, status_at
-from orderloom.operators.joins import flag_listed
+from orderloom.operators.joins import flag_found
 from orderloom.sources import read_table
 from orderloom.sources.schemas import CUSTOMER_COLUMNS
 from orderloom.staging.conform import HOUSE_SOURCES, TWO_TABLE
@@ -70,7 +70,7 @@ def stream_customer_upsert(
     )
 
     def store_batch(batch: DataFrame, _batch_id: int | None) -> None:
-        rows = flag_listed(batch, known, ["customer_id"], "known").select(
+        rows = flag_found(batch, known, ["customer_id"], "known").select(
             *CUSTOMER_COLUMNS,
             F.col("order_created_date").alias("as_of_date"),
             (~F.col("known")).alias("is_new"),

@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT product_id, count(*) AS versions, min(product_type) AS new_type, min(product_price) AS new_price
+    SELECT product_id, count(*) AS versions,
+        min(product_type) AS new_type, min(product_price) AS new_price
     FROM (SELECT DISTINCT product_id, product_type, product_price FROM src2_masters_products)
     GROUP BY product_id
 )

@@ -72,7 +72,14 @@ def product(number, kind="toys", price="10.00", loaded=LOADED, **changes) -> dic
 
 
 def order(
-    number, buyer, item, maker, created="2023-01-05", completed=None, status="created", loaded=LOADED
+    number,
+    buyer,
+    item,
+    maker,
+    created="2023-01-05",
+    completed=None,
+    status="created",
+    loaded=LOADED,
 ) -> dict:
     return {
         "order_id": number,
@@ -116,11 +123,14 @@ def worked_example() -> dict[str, list[dict]]:
 
 # Deliberately odd values: look-alikes, both Unicode forms, characters whose UTF-16 order differs
 # from their code point order, and dates and stamps on and around every boundary that a job has.
-TEXTS = ["", " ", "ann", "Ann", "ann ", "anne", "é", "é", "～", "\U0001f381", 'a,"b"\n']
-EMAILS = ["", "n/a", *(f"{name}@post.example" for name in ("a", "A", " a", "b", "c", "d", "e", "f"))]
-TYPES = ["toys", "toys", "Toys", "toys ", "art", "", "～", "\U0001f381"]
+TEXTS = [
+    *("", " ", "ann", "Ann", "ann ", "anne"),
+    *("\u00e9", "e\u0301", "\uff5e", "\U0001f381", 'a,"b"\n'),
+]
+EMAILS = ["", "n/a", " a@post.example", *(f"{letter}@post.example" for letter in "aAbcdef")]
+TYPES = ["toys", "toys", "Toys", "toys ", "art", "", "\uff5e", "\U0001f381"]
 PRICES = ["0.00", "-5.00", "0.01", "10.00", "10.00", "19.99", "9999999999999.99"]
-STATUSES = ["created", "in progress", "delivery", "done", "done", "done", "Done", "done ", "", "lost"]
+STATUSES = ["created", "in progress", "delivery", *["done"] * 3, "Done", "done ", "", "lost"]
 BIRTHDAYS = ["1900-01-01", "1980-06-15", "1980-06-15", "2004-02-29", "2014-12-01", "2060-01-01"]
 DAYS = [
     *("2021-12-20", "2022-01-01", "2023-02-28", "2024-02-28", "2024-02-29", "2024-06-30"),
@@ -143,7 +153,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def draw(kind: str, number) -> dict:
         if kind == "product":
-            values = {"description": pick(TEXTS), "type": pick(TYPES), "price": pick(PRICES, Decimal)}
+            price = pick(PRICES, Decimal)
+            values = {"description": pick(TEXTS), "type": pick(TYPES), "price": price}
         else:
             birthday = pick(BIRTHDAYS, date.fromisoformat)
             values = {"email": pick(EMAILS), "address": pick(TEXTS), "birthday": birthday}

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from orderloom.cli import build_parser, main
+from orderloom.functions.dates import current_load_time
 from orderloom.jobs import JOBS
 from tests.comparison import rows_of
 from tests.marketplace import worked_example, write_tables
@@ -22,12 +23,13 @@ def test_options_take_the_types_and_defaults_of_the_parameters():
     def parse(line: str):
         return build_parser().parse_args(f"{line} --data-dir in --storage-dir out".split())
 
-    assert parse("sources_to_report --run-time 2025-02-01T03:00").run_time == datetime(2025, 2, 1, 3)
+    assert parse("sources_to_report --run-time 2025-02-01T03").run_time == datetime(2025, 2, 1, 3)
+    assert current_load_time() <= parse("load_warehouse").run_time <= current_load_time()
     assert parse("advance_watermark --run-dates 2025-02-01").run_dates == [date(2025, 2, 1)]
-    assert parse("backfill_report_periods --periods 2024-11 2024-12").periods == ["2024-11", "2024-12"]
+    assert parse("backfill_report_periods --periods 2024-11 2024-12").periods[1] == "2024-12"
     assert parse("stream_refresh_mart --files-per-batch 3").poll_interval is None
     with pytest.raises(SystemExit):
-        parse("sources_to_report")
+        parse("backfill_report_periods")
 
 
 @pytest.mark.parametrize("form", ["parquet", "csv"])

@@ -20,10 +20,10 @@ def value_of(spark):
 
 @pytest.mark.parametrize(
     ("day", "age"),
-    [(date(2023, 2, 28), 18), (date(2023, 3, 1), 19), (date(2024, 2, 28), 19), (date(2024, 2, 29), 20)],
+    [("2023-02-28", 18), ("2023-03-01", 19), ("2024-02-28", 19), ("2024-02-29", 20)],
 )
 def test_age_of_someone_born_on_a_leap_day(value_of, day, age):
-    assert value_of(age_on(F.lit(day), F.lit(date(2004, 2, 29)))) == age
+    assert value_of(age_on(F.lit(date.fromisoformat(day)), F.lit(date(2004, 2, 29)))) == age
 
 
 def test_months_apart_ignores_the_day(value_of):
@@ -44,7 +44,8 @@ def test_fee_and_payout_split_an_amount_exactly(value_of):
 
 
 @pytest.mark.parametrize(
-    ("spelled", "status"), [(" Done ", "done"), ("created", "created"), ("lost", None), (None, None)]
+    ("spelled", "status"),
+    [(" Done ", "done"), ("created", "created"), ("lost", None), (None, None)],
 )
 def test_loosely_spelled_statuses(value_of, spelled, status):
     assert value_of(status_at(stage_of(F.lit(spelled).cast("string")))) == status

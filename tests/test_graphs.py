@@ -31,7 +31,8 @@ def test_frequent_pairs_are_exact_with_huge_groups_and_tiles(spark, monkeypatch,
     groups = [sorted(chance.sample(range(45), size)) for size in sizes]
     shared = Counter(pair for items in groups for pair in combinations(items, 2))
     members = [(group, item) for group, items in enumerate(groups) for item in items]
-    pairs = cooccurrence.frequent_pairs(frame(spark, "g long, i long", members), "g", "i", min_shared)
+    rows = frame(spark, "g long, i long", members)
+    pairs = cooccurrence.frequent_pairs(rows, "g", "i", min_shared)
     expected = [(*pair, count) for pair, count in shared.items() if count >= min_shared]
     assert expected
     assert_same_rows(pairs.collect(), expected)

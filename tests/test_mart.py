@@ -164,9 +164,9 @@ def test_the_log_outlives_its_run_and_only_moves_forward(spark, storage_dir):
     log = LoadLog(Store(spark, storage_dir))
     assert log.latest().load_dttm == BEGINNING
     log.record(LogEntry(1, LOADED))
-    for entry in (LogEntry(1, LATER), LogEntry(2, None), LogEntry(None, LATER), LogEntry(2, LOADED)):
+    for entry in [(1, LATER), (2, None), (None, LATER), (2, LOADED)]:
         with pytest.raises(ConstraintError):
-            log.record(entry)
+            log.record(LogEntry(*entry))
     assert rows_of(LoadLog(Store(spark, storage_dir)).read()) == [(1, LOADED, None, None)]
 
 

@@ -51,7 +51,8 @@ def test_a_crowd_with_the_same_beginning_is_matched_by_deletions(spark):
     chance = random.Random(0)
 
     def texts():
-        endings = ("".join(chance.choices(LETTERS, k=chance.choice([4, 5, 5, 5]))) for _ in range(400))
+        lengths = chance.choices([4, 5], weights=[1, 3], k=400)
+        endings = ("".join(chance.choices(LETTERS, k=length)) for length in lengths)
         return [(0, f"ann {ending}") for ending in endings]
 
     assert "overlay" in check_close_texts(spark, texts(), [*texts(), (0, "nn abab")], 2)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from orderloom import defaults
+from orderloom.defaults import FORECAST_START, QUARTER_START, TRAINING_CUTOFF
 from orderloom.models.completion_time import predict_completion_days
 from orderloom.models.forecast import forecast_category_orders, forecast_daily
 from orderloom.models.product_type import predict_product_type
@@ -18,7 +18,7 @@ from orderloom.models.segments import customer_segments, segment
 from orderloom.network.dealings import dealings_of
 from orderloom.sources import read_table
 from orderloom.statements import statement
-from tests.comparison import assert_matches_sql, assert_same_rows, query
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.marketplace import awkward_tables, frame, product, write_tables
 
 
@@ -31,7 +31,7 @@ def orders_in(data_dir: str) -> pd.DataFrame:
 
 
 def test_completion_days_beat_the_overall_median(spark, medium_dir):
-    orders, cutoff = orders_in(medium_dir), pd.Timestamp(defaults.TRAINING_CUTOFF)
+    orders, cutoff = orders_in(medium_dir), pd.Timestamp(TRAINING_CUTOFF)
     days = (orders.completed - orders.created).dt.days
     usual = days[(days >= 0) & (orders.completed < cutoff)].median()
     found = predict_completion_days(spark, medium_dir).toPandas()
@@ -69,8 +69,9 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
 
 def test_recommendations_beat_popularity(spark, large_dir):
     orders = orders_in(large_dir).dropna(subset=["customer_id", "craftsman_id", "created"])
-    earlier = orders.created < pd.Timestamp(defaults.TRAINING_CUTOFF)
-    used, later = (orders[when].groupby("customer_id").craftsman_id.agg(set) for when in (earlier, ~earlier))
+    earlier = orders.created < pd.Timestamp(TRAINING_CUTOFF)
+    used = orders[earlier].groupby("customer_id").craftsman_id.agg(set)
+    later = orders[~earlier].groupby("customer_id").craftsman_id.agg(set)
     audiences = Counter(maker for makers in used for maker in makers)
     popular = sorted(audiences, key=lambda maker: (-audiences[maker], maker))
 
@@ -148,27 +149,30 @@ def test_fewer_kinds_of_customer_than_segments(spark, kinds):
 
 
 def outcome_hidden(row: dict) -> dict:
-    held_out = (row["order_created_date"] or date.min) >= defaults.TRAINING_CUTOFF
+    held_out = (row["order_created_date"] or date.min) >= TRAINING_CUTOFF
     hidden = dict.fromkeys(["order_completion_date", "order_status", "load_dttm"])
     return row | hidden if held_out else row
 
 
 def undated_from(day: date):
-    return lambda row: row | {"order_created_date": None} if (row["order_created_date"] or day) >= day else row
+    def hide(row: dict) -> dict:
+        held_out = (row["order_created_date"] or date.min) >= day
+        return row | {"order_created_date": None} if held_out else row
+
+    return hide
+
+
+def type_hidden(row: dict) -> dict:
+    return row | {"product_type": None}
 
 
 @pytest.mark.parametrize(
     ("job", "truth", "table", "hide"),
     [
         (predict_completion_days, "actual_days", "f_order", outcome_hidden),
-        (predict_repeat_purchase, "ordered_again", "f_order", undated_from(defaults.QUARTER_START)),
-        (forecast_category_orders, "actual_orders", "f_order", undated_from(defaults.FORECAST_START)),
-        (
-            predict_product_type,
-            "source_type",
-            "ext_products_orders",
-            lambda row: row | {"product_type": None},
-        ),
+        (predict_repeat_purchase, "ordered_again", "f_order", undated_from(QUARTER_START)),
+        (forecast_category_orders, "actual_orders", "f_order", undated_from(FORECAST_START)),
+        (predict_product_type, "source_type", "ext_products_orders", type_hidden),
     ],
 )
 def test_predictions_on_odd_rows_ignore_the_answers(spark, tmp_path, job, truth, table, hide):

@@ -36,7 +36,7 @@ def data_dir(tmp_path_factory):
     records = [
         record(3, customer(1), TOY, craftsman(11), completed="2023-02-09", status="done"),
         # The source's own ids clash with the warehouse's; only the names tell that all are new.
-        record(8, customer(1, name="newcomer"), product(100, name="kite"), craftsman(10, name="new")),
+        record(8, customer(1, name="new"), product(100, name="kite"), craftsman(10, name="new")),
         record(9, customer(2, address="here"), TOY, craftsman(11), status="created"),
         record(9, customer(2, address="there"), TOY, craftsman(11), status="delivery"),
         record(10, customer(7, email=None), TOY, craftsman(11)),

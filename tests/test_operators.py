@@ -103,7 +103,8 @@ def test_quantile_cuts(spark, many_slices, size):
 
 
 def test_as_of_takes_the_latest_observation_up_to_the_row(spark):
-    rows = frame(spark, "k int, t int", [(1, 1), (1, 2), (1, 4), (1, 9), (2, 9), (None, 9), (1, None)])
+    moments = [(1, 1), (1, 2), (1, 4), (1, 9), (2, 9), (None, 9), (1, None)]
+    rows = frame(spark, "k int, t int", moments)
     seen = frame(
         spark,
         "k int, t int, v string",

@@ -9,15 +9,16 @@ import pytest
 from orderloom.sources import SchemaError, read_table
 from orderloom.sources.extracts import ingest_extract, write_extract
 from orderloom.sources.schemas import RECORD_COLUMNS, SCHEMAS
+from orderloom.sources.views import run_sql
 from orderloom.storage import Store
 from tests.comparison import rows_of
 from tests.marketplace import arrow_table, craftsman, customer, product, record
 
 # Made up for the test: text that looks like CSV syntax or like a null.
 TRICKY_TEXTS = [
-    *(None, "", " ", "  padded  ", "\t", "null", "NULL", "\\N", "n/a", "#comment", "﻿mark"),
+    *(None, "", " ", "  padded  ", "\t", "null", "NULL", "\\N", "n/a", "#comment", "\ufeffmark"),
     *(",", '"', '""', '"quoted"', 'ends with "', '","', "back\\slash", "ends with \\", '\\"'),
-    *("\n", "a\nb", "a\r\nb", "a\rb", "\r", "ends with\r", "\n\n", "a\0b", "é\U0001f381"),
+    *("\n", "a\nb", "a\r\nb", "a\rb", "\r", "ends with\r", "\n\n", "a\0b", "e\u0301\U0001f381"),
     "long " * 5_000,
 ]
 
@@ -39,6 +40,17 @@ def test_missing_and_mistyped_columns_are_all_reported(spark, tmp_path):
         read_table(spark, str(tmp_path), "ext_customers")
 
 
+def test_sql_sees_input_tables_and_prefers_stored_ones(spark, tmp_path, storage_dir):
+    for name in ("d_customer", "ext_customers"):
+        pq.write_table(arrow_table(name, [customer(1)]), tmp_path / f"{name}.parquet")
+    store = Store(spark, storage_dir)
+    store.table("d_customer").replace(spark.range(2, 3).toDF("customer_id"))
+    store.table("vips").replace(spark.range(3, 4).toDF("customer_id"))
+    names = ("ext_customers", "d_customer", "vips")
+    query = " UNION ALL ".join(f"SELECT customer_id FROM {name}" for name in names)
+    assert rows_of(run_sql(spark, str(tmp_path), query, storage_dir)) == [(1,), (2,), (3,)]
+
+
 def test_an_extract_gives_back_every_value(spark, tmp_path):
     records = [
         record(

@@ -21,7 +21,7 @@ def compare(spark, name: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """Start all selected comparisons at once: alone, a job on so few rows leaves most cores idle."""
+    """Start all selected comparisons at once, since one job on few rows leaves most cores idle."""
     cases = [
         (test.callspec.params["name"], test.callspec.params["folder"])
         for test in request.session.items
