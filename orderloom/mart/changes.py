@@ -2,65 +2,67 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.functions.dates import stamp
 from orderloom.mart.load_log import LoadLog, LogEntry
 from orderloom.mart.report import reported_customers
-from orderloom.operators.joins import flag_listed, lookup
+from orderloom.operators.joins import flag_listed
 from orderloom.operators.sets import union_all, union_tagged
 from orderloom.operators.upsert import ACTION, INSERT, UPDATE
 from orderloom.sources.schemas import STAMP
 from orderloom.storage import Store, materialize
-from orderloom.warehouse.star import DIMENSIONS, Star
+from orderloom.warehouse.star import CRAFTSMAN, PRODUCT, Dimension, Star
 
 CAUSES = ("order", "customer", "product", "craftsman")
 
 
-def new_rows(star: Star, mark: datetime) -> DataFrame:
-    """List the warehouse rows stamped strictly after ``mark``: ``cause``, ``id`` and stamp.
-
-    For an order, ``id`` is that of its customer. Rows without a stamp are never new.
-    """
-    stamped = {"order": star.orders.select(F.col("customer_id").alias("id"), STAMP)}
-    for dimension in DIMENSIONS:
-        rows = star.rows_of(dimension)
-        stamped[dimension.entity] = rows.select(F.col(dimension.id).alias("id"), STAMP)
-    return union_tagged(stamped, "cause").where(F.col(STAMP) > stamp(mark))
-
-
-def next_entry(last: LogEntry, delta: DataFrame, run_date: date | None = None) -> LogEntry | None:
-    """The log entry that would mark the new rows in ``delta`` as done; None if there are none."""
-    newest, size = delta.agg(F.max(STAMP), F.count("*")).first()
+def next_entry(last: LogEntry, star: Star, run_date: date | None = None) -> LogEntry | None:
+    """The log entry that would cover the rows stamped after ``last``; None if there are none."""
+    stamps = union_all(table.select(STAMP) for table in star.after(last.load_dttm))
+    newest, size = stamps.agg(F.max(STAMP), F.count("*")).first()
     return LogEntry(last.id + 1, newest, run_date, size) if size else None
 
 
-def touched_customers(star: Star, delta: DataFrame) -> DataFrame:
-    """The known customers with an order that is new or that refers to a new dimension row.
+def touched_customers(star: Star, mark: datetime) -> DataFrame:
+    """The customers whose own row, or one of whose orders, products or craftsmen, is new.
 
-    Returns ``customer_id``, ``max_load_dttm`` and one ``by_`` flag per cause. Pass ``delta``
-    materialized: Spark then sees when it is small and filters the fact without shuffling it.
+    Returns ``customer_id``, ``max_load_dttm`` and one ``by_`` flag per cause.
     """
-    cause = F.col("cause")
-    touches = [delta.where(cause == "order").withColumnRenamed("id", "customer_id")]
-    for dimension in DIMENSIONS:
-        changed = delta.where(cause == dimension.entity).withColumnRenamed("id", dimension.id)
-        orders = lookup(star.orders.drop(STAMP), changed, [dimension.id])
-        touches.append(orders.select("cause", "customer_id", STAMP))
+    new = star.after(mark)
+
+    def buyers_of(dimension: Dimension) -> DataFrame:
+        # Stored, the changes have a known size; if they are few, the fact is not shuffled.
+        changed = materialize(new.rows_of(dimension).select(dimension.id, STAMP))
+        return star.orders.drop(STAMP).join(changed, dimension.id)
+
+    touches = {
+        "order": new.orders,
+        "customer": new.customers,
+        "product": buyers_of(PRODUCT),
+        "craftsman": buyers_of(CRAFTSMAN),
+    }
+    by_cause = {cause: rows.select("customer_id", STAMP) for cause, rows in touches.items()}
     return (
-        union_all(touches)
+        union_tagged(by_cause, "cause")
         .groupBy("customer_id")
         .agg(
             F.max(STAMP).alias("max_load_dttm"),
-            *(F.bool_or(cause == name).alias(f"by_{name}") for name in CAUSES),
+            *(F.bool_or(F.col("cause") == cause).alias(f"by_{cause}") for cause in CAUSES),
         )
         .join(star.customers.select("customer_id"), "customer_id")
     )
 
 
+def histories_of(star: Star, customers: DataFrame) -> Star:
+    """Cut the warehouse down to the listed customers, reading the whole fact only once."""
+    chosen = star.only_customers(customers)
+    return chosen._replace(orders=materialize(chosen.orders))
+
+
 def route(customers: DataFrame, mart: DataFrame) -> DataFrame:
     """Add ``action``: ``update`` for customers with any row in ``mart``, else ``insert``."""
     return (
@@ -70,17 +72,27 @@ def route(customers: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
-def routed_since(star: Star, mark: datetime) -> DataFrame:
-    """The customers touched after ``mark``, routed against the report as it was at the mark."""
-    touched = materialize(touched_customers(star, materialize(new_rows(star, mark))))
-    return route(touched, reported_customers(star.only_customers(touched).as_of(mark)))
+class Affected(NamedTuple):
+    """Touched customers with their ``action``, and the part of the warehouse that is theirs."""
+
+    customers: DataFrame
+    histories: Star
+
+
+def affected_since(star: Star, mark: datetime) -> Affected:
+    """Find the customers touched after ``mark``, routed against the report as it was then."""
+    touched = materialize(touched_customers(star, mark))
+    histories = histories_of(star, touched)
+    return Affected(route(touched, reported_customers(histories.as_of(mark))), histories)
 
 
 def extract_warehouse_delta(
     spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
 ) -> DataFrame:
     """List the customers whose report is outdated by rows loaded after the mark, and why."""
-    return routed_since(Star.read(spark, data_dir), mark).select(
+    customers, histories = affected_since(Star.read(spark, data_dir), mark)
+    buyers = histories.orders.select("customer_id").distinct()
+    return customers.join(buyers, "customer_id").select(
         "customer_id",
         F.when(F.col(ACTION) == UPDATE, F.col("customer_id")).alias("exist_customer_id"),
         ACTION,
@@ -103,7 +115,6 @@ def advance_watermark(
     star = Star.read(spark, data_dir)
     log = LoadLog(Store(spark, storage_dir), "warehouse_load_log")
     for run_date in run_dates:
-        last = log.latest()
-        if entry := next_entry(last, new_rows(star.before(run_date), last.load_dttm), run_date):
+        if entry := next_entry(log.latest(), star.before(run_date), run_date):
             log.record(entry)
     return log.read()

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.logic import all_that_hold, any_of
-from orderloom.mart.changes import new_rows, touched_customers
-from orderloom.mart.refresh import histories_of
+from orderloom.mart.changes import affected_since
 from orderloom.mart.report import (
     MART_KEY,
     MART_TABLE,
@@ -87,10 +86,8 @@ def mart_change_feed(
     spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
 ) -> DataFrame:
     """Tell which mart rows the loads after the mark really change, and in which columns."""
-    star = Star.read(spark, data_dir)
-    touched = materialize(touched_customers(star, materialize(new_rows(star, mark))))
-    affected = histories_of(star, touched)
-    return changes_between(monthly_report(affected.as_of(mark)), monthly_report(affected))
+    histories = affected_since(Star.read(spark, data_dir), mark).histories
+    return changes_between(monthly_report(histories.as_of(mark)), monthly_report(histories))
 
 
 def backfill_report_periods(

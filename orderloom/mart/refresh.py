@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.functions.dates import stamp
-from orderloom.mart.changes import new_rows, next_entry, route, routed_since, touched_customers
+from orderloom.mart.changes import (
+    affected_since,
+    histories_of,
+    next_entry,
+    route,
+    touched_customers,
+)
 from orderloom.mart.load_log import LoadLog
 from orderloom.mart.report import (
     MART_TABLE,
@@ -21,17 +26,10 @@ from orderloom.mart.report import (
     with_provenance,
 )
 from orderloom.operators.upsert import ACTION, INSERT, KEEP, UPDATE
-from orderloom.sources.schemas import STAMP
 from orderloom.storage import Store, Table, materialize
 from orderloom.warehouse.star import Star
 
 
-def histories_of(star: Star, customers: DataFrame) -> Star:
-    """Cut the warehouse down to the listed customers, reading the whole fact only once."""
-    chosen = star.only_customers(customers)
-    return chosen._replace(orders=materialize(chosen.orders))
-
-
 def refresh(
     mart: Table,
     log: LoadLog,
@@ -51,26 +49,24 @@ def refresh(
     """
     last = log.latest()
     run = last.id + 1 if run is None else run
-    incremental = mart.exists()
-    delta = new_rows(star, last.load_dttm)
-    if incremental:
-        delta = materialize(delta)
-
-    due = delta if run_time is None else delta.where(F.col(STAMP) <= stamp(run_time))
-    entry = next_entry(last, due, run_time and run_time.date())
-    if not incremental:
+    if run_time is None:
+        entry = next_entry(last, star)
+    else:
+        entry = next_entry(last, star.as_of(run_time), run_time.date())
+
+    if not mart.exists():
         rebuild(mart, star, run)
     elif entry:
-        _replace_touched(mart, star, delta, run)
+        _replace_touched(mart, star, last.load_dttm, run)
     if entry:
         log.record(entry)
     return run
 
 
-def _replace_touched(mart: Table, star: Star, delta: DataFrame, run: int) -> None:
+def _replace_touched(mart: Table, star: Star, mark: datetime, run: int) -> None:
     # Rows that a stopped attempt at this same run inserted do not make their customer an old one.
     own_inserts = F.col("last_run").eqNullSafe(run) & (F.col("last_action") == INSERT)
-    touched = materialize(route(touched_customers(star, delta), mart.read().where(~own_inserts)))
+    touched = materialize(route(touched_customers(star, mark), mart.read().where(~own_inserts)))
     report = monthly_report(histories_of(star, touched)).join(touched, "customer_id")
     mart.patch(with_provenance(report, F.col(ACTION), run), ["customer_id"], covering=touched)
 
@@ -85,9 +81,9 @@ def refresh_mart(spark: SparkSession, data_dir: str, storage_dir: str) -> DataFr
 
 
 def _preview(spark: SparkSession, data_dir: str, mark: datetime, action: str) -> DataFrame:
-    star = Star.read(spark, data_dir)
-    customers = materialize(routed_since(star, mark).where(F.col(ACTION) == action))
-    return monthly_report(histories_of(star, customers))
+    customers, histories = affected_since(Star.read(spark, data_dir), mark)
+    chosen = materialize(customers.where(F.col(ACTION) == action))
+    return monthly_report(histories.only_customers(chosen))
 
 
 def recompute_existing_customers(

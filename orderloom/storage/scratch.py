@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,8 @@ from orderloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -28,12 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    return _own_folder_in(spark, shared_folder(spark))
-
-
-@cache
-def _own_folder_in(spark: SparkSession, shared: str) -> str:
-    return files.create_session_folder(spark, shared)
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = files.create_session_folder(spark, shared)
+    return _own_folders[owner]
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.operators.sets import union_tagged
 from orderloom.sources import read_sources
-from orderloom.sources.schemas import SCHEMAS
 from orderloom.staging.conform import NORMALIZED, SOURCES, WIDE
-from orderloom.staging.consolidate import STAGED_ORDERS, consolidate
+from orderloom.staging.consolidate import STAGED_ORDERS, all_records
 from orderloom.storage import Store, Table, materialized
-from orderloom.streaming.runner import CATCH_UP, FEED, Pace, run_into, stream_feeds
+from orderloom.streaming.runner import CATCH_UP, FEED, Pace, run_into, stream_feeds, stream_table
 
 
 def _stored_for(table: Table, batch: DataFrame) -> DataFrame:
@@ -33,19 +32,16 @@ def stream_consolidate_sources(
 ) -> DataFrame:
     """Add the records of the four order feeds to the staging table as they arrive, each once."""
     staged = Store(spark, storage_dir).table(STAGED_ORDERS)
-    feeds = [source.feed for source in SOURCES]
+    feeds = {source.feed: stream_table(spark, data_dir, source.feed, pace) for source in SOURCES}
     lookups = read_sources(spark, data_dir, *(name for each in SOURCES for name in each.lookups))
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        arrived = {
-            name: batch.where(F.col(FEED) == name).select(SCHEMAS[name].names) for name in feeds
-        }
-        records = consolidate(arrived | lookups)
+        records = batch.distinct()
         if staged.exists():
             records = _without(records, _stored_for(staged, batch))
         staged.append(records, batch_id=batch_id)
 
-    return run_into(staged, stream_feeds(spark, data_dir, feeds, pace), store_batch, pace)
+    return run_into(staged, all_records(feeds | lookups), store_batch, pace)
 
 
 def _new_matches(reports: DataFrame) -> DataFrame:

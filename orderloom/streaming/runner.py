@@ -44,8 +44,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
             raise
     # Spark insists on a directory unless the path is a pattern, hence the braces.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", pace.files_per_batch)
+        # By default a file that was written a week before the newest one seen is ignored.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, names: list[str], pace: Pace) -> DataFrame:

@@ -84,6 +84,10 @@ class Star(NamedTuple):
         """Leave out the rows stamped after ``mark``."""
         return self.where(F.col(STAMP).isNull() | (F.col(STAMP) <= stamp(mark)))
 
+    def after(self, mark: datetime) -> Self:
+        """Keep the new rows: those stamped strictly after ``mark``, never those without a stamp."""
+        return self.where(F.col(STAMP) > stamp(mark))
+
     def before(self, day: date) -> Self:
         """Leave out the rows stamped on or after ``day``."""
         return self.where(F.col(STAMP).isNull() | (F.col(STAMP) < stamp(day)))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.defaults import MARK
-from orderloom.mart.changes import new_rows
 from orderloom.mart.report import monthly_report
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import top_ranks
@@ -77,5 +76,5 @@ def test_one_dimension_is_consolidated_without_the_columns_of_the_others(spark,
 
 
 def test_the_mark_reaches_the_scans(spark, small_dir):
-    plan = plan_of(new_rows(Star.read(spark, small_dir), MARK))
-    assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThan\(load_dttm", plan)) == 4
+    for new_rows in Star.read(spark, small_dir).after(MARK):
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(load_dttm", plan_of(new_rows))

@@ -1,9 +1,10 @@
 """Streams give the batch result whatever the order, the batches and the restarts."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from time import monotonic, sleep
+from time import monotonic, sleep, time
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +49,9 @@ class Inbox:
     def deliver(self, part: int) -> None:
         for folder, table in self._pending.items():
             pq.write_table(table[part::DELIVERIES], folder / "_arriving")
+            # Each part was written a year before the one that arrived ahead of it.
+            written = time() - part * 365 * 24 * 3600
+            os.utime(folder / "_arriving", (written, written))
             (folder / "_arriving").rename(folder / f"{part}.parquet")
 
 
