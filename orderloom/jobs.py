@@ -1,9 +1,10 @@
 """The jobs by name. Each takes a session and a data folder, and returns a DataFrame."""
 
+from orderloom.audits import merges as merge_audits
 from orderloom.audits import sources as source_audits
 from orderloom.audits import staged as staged_audits
 from orderloom.audits import warehouse as warehouse_audits
-from orderloom.customers import address_history, clusters, golden_record, matching
+from orderloom.customers import clusters, golden_record, matching
 from orderloom.mart import changes, delta, favourites, maintenance, order_grain, refresh, report
 from orderloom.models import (
     completion_time,
@@ -20,7 +21,7 @@ from orderloom.sources import extracts, views
 from orderloom.staging import conform, consolidate, landing, onboarding, validation
 from orderloom.streaming import feeds, upserts
 from orderloom.streaming import reports as live_reports
-from orderloom.warehouse import dimensions, fact, identity, prices
+from orderloom.warehouse import dimensions, fact, history, identity, prices
 
 _ALL = (
     nightly.sources_to_report,
@@ -45,6 +46,8 @@ _ALL = (
     fact.merge_order_fact,
     prices.update_product_prices,
     identity.assign_identity,
+    history.customer_address_history,
+    history.product_price_history,
     # Mart
     report.customer_monthly_report,
     order_grain.customer_mart_as_written,
@@ -75,10 +78,11 @@ _ALL = (
     warehouse_audits.source_warehouse_reconciliation,
     warehouse_audits.mart_reconciliation,
     warehouse_audits.load_lag_audit,
+    merge_audits.fact_overwrite_audit,
+    merge_audits.duplicate_dimension_keys,
     # Customer identity
     golden_record.customer_golden_record,
     matching.match_external_customers,
-    address_history.customer_address_history,
     clusters.customer_identity_clusters,
     # Reports
     revenue.platform_revenue_rollup,

@@ -14,7 +14,7 @@ from orderloom.sources import read_tables
 from orderloom.storage import materialize
 from orderloom.warehouse.star import PRODUCT
 
-SMOOTHING = 10.0
+SMOOTHING = 1.0
 """Every word is imagined in this many more products, spread over the categories by their size."""
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"

@@ -11,6 +11,7 @@ from orderloom.operators.asof import as_of
 from orderloom.operators.running import running_totals
 from orderloom.operators.sets import union_all
 from orderloom.sources import read_tables
+from orderloom.warehouse.history import PRICE_FEEDS
 from orderloom.warehouse.star import priced
 
 ROLLUP_LEVELS = {
@@ -87,9 +88,7 @@ def product_revenue_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how current prices restate revenue and fees, against the prices of the day."""
-    orders, products, *feeds = read_tables(
-        spark, data_dir, "f_order", "d_product", "src1_wide", "src3_orders"
-    )
+    orders, products, *feeds = read_tables(spark, data_dir, "f_order", "d_product", *PRICE_FEEDS)
     product_day = ["product_id", "order_created_date"]
     observed = (
         union_all(rows.select(*product_day, "product_price") for rows in feeds)
