@@ -8,12 +8,13 @@ from orderloom.functions.logic import first_that_holds, same_values
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.orders import DONE, has_status, order_month
 from orderloom.mart.favourites import craftsman_counts
-from orderloom.mart.report import monthly_report
+from orderloom.mart.report import MART_TABLE, monthly_report
 from orderloom.operators.joins import flag_found, flag_listed, lookup
 from orderloom.operators.sets import union_all, union_tagged
 from orderloom.sources import read_sources, read_table
 from orderloom.sources.schemas import FACT_COLUMNS, STAMP
 from orderloom.staging.conform import HOUSE_SOURCES
+from orderloom.storage import Store
 from orderloom.warehouse.star import DIMENSIONS, Dimension, Star
 
 NORMAL_LAG_DAYS = 1
@@ -131,7 +132,14 @@ def reconcile(mart: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove the report's monthly totals against the fact, and explain every order it leaves out."""
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, storage_dir: str | None = None
+) -> DataFrame:
+    """Prove the report's monthly totals against the fact, and explain every order it leaves out.
+
+    Given ``storage_dir``, this checks the mart stored there, and otherwise a fresh report.
+    """
     star = Star.read(spark, data_dir)
+    if storage_dir:
+        return reconcile(Store(spark, storage_dir).table(MART_TABLE).read(), star)
     return reconcile(monthly_report(star), star)

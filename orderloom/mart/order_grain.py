@@ -1,30 +1,51 @@
 """The mart's measures for single orders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import period_of
 from orderloom.mart.favourites import category_counts, craftsman_counts
 from orderloom.mart.measures import MEASURE_COLUMNS, measure_orders
 from orderloom.mart.report import CUSTOMER_STAMP, REPORT_COLUMNS
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import salted_join
+from orderloom.session import run_together
 from orderloom.sources import read_tables
 from orderloom.sources.schemas import CUSTOMER_COLUMNS, STAMP
-from orderloom.storage import Store
+from orderloom.storage import Store, materialize
 from orderloom.warehouse.star import Star, priced
 
+# A customer's legacy rows are made in pieces of about this size, or larger once there are enough
+# pieces to occupy any cluster.
+ROWS_PER_PIECE = 20_000
+MAX_PIECES = 20_000
 
-def _measured_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order of a known product with its measures, once per row of its customer."""
-    customers = customers.withColumnRenamed(STAMP, CUSTOMER_STAMP)
-    dated = priced(orders, products).withColumn("report_period", period_of("order_created_date"))
-    return measure_orders(lookup(dated, customers, ["customer_id"]))
+
+def _measured_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    period = period_of("order_created_date").alias("report_period")
+    measured = measure_orders(priced(orders, products))
+    return measured.select("order_id", "customer_id", *MEASURE_COLUMNS, period)
 
 
 def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the report's measures for every order, for drilling down from a month."""
     orders, products, customers = read_tables(spark, data_dir, "f_order", "d_product", "d_customer")
-    return _measured_orders(orders, products, customers).select(
-        "order_id", *CUSTOMER_COLUMNS, *MEASURE_COLUMNS, "report_period", CUSTOMER_STAMP
+    return (
+        _measured_orders(orders, products)
+        .join(customers.withColumnRenamed(STAMP, CUSTOMER_STAMP), "customer_id")
+        .select("order_id", *CUSTOMER_COLUMNS, *MEASURE_COLUMNS, "report_period", CUSTOMER_STAMP)
+    )
+
+
+def _oversized_customers(categories: DataFrame, craftsmen: DataFrame) -> DataFrame:
+    """The customers whose orders times categories times craftsmen need several ``pieces``."""
+    rows_per_craftsman = F.sum("q_orders").cast("double") * F.count("*")
+    pieces = F.least(F.ceil(F.col("rows") * F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+    return (
+        categories.groupBy("customer_id")
+        .agg(rows_per_craftsman.alias("rows"))
+        .join(craftsmen.groupBy("customer_id").count(), "customer_id")
+        .select("customer_id", pieces.alias("pieces"))
+        .where(F.col("pieces") > 1)
     )
 
 
@@ -38,15 +59,17 @@ def customer_mart_as_written(
     """
     star = Star.read(spark, data_dir)
     key = ["customer_id"]
-    categories = category_counts(star.orders, star.products, key).drop("q_orders")
-    craftsmen = craftsman_counts(star.orders, star.craftsmen, key).drop("q_orders")
-    labels = (
-        star.customers.join(categories, key)
-        .join(craftsmen, key)
-        .withColumnRenamed("product_type", "top_product_category")
-        .withColumnRenamed("craftsman_id", "top_craftsman_id")
+    categories, craftsmen = run_together(
+        spark,
+        lambda: materialize(category_counts(star.orders, star.products, key)),
+        lambda: materialize(craftsman_counts(star.orders, star.craftsmen, key)),
     )
-    # Orders multiply only in the last join, which can be split and feeds the files directly.
-    rows = _measured_orders(star.orders, star.products, labels)
+    factors = [
+        star.customers.withColumnRenamed(STAMP, CUSTOMER_STAMP),
+        categories.select(*key, F.col("product_type").alias("top_product_category")),
+        craftsmen.select(*key, F.col("craftsman_id").alias("top_craftsman_id")),
+    ]
+    hot = materialize(_oversized_customers(categories, craftsmen))
+    rows = salted_join(_measured_orders(star.orders, star.products), factors, key, hot, "order_id")
     mart = Store(spark, storage_dir).table("legacy_customer_report")
     return mart.replace(rows.select("order_id", *REPORT_COLUMNS))

@@ -57,7 +57,7 @@ def classify(products: DataFrame, evidence: DataFrame) -> DataFrame:
     # A digest stands in for the text, which would otherwise travel once with each of its words.
     digest = F.unhex(F.sha2(F.concat_ws(" ", *PRODUCT.key), 256))
     products = products.withColumn("text", digest)
-    words = products.select("text", _words()).distinct()
+    words = materialize(products.select("text", _words()).distinct())
     # Decimal sums do not depend on their order, so near ties always fall the same way.
     scores = (
         lookup(words, evidence, ["word"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, never_broadcast
 from orderloom.operators.ranking import top_ranks
 from orderloom.operators.running import number_rows
 from orderloom.storage import materialize
@@ -66,7 +66,8 @@ def _meetings(proposers: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), strips - 1)).alias(other),
         )
 
-    tiles = side("a", "row", "column").join(side("b", "column", "row"), ["group", "row", "column"])
+    across, down = side("a", "row", "column"), side("b", "column", "row")
+    tiles = across.join(never_broadcast(down), ["group", "row", "column"])
     return tiles.where(F.col("a.item") < F.col("b.item"))
 
 
@@ -82,4 +83,4 @@ def nearby_pairs(
     ahead = F.explode(F.sequence(F.col("_place") + 1, F.col("_place") + reach))
     earlier = numbered.select(group, F.col(item).alias("earlier"), ahead.alias("_place"))
     later = numbered.select(group, F.col(item).alias("later"), "_place")
-    return earlier.join(later, [group, "_place"]).drop("_place")
+    return earlier.join(never_broadcast(later), [group, "_place"]).drop("_place")

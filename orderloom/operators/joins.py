@@ -12,7 +12,7 @@ when Spark measures the right side to be small enough; nothing here forces one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import all_of, any_null
@@ -46,3 +46,28 @@ def flag_found(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str)
 def flag_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Like ``flag_found``, for a list in which keys may repeat."""
     return flag_found(rows, listed.select(*key).distinct(), key, flag)
+
+
+def salted_join(
+    rows: DataFrame, tables: Sequence[DataFrame], key: Sequence[str], hot: DataFrame, row_id: str
+) -> DataFrame:
+    """Inner-join ``tables``, dealing the rows of each ``hot`` key into its number of ``pieces``.
+
+    This is for joins that multiply rows. Adaptive execution goes by the size of a join's input, and
+    so overlooks a key whose output alone is huge.
+    """
+    pieces = F.coalesce("pieces", F.lit(1)).cast("long")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, key, "left").withColumn("_salt", salt).drop("pieces")
+
+    joined = salted(rows, F.pmod(F.xxhash64(row_id), pieces))
+    for table in tables:
+        copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        joined = joined.join(never_broadcast(copies), [*key, "_salt"])
+    return joined.drop("_salt")
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting, where Spark would size a side as it was before it exploded."""
+    return exploded.hint("merge")

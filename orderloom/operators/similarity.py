@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, never_broadcast
 from orderloom.operators.sets import union_tagged
 from orderloom.storage import materialize
 
@@ -32,7 +32,7 @@ def close_texts(
     def meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
         return lookup(
             probes.withColumnRenamed("text", "left_text"),
-            entries.withColumnRenamed("text", "right_text"),
+            never_broadcast(entries.withColumnRenamed("text", "right_text")),
             key,
         )
 

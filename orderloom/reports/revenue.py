@@ -1,10 +1,12 @@
 """What the platform sells and earns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import period_of
-from orderloom.functions.logic import all_of, first_that_holds
+from orderloom.functions.dates import PERIOD_FORMAT, period_of
+from orderloom.functions.logic import first_that_holds
 from orderloom.functions.money import AMOUNT, platform_fee, total
 from orderloom.functions.orders import order_month
 from orderloom.operators.asof import as_of
@@ -14,49 +16,71 @@ from orderloom.sources import read_tables
 from orderloom.warehouse.history import PRICE_FEEDS
 from orderloom.warehouse.star import priced
 
+
+class Level(NamedTuple):
+    """One level of the rollup: the unit of its period, if any, and whether it splits by type."""
+
+    unit: str | None
+    by_type: bool
+
+
 ROLLUP_LEVELS = {
-    "month_type": ("month", "product_type"),
-    "month": ("month",),
-    "year_type": ("year", "product_type"),
-    "year": ("year",),
-    "type": ("product_type",),
-    "total": (),
+    "month_type": Level("month", True),
+    "month": Level("month", False),
+    "year_type": Level("year", True),
+    "year": Level("year", False),
+    "type": Level(None, True),
+    "total": Level(None, False),
 }
+PERIOD_FORMATS = {"month": PERIOD_FORMAT, "year": "yyyy"}
 
 # A product is in the first class whose percentage of all revenue the better products leave unmet.
 ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 
+def _is_first_purchase(level: Level) -> Column:
+    """True for exactly one of a customer's months and types in each group of ``level``."""
+    own = ["customer_id", "product_type"] if level.by_type else ["customer_id"]
+    previous = F.lag("month").over(Window.partitionBy(own).orderBy("month", "product_type"))
+    first = previous.isNull()
+    if level.unit:
+        first |= previous < F.trunc("month", level.unit)
+    return first & F.col("customer_id").isNotNull()
+
+
+def _share_in(name: str, level: Level) -> Column:
+    """The group of ``level`` that a month and type belong to, and the buyers that they add."""
+    period = F.date_format("month", PERIOD_FORMATS[level.unit]) if level.unit else F.lit(None)
+    return F.struct(
+        F.lit(name).alias("level"),
+        period.alias("period"),
+        (F.col("product_type") if level.by_type else F.lit(None)).alias("product_type"),
+        F.col(f"first_in_{name}").alias("buyers"),
+    )
+
+
 def platform_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales, fee, orders and distinct buyers by month, year and category, with subtotals."""
+    """Total sales, fee, orders and distinct buyers by month, year and category, with subtotals.
+
+    Counting each buyer only at their first purchase in a group makes distinct counts add up. So
+    the six levels come from one small table, and not from shuffling every buyer six times.
+    """
     orders, products = read_tables(spark, data_dir, "f_order", "d_product")
-    axes = ("month", "year", "product_type")
-    level = first_that_holds(
-        {
-            name: all_of(F.grouping(axis) == int(axis not in kept) for axis in axes)
-            for name, kept in ROLLUP_LEVELS.items()
-        }
-    )
+    firsts = {f"first_in_{name}": _is_first_purchase(each) for name, each in ROLLUP_LEVELS.items()}
+    shares = F.array(*(_share_in(name, level) for name, level in ROLLUP_LEVELS.items()))
+    q_orders, sum_paid = F.sum("q_orders").alias("q_orders"), total("sum_paid").alias("sum_paid")
     return (
         priced(orders.dropna(subset="order_created_date"), products)
-        .select("*", order_month(), F.trunc("order_created_date", "year").alias("year"))
-        .groupingSets([list(kept) for kept in ROLLUP_LEVELS.values()], *axes)
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("q_orders"),
-            F.count_distinct("customer_id").alias("q_customers"),
-            total("product_price").alias("sum_paid"),
-        )
-        .where(F.col("q_orders") > 0)
-        .select(
-            "level",
-            F.coalesce(period_of("month"), F.date_format("year", "yyyy")).alias("period"),
-            "product_type",
-            "q_orders",
-            "q_customers",
-            "sum_paid",
-            platform_fee(F.col("sum_paid")).alias("sum_got"),
-        )
+        .groupBy("customer_id", order_month(), "product_type")
+        .agg(F.count("*").alias("q_orders"), total("product_price").alias("sum_paid"))
+        .repartition("customer_id")
+        .withColumns(firsts)
+        .groupBy("month", "product_type")
+        .agg(q_orders, sum_paid, *(F.count_if(name).alias(name) for name in firsts))
+        .select(F.inline(shares), "q_orders", "sum_paid")
+        .groupBy("level", "period", "product_type")
+        .agg(q_orders, F.sum("buyers").alias("q_customers"), sum_paid)
+        .withColumn("sum_got", platform_fee(F.col("sum_paid")))
     )
 
 

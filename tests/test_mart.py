@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom.audits.warehouse import mart_reconciliation
 from orderloom.mart.changes import advance_watermark
 from orderloom.mart.delta import split_delta_by_marker
 from orderloom.mart.load_log import BEGINNING, LoadLog, LogEntry
@@ -135,6 +136,16 @@ def test_what_no_mark_can_see_is_left_to_the_repair(spark, kept, tmp_path):
     assert repair(kept.mart, kept.star).isEmpty()
 
 
+def test_the_reconciliation_shows_an_order_that_the_stored_mart_lacks(spark, kept, tmp_path):
+    kept.tables["f_order"].append(order(8, 1, 100, 10, "2023-02-02"))
+    months = mart_reconciliation(spark, write_tables(tmp_path, **kept.tables), kept.store.folder)
+    unexplained = "fact_orders - mart_orders - no_customer - no_product - no_craftsman"
+    assert rows_of(months.selectExpr("report_period", "no_product", unexplained)) == [
+        ("2023-01", 1, 0),
+        ("2023-02", 0, 1),
+    ]
+
+
 def test_a_backfill_replaces_its_periods_even_with_nothing(kept):
     orders = kept.tables["f_order"]
     orders[2:4] = [order(8, 1, 100, 10, "2023-03-31"), order(9, 1, 100, 10, "2023-04-01")]

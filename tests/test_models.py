@@ -19,7 +19,7 @@ from orderloom.network.dealings import dealings_of
 from orderloom.sources import read_table
 from orderloom.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.marketplace import awkward_tables, frame, product, write_tables
+from tests.marketplace import awkward_tables, frame, order, product, write_tables
 
 
 def orders_in(data_dir: str) -> pd.DataFrame:
@@ -67,6 +67,15 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
     assert ((found.probability - outcome) ** 2).mean() < outcome.var(ddof=0)
 
 
+@pytest.mark.parametrize("returning", [0, 3, 10])
+def test_repeat_purchases_of_customers_whose_histories_began_alike(spark, tmp_path, returning):
+    orders = [order(buyer, buyer, 1, 1, "2024-01-01") for buyer in range(10)]
+    orders += [order(10 + buyer, buyer, 1, 1, "2024-08-01") for buyer in range(returning)]
+    found = predict_repeat_purchase(spark, write_tables(tmp_path, f_order=orders)).collect()
+    assert len(found) == 10
+    assert all(0 <= row.probability <= 1 for row in found)
+
+
 def test_recommendations_beat_popularity(spark, large_dir):
     orders = orders_in(large_dir).dropna(subset=["customer_id", "craftsman_id", "created"])
     earlier = orders.created < pd.Timestamp(TRAINING_CUTOFF)

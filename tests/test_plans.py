@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.defaults import MARK
 from orderloom.mart.report import monthly_report
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.ranking import top_ranks
 from orderloom.operators.running import number_rows, running_totals
 from orderloom.sources import read_sources
 from orderloom.staging.consolidate import consolidate
 from orderloom.warehouse.star import CUSTOMER, Star
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
+from tests.marketplace import frame
 
 
 @pytest.fixture
@@ -49,6 +50,18 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, hot_rows):
     assert not is_split(hot_rows.join(table, "key"))
 
 
+def test_a_salted_join_spreads_the_output_of_a_hot_key(spark, like_a_cluster):
+    rows = spark.range(400).selectExpr("id", "if(id < 300, 0, id) AS key")
+    tables = [
+        spark.range(-9, 400).selectExpr("greatest(id, 0) AS key", f"id AS {name}") for name in "ab"
+    ]
+    hot = frame(spark, "key long, pieces int", [(0, 64)])
+    joined = salted_join(rows, tables, ["key"], hot, "id")
+    assert rows_of(joined) == rows_of(rows.join(tables[0], "key").join(tables[1], "key"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_top_ranks_are_cut_before_the_shuffle(hot_rows):
     plan = plan_of(top_ranks(hot_rows, ["key"], "payload", 10, "rank"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
