@@ -18,10 +18,10 @@ from orderloom.network import craftsmen as network
 from orderloom.plans import load, nightly
 from orderloom.reports import buyers, craftsmen, estimates, fulfilment, revenue
 from orderloom.sources import extracts, views
-from orderloom.staging import conform, consolidate, landing, onboarding, validation
+from orderloom.staging import conform, consolidate, landing, validation
 from orderloom.streaming import feeds, upserts
 from orderloom.streaming import reports as live_reports
-from orderloom.warehouse import dimensions, fact, history, identity, prices
+from orderloom.warehouse import dimensions, fact, history, identity, onboarding, prices
 
 _ALL = (
     nightly.sources_to_report,
@@ -36,9 +36,9 @@ _ALL = (
     landing.append_order_feeds,
     landing.append_partial_columns,
     validation.validate_staged_orders,
-    onboarding.onboard_external_source,
     extracts.ingest_extract,
     # Warehouse
+    onboarding.onboard_external_source,
     dimensions.merge_craftsman_dim,
     dimensions.merge_customer_dim,
     dimensions.merge_product_dim,

@@ -22,54 +22,44 @@ MIN_DURATIONS = 5
 OVERDUE_FACTOR = 2
 
 
-def daily_order_backlog(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = defaults.FIRST_TRADING_DAY,
-    report_date: date = defaults.REPORT_DATE,
-) -> DataFrame:
-    """Show for every day and category the orders opened, completed and open, and the open value.
+def _daily_movements(priced_orders: DataFrame) -> DataFrame:
+    """Per type and ``event_day``, the orders opened and completed, and the net amount opened.
 
-    The days run from ``first_day`` to the eve of ``report_date``. Orders whose end is unknown or
-    comes before their start are left out.
+    An order is two events, however long it stays open.
     """
-    orders, products = read_tables(spark, data_dir, "f_order", "d_product")
-    first, last = F.lit(first_day), F.lit(report_date - timedelta(days=1))
-    created, completed = F.col("order_created_date"), F.col("order_completion_date")
-    still_open = completed.isNull() & ~F.col("order_status").eqNullSafe(DONE)
-    datable = orders.where(created.isNotNull() & (still_open | (completed >= created)))
-
-    # An order is two events, however long it stays open; running sums turn them into a backlog.
-    start_and_end = F.posexplode(F.array(created, completed))
-    ends, price = F.col("ends") == 1, F.col("product_price")
-    events = (
-        priced(datable, products)
-        .select("product_type", price, start_and_end.alias("ends", "day"))
-        .dropna(subset="day")
-        .groupBy("product_type", "day")
+    events = F.posexplode(F.array("order_created_date", "order_completion_date"))
+    is_end, price = F.col("event") == 1, F.col("product_price")
+    return (
+        priced_orders.select("product_type", price, events.alias("event", "event_day"))
+        .dropna(subset="event_day")
+        .groupBy("product_type", "event_day")
         .agg(
-            F.count_if(~ends).alias("opened"),
-            F.count_if(ends).alias("completed"),
-            F.sum(F.when(ends, -price).otherwise(price)).alias("amount"),
+            F.count_if(~is_end).alias("opened"),
+            F.count_if(is_end).alias("completed"),
+            F.sum(F.when(is_end, -price).otherwise(price)).alias("amount"),
         )
     )
-    by_day = Window.partitionBy("product_type").orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    balances = events.withColumns(
+
+
+def _daily_balances(movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Add up the movements, and carry each balance over the days until the next one."""
+    in_time = Window.partitionBy("product_type").orderBy("event_day")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A type's first movement also stands for the empty days before it.
+    starts = F.when(F.row_number().over(in_time) > 1, F.col("event_day"))
+    ends = F.date_sub(F.lead("event_day").over(in_time), 1)
+    balances = movements.withColumns(
         {
             "open_orders": F.sum(F.col("opened") - F.col("completed")).over(so_far),
             "open_amount": F.sum("amount").over(so_far),
-            # Each event stands for the days until the next; the first also for those before it.
-            "since": F.when(F.row_number().over(by_day) > 1, F.col("day")),
-            "until": F.date_sub(F.lead("day").over(by_day), 1),
+            "since": F.greatest(starts, F.lit(first_day)),
+            "until": F.least(ends, F.lit(last_day)),
         }
-    ).withColumnRenamed("day", "event_day")
-
-    since, until = F.greatest("since", first), F.least("until", last)
+    )
     on_the_day, begun = F.col("day") == F.col("event_day"), F.col("day") >= F.col("event_day")
     return (
-        balances.where(since <= until)
-        .withColumn("day", F.explode(F.sequence(since, until)))
+        balances.where(F.col("since") <= F.col("until"))
+        .withColumn("day", F.explode(F.sequence("since", "until")))
         .select(
             "day",
             "product_type",
@@ -81,6 +71,25 @@ def daily_order_backlog(
     )
 
 
+def daily_order_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = defaults.FIRST_TRADING_DAY,
+    report_date: date = defaults.REPORT_DATE,
+) -> DataFrame:
+    """Show for every day and category the orders opened, completed and open, and the open value.
+
+    The days run from ``first_day`` to the eve of ``report_date``. Orders whose end is unknown or
+    comes before their start are left out.
+    """
+    orders, products = read_tables(spark, data_dir, "f_order", "d_product")
+    created, completed = F.col("order_created_date"), F.col("order_completion_date")
+    still_open = completed.isNull() & ~F.col("order_status").eqNullSafe(DONE)
+    datable = orders.where(created.isNotNull() & (still_open | (completed >= created)))
+    movements = _daily_movements(priced(datable, products))
+    return _daily_balances(movements, first_day, report_date - timedelta(days=1))
+
+
 def overdue_open_orders(
     spark: SparkSession, data_dir: str, report_date: date = defaults.REPORT_DATE
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Stream state has a row per order or customer, which is too much for the heap.
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A load is many short queries, so the fixed cost of planning and compiling each one counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

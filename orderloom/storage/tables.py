@@ -25,8 +25,10 @@ from orderloom.functions.logic import same_values
 from orderloom.storage import files
 from orderloom.storage.scratch import scratch_folder
 
+# Every write makes reading a little dearer, and a patch more so than an append. A table that has
+# gathered this many is written anew.
 MAX_PATCHES = 16
-"""Every patch makes reading a little dearer, so after this many the table is written anew."""
+MAX_WRITES = 100
 
 _WRITE = "_write"
 
@@ -88,6 +90,7 @@ class Table:
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add ``rows``, matching columns by name. Columns that they lack become null."""
         self._write(rows, keep_stored=True, batch_id=batch_id)
+        self._compact_if_due()
 
     def patch(
         self,
@@ -102,8 +105,7 @@ class Table:
         ``covering`` lists the replaced keys, for when some of them may be left without any row.
         """
         self._write(rows, keep_stored=True, key=key, covering=covering, batch_id=batch_id)
-        if sum(map(bool, self._current().writes.values())) >= MAX_PATCHES:
-            self.compact()
+        self._compact_if_due()
 
     def compact(self) -> None:
         """Write the current rows as one piece, so that reading them is a plain scan."""
@@ -164,6 +166,11 @@ class Table:
             check(self._rows_of(version))
         self._publish(version)
 
+    def _compact_if_due(self) -> None:
+        keys = self._current().writes.values()
+        if len(keys) >= MAX_WRITES or sum(map(bool, keys)) >= MAX_PATCHES:
+            self.compact()
+
     def _rows_of(self, version: _Version) -> DataFrame:
         rows = self._scan("rows", version.columns, version.writes)
         for key in sorted({tuple(key) for key in version.writes.values() if key}):

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.sets import union_tagged
+from orderloom.session import SETTINGS, STATE_STORE_SETTING
 from orderloom.sources.readers import require_declared_columns
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.storage import Table
 
 FEED = "feed"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -94,11 +92,11 @@ def run_into(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query started here keep its state off the heap, unless the session says otherwise."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
+    if spark.conf.get(STATE_STORE_SETTING, None):
         yield
         return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    spark.conf.set(STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        spark.conf.unset(STATE_STORE_SETTING)

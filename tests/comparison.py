@@ -56,15 +56,17 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that ``result`` has the columns, types and rows of ``sql`` over ``data_dir``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert that ``result`` has the columns, types and rows of ``sql``; return how many rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [str(kind).lower() for kind in expected.types]
         kinds = [SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
         columns = list(zip(expected.columns, kinds, strict=True))
         assert result.dtypes == columns, f"\n{result.dtypes}\nshould be\n{columns}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def _same_value(one, other) -> bool:

@@ -5,9 +5,9 @@ import pytest
 from orderloom.audits.sources import join_loss_audit
 from orderloom.staging.consolidate import consolidate_sources
 from orderloom.staging.landing import append_order_feeds
-from orderloom.staging.onboarding import onboard_external_source
 from orderloom.staging.validation import validate_staged_orders
 from orderloom.storage import Store
+from orderloom.warehouse.onboarding import onboard_external_source
 from tests.comparison import rows_of
 from tests.marketplace import craftsman, customer, product, record, write_tables
 

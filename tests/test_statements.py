@@ -13,10 +13,11 @@ STATED = [name for name in JOBS if any(PACKAGE.rglob(f"{name}.sql"))]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def compare(spark, name: str, data_dir: str) -> None:
+def compare(spark, name: str, data_dir: str) -> int:
     result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir)
+    rows = assert_matches_sql(result, statement(name), data_dir)
     assert not [step for step in UNWANTED_STEPS if step in plan_of(result)]
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(comparisons, name, folder):
-    comparisons[name, folder].result()
+    rows = comparisons[name, folder].result()
+    assert rows or folder != "awkward_dir", "the awkward tables should give every job work"
 
 
 def test_an_unknown_statement_is_an_error():

@@ -73,12 +73,12 @@ def test_many_patches_are_folded_into_one_piece(table, things, monkeypatch):
     assert "Join" not in plan_of(table.read())
 
 
-def test_a_replayed_batch_is_written_once(table, things):
-    table.append(things((1, "a")), batch_id=0)
-    table.compact()
-    table.append(things((1, "a")), batch_id=0)
-    table.append(things((2, "b")), batch_id=1)
-    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+def test_a_replayed_batch_is_written_once_even_after_folding(table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 2)
+    for batch_id in (0, 0, 1, 1):
+        table.append(things((batch_id, "a")), batch_id=batch_id)
+    assert rows_of(table.read()) == [(0, "a"), (1, "a")]
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_a_failed_or_stopped_write_leaves_the_earlier_rows(table, things):
