@@ -115,8 +115,14 @@ def _crowded_signatures(
 def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     rest, cut = F.col("_rest"), F.col("_cut")
     variants = texts.withColumns({"_rest": F.col("text"), "_cut": F.lit(1)})
+    # Deletions go from left to right, and one just past the end deletes nothing. Within a run of
+    # equal characters only the first needs trying.
+    cuts = F.posexplode(F.sequence(cut, F.length(rest) + 1)).alias("_try", "_cut")
+    starts_run = (F.col("_try") == 0) | (F.substring(rest, cut, 1) != F.substring(rest, cut - 1, 1))
     for _ in range(max_edits):
-        # Deletions go from left to right. One at the position after the end deletes nothing.
-        variants = variants.withColumn("_cut", F.explode(F.sequence(cut, F.length(rest) + 1)))
-        variants = variants.withColumn("_rest", F.overlay(rest, F.lit(""), cut, 1))
-    return variants.select(*texts.columns, F.xxhash64(rest).alias(_SIGNATURE)).distinct()
+        variants = (
+            variants.select(*texts.columns, rest, cuts)
+            .where(starts_run)
+            .withColumn("_rest", F.overlay(rest, F.lit(""), cut, 1))
+        )
+    return variants.select(*texts.columns, F.xxhash64(rest).alias(_SIGNATURE))

@@ -117,20 +117,23 @@ class Table:
         if version.writes:
             self._publish(_Version(version.number + 1))
 
-    def obsolete_folders(self) -> list[str]:
-        """List the folders that only earlier versions and failed writes have left.
+    def obsolete_paths(self) -> list[str]:
+        """List the folders and version files that earlier versions and failed writes have left.
 
         They can be expired once no job reads an earlier version. A write under way is never listed.
         """
         version = self._current()
-        under_way = self._path("rows", _write_prefix(version.number + 1))
-        in_use = {self._path("rows", name) for name in version.writes}
-        return [
-            f"{self.folder}/{kind}/{name}"
-            for kind in ("rows", "keys")
-            for name in files.names_in(self.spark, f"{self.folder}/{kind}")
-            if (rows := f"{self.folder}/rows/{name}") < under_way and rows not in in_use
-        ]
+        under_way = _write_prefix(version.number + 1)
+        paths = []
+        for kind in ("rows", "keys"):
+            for folder in files.names_in(self.spark, f"{self.folder}/{kind}"):
+                write = folder.removeprefix(f"{_WRITE}=")
+                if write < under_way and write not in version.writes:
+                    paths.append(self._path(kind, write))
+        for name in files.names_in(self.spark, f"{self.folder}/versions"):
+            if (path := f"{self.folder}/versions/{name}") < self._version_path(version):
+                paths.append(path)
+        return paths
 
     def _write(
         self,
@@ -190,13 +193,15 @@ class Table:
     def _path(self, kind: str, write: str) -> str:
         return f"{self.folder}/{kind}/{_WRITE}={write}"
 
+    def _version_path(self, version: _Version) -> str:
+        return f"{self.folder}/versions/{version.number:010d}.json"
+
     def _current(self) -> _Version:
         text = files.read_last(self.spark, f"{self.folder}/versions/*.json")
         return _Version(**json.loads(text)) if text else _Version()
 
     def _publish(self, version: _Version) -> None:
-        path = f"{self.folder}/versions/{version.number:010d}.json"
-        files.publish(self.spark, path, json.dumps(asdict(version)))
+        files.publish(self.spark, self._version_path(version), json.dumps(asdict(version)))
 
 
 class Store:

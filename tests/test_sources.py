@@ -49,6 +49,7 @@ def test_sql_sees_input_tables_and_prefers_stored_ones(spark, tmp_path, storage_
     names = ("ext_customers", "d_customer", "vips")
     query = " UNION ALL ".join(f"SELECT customer_id FROM {name}" for name in names)
     assert rows_of(run_sql(spark, str(tmp_path), query, storage_dir)) == [(1,), (2,), (3,)]
+    assert rows_of(run_sql(spark, str(tmp_path), "SELECT customer_id FROM d_customer")) == [(1,)]
 
 
 def test_an_extract_gives_back_every_value(spark, tmp_path):

@@ -91,18 +91,19 @@ def test_a_failed_or_stopped_write_leaves_the_earlier_rows(table, things):
     assert rows_of(table.read()) == [(1, "a"), (3, "c")]
 
 
-def test_obsolete_folders_are_those_that_the_current_version_does_without(table, things):
+def test_obsolete_paths_are_those_that_the_current_version_does_without(table, things):
     def folders_of(rows):
         return {str(Path(urlparse(name).path).parent) for name in rows.inputFiles()}
 
     first = table.replace(things((1, "a")))
     table.replace(things((2, "b")))
     table.patch(things((2, "c")), ["id"])
-    while_writing = []
-    table.replace(things((3, "d")), check=lambda _: while_writing.extend(table.obsolete_folders()))
-    assert set(while_writing) == folders_of(first)
-    assert len(table.obsolete_folders()) == 4
-    assert folders_of(table.read()).isdisjoint(table.obsolete_folders())
+    patched, while_writing = table.read(), []
+    table.replace(things((3, "d")), check=lambda _: while_writing.extend(table.obsolete_paths()))
+
+    versions = sorted(map(str, Path(table.folder, "versions").glob("*.json")))
+    assert set(while_writing) == {*folders_of(first), *versions[:2]}
+    assert set(table.obsolete_paths()) == {*folders_of(first), *folders_of(patched), *versions[:-1]}
 
 
 def test_the_slower_of_two_writers_is_refused(table, things):
