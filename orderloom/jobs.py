@@ -61,6 +61,7 @@ _ALL = (
     refresh.recompute_existing_customers,
     refresh.recompute_new_customers,
     changes.extract_warehouse_delta,
+    changes.split_delta,
     changes.advance_watermark,
     delta.extract_mart_delta,
     delta.split_delta_by_marker,

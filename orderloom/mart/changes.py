@@ -14,7 +14,7 @@ from orderloom.operators.joins import flag_listed
 from orderloom.operators.sets import union_all, union_tagged
 from orderloom.operators.upsert import ACTION, INSERT, UPDATE
 from orderloom.sources.schemas import STAMP
-from orderloom.storage import Store, materialize
+from orderloom.storage import Store, materialize, materialized
 from orderloom.warehouse.star import CRAFTSMAN, PRODUCT, Dimension, Star
 
 CAUSES = ("order", "customer", "product", "craftsman")
@@ -101,6 +101,22 @@ def extract_warehouse_delta(
     )
 
 
+def split_delta(
+    spark: SparkSession,
+    data_dir: str,
+    storage_dir: str | None = None,
+    mark: datetime = defaults.MARK,
+) -> DataFrame:
+    """Store the customers to insert and those to update as two work lists, and return both."""
+    store = Store(spark, storage_dir)
+    routed = extract_warehouse_delta(spark, data_dir, mark).select("customer_id", ACTION)
+    with materialized(routed) as customers:
+        return union_all(
+            store.table(f"customers_to_{action}").replace(customers.where(F.col(ACTION) == action))
+            for action in (INSERT, UPDATE)
+        )
+
+
 def advance_watermark(
     spark: SparkSession,
     data_dir: str,
