@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.jobs import JOBS
+from orderloom.session import SETTINGS, STATE_STORE_SETTING
 from orderloom.statements import statement
 from orderloom.storage import Store
 from orderloom.streaming.reports import stream_rolling_platform_fee
@@ -76,6 +77,15 @@ def test_a_stream_resumes_after_a_stop_around_its_last_write(spark, inbox, stora
     assert_matches_sql(run(), statement(name), inbox.path)
 
 
+def test_state_goes_to_disk_in_a_session_that_has_not_chosen(spark, inbox, storage_dir, settings):
+    settings({STATE_STORE_SETTING: SETTINGS[STATE_STORE_SETTING]})
+    spark.conf.unset(STATE_STORE_SETTING)
+    inbox.deliver(0)
+    JOBS["stream_order_status_upsert"](spark, inbox.path, storage_dir)
+    assert "RocksDB" in Path(storage_dir, "order_states/stream_progress/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_a_stream_can_start_before_its_first_file_and_keep_polling(spark, inbox, storage_dir):
     assert stream_rolling_platform_fee(spark, inbox.path, storage_dir).isEmpty()
     totals = Store(spark, storage_dir).table("rolling_platform_fee")
