@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.logic import all_that_hold, any_of
-from orderloom.mart.changes import affected_since
+from orderloom.mart.changes import affected_since, histories_of
 from orderloom.mart.report import (
     MART_KEY,
     MART_TABLE,
@@ -37,7 +37,7 @@ def backfill(mart: Table, star: Star, periods: Sequence[str]) -> None:
     """Rebuild the given periods (``yyyy-MM``). Other rows stay as published, even if outdated."""
     chosen = any_of(_created_in(period) for period in periods)
     active = materialize(star.orders.where(chosen).select("customer_id").distinct())
-    report = monthly_report(star.only_customers(active), measured=chosen)
+    report = monthly_report(histories_of(star, active), measured=chosen)
     covered = mart.spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(periods))).alias("report_period")
     )

@@ -83,7 +83,7 @@ def refresh_mart(spark: SparkSession, data_dir: str, storage_dir: str) -> DataFr
 def _preview(spark: SparkSession, data_dir: str, mark: datetime, action: str) -> DataFrame:
     customers, histories = affected_since(Star.read(spark, data_dir), mark)
     chosen = materialize(customers.where(F.col(ACTION) == action))
-    return monthly_report(histories.only_customers(chosen))
+    return monthly_report(histories_of(histories, chosen))
 
 
 def recompute_existing_customers(
