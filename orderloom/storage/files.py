@@ -29,14 +29,21 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other file has."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"{new_path} was published by another writer")
+
+
 def publish(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was published by another writer")
+    rename(spark, draft.toString(), path)
 
 
 def _create_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
