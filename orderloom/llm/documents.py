@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("doc_id", "text_hash")
-KEY_SCHEMA = "doc_id long, text_hash long"
 
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -56,6 +55,22 @@ def with_findings(docs: DataFrame, findings: DataFrame, **added: Column) -> Data
     )
 
 
+def columns_aside(docs: DataFrame) -> DataFrame:
+    """Rename all columns but ``doc_id`` and ``text``, so that no operator replaces one of them."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"_{name}" for name in docs.columns))
+
+
+def columns_back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """Select the columns of ``docs`` from an operator's result for ``columns_aside(docs)``."""
+    return result.select(*map(quoted, columns_aside(docs).columns)).toDF(*docs.columns)
+
+
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that agree in id and text. Texts are shuffled only if there are such."""
+    repeated = keyed(docs).groupBy(*KEY).count().where(F.col("count") > 1)
+    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id", "text"])
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves the remainder ``fold``; never for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -70,6 +70,19 @@ def map_groups(rows: DataFrame, key: Sequence[str], function: RowFunction, schem
     return map_partitions(key_first.repartition(*key).sortWithinPartitions(*key), by_group, schema)
 
 
+def in_batches(texts: Iterable[bytes], batch_bytes: int) -> Iterator[list[bytes]]:
+    """Gather texts until they reach ``batch_bytes``, for work that is faster on many at once."""
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text)
+        size += len(text)
+        if size >= batch_bytes or len(batch) >= _ROWS_OUT:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_IN):
@@ -78,12 +91,16 @@ def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    blobs = [place for place, kind in enumerate(schema.types) if pa.types.is_binary(kind)]
+    item_bytes = {
+        place: 1 if pa.types.is_binary(kind) else 8
+        for place, kind in enumerate(schema.types)
+        if pa.types.is_binary(kind) or pa.types.is_list(kind)
+    }
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        for place in blobs:
-            size += len(row[place] or b"")
+        for place, width in item_bytes.items():
+            size += 0 if row[place] is None else width * len(row[place])
         if len(pending) >= _ROWS_OUT or size >= _BYTES_OUT:
             yield pa.record_batch(list(zip(*pending, strict=True)), schema=schema)
             pending, size = [], 0

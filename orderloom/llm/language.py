@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.automata import SuffixAutomaton, as_lanes, build_automaton, count_phrases
 from orderloom.llm.documents import with_fields
-from orderloom.llm.execution import map_groups, map_values
+from orderloom.llm.execution import in_batches, map_groups, map_values
 from orderloom.llm.text import utf8
 
 UNDETERMINED = "und"
 
 _EXCERPT_BYTES = 256
 _BATCH_BYTES = 4 * 2**20
-_BATCH_ROWS = 8192
 _LENGTH_BITS = 8
 
 
@@ -72,7 +71,8 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton])
 
     def predict(texts: Iterator[tuple[bytes]]) -> Iterator[tuple]:
         known = {lang: SuffixAutomaton(*fields) for lang, fields in shared.value.items()}
-        for batch in _batches(text if text and known else b"" for (text,) in texts):
+        parsed = (text if text and known else b"" for (text,) in texts)
+        for batch in in_batches(parsed, _BATCH_BYTES):
             verdicts = _verdicts([text for text in batch if text], known)
             for text in batch:
                 yield next(verdicts) if text else (UNDETERMINED, 0.0, None)
@@ -95,18 +95,6 @@ def _learn(sample: Iterator[tuple[int, str, bytes]]) -> Iterator[tuple]:
     yield languages[0], *build_automaton(b"".join(excerpts))
 
 
-def _batches(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += len(text)
-        if size >= _BATCH_BYTES or len(batch) >= _BATCH_ROWS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
-
-
 def _verdicts(texts: list[bytes], automata: Mapping[str, SuffixAutomaton]) -> Iterator[tuple]:
     """A phrase costs the bits of its place and length in the sample, which evens out sample sizes.
 
