@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from orderloom.llm.decontamination import flag_contaminated
 from orderloom.llm.documents import in_fold
 from orderloom.llm.language import identify_languages, learn_languages
+from orderloom.llm.near_duplicates import group_near_duplicates
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality import apply_quality_rules
+from orderloom.llm.repeated_passages import remove_repeated_passages
+from orderloom.llm.scoring import score_documents, train_language_model
 from orderloom.llm.shared_lines import drop_shared_lines
 from orderloom.llm.text import utf8
+from orderloom.llm.unigrams import score_unigrams
 from orderloom.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from orderloom.llm.warc import index_captures, read_archives, write_archives
 from orderloom.storage import scratch_folder
@@ -41,6 +45,44 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability under a unigram and a context-mixing model of nine tenths."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(0, folds=10)
+    training = docs.where(~held_out)
+    scored = score_documents(score_unigrams(docs, training), train_language_model(training))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in repeated 400-byte windows, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs, min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the first document that links of at least 85% similarity lead to."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, threshold=0.85, shingle_words=5).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds four fifths of a benchmark item, and of which."""
     docs = read_corpus_table(spark, data_dir, "documents")
