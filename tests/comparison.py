@@ -1,10 +1,13 @@
 """Comparing a job's result with what DuckDB computes from the same files."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderloom.sources.schemas import SCHEMAS
 
@@ -48,6 +51,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` all rows before they are written. A stored result's own plan is just a scan."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        inspect(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
 def assert_same_rows(found, expected) -> None:
     """Assert that two bags of rows are equal, floating-point values to nine digits."""
     found, expected = in_order(found), in_order(expected)

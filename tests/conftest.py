@@ -5,6 +5,7 @@ import os
 import pytest
 
 from orderloom.session import build_session
+from tests.comparison import plan_of, watching_writes
 from tests.marketplace import awkward_tables, write_tables
 
 # The queries here are too short to repay the JVM's optimizing compiler.
@@ -29,19 +30,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +79,11 @@ def settings(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans():
+    """The plan and the input files of everything that the test writes, stored or intermediate."""
+    plans = []
+    with watching_writes(lambda rows: plans.append((plan_of(rows), rows.inputFiles()))):
+        yield plans

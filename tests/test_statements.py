@@ -6,17 +6,22 @@ import pytest
 
 from orderloom.jobs import JOBS
 from orderloom.statements import PACKAGE, statement
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, plan_of, watching_writes
 
 STATED = [name for name in JOBS if any(PACKAGE.rglob(f"{name}.sql"))]
 
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_sound_plan(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+
+
 def compare(spark, name: str, data_dir: str) -> int:
     result = JOBS[name](spark, data_dir)
     rows = assert_matches_sql(result, statement(name), data_dir)
-    assert not [step for step in UNWANTED_STEPS if step in plan_of(result)]
+    assert_sound_plan(result)
     return rows
 
 
@@ -29,11 +34,12 @@ def comparisons(spark, request):
         if test.function is test_job_matches_its_statement
     ]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
-        for name, folder in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_sound_plan):
+        yield {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
