@@ -1,11 +1,12 @@
 """Which craftsmen a customer should try next.
 
-A craftsman's appeal to a customer is the strongest pull towards them from any craftsman the
-customer uses, where pull is the share of that craftsman's relations that lead there. The size of
-the audience decides between equal appeals, which also ranks the craftsmen nobody pulls towards.
+Customers are grouped into communities by all their dealings. A craftsman's appeal to a customer is
+the number of customers in that community who use them. The size of the whole audience decides
+between equal appeals, which also ranks the craftsmen whom the community does not know.
 
-Every untried craftsman is a candidate, yet few need looking at: for a customer who uses d
-craftsmen, the best k untried ones lie within the first k + d entries of each ranked list.
+Every untried craftsman is a candidate, yet few need looking at: for a customer who uses d craftsmen,
+the best k untried ones lie within the first k + d entries of the community's list and of the
+general one. So the work is linear in the dealings.
 """
 
 from datetime import date
@@ -14,51 +15,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.network.dealings import audiences, dealings_of, related_craftsmen
+from orderloom.network.dealings import audiences, dealings_of
 from orderloom.operators.joins import join_null_safe, lookup
+from orderloom.operators.modularity import detect_communities
 from orderloom.operators.ranges import explode_range
 from orderloom.operators.running import number_rows
 from orderloom.operators.sets import union_all
 from orderloom.sources import read_table
 from orderloom.storage import materialize
 
-DOUBT = 20
-"""Added to a craftsman's number of relations, so that one chance relation is no strong pull."""
 
-
-def pulls(dealings: DataFrame) -> DataFrame:
-    """The ``pull`` from each ``anchor`` craftsman to each related one, with the latter's audience.
-
-    The null anchor, which every customer has, leads to all craftsmen with a pull of 0.
-    """
-    links = related_craftsmen(dealings)
-    relations = links.groupBy("node").agg(F.sum("weight").alias("relations"))
-    related = lookup(links, relations, ["node"]).select(
-        F.col("node").alias("anchor"),
-        F.col("neighbour").alias("craftsman_id"),
-        (F.col("weight") / (F.col("relations") + DOUBT)).alias("pull"),
-    )
+def _appeals(dealings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each craftsman's ``appeal`` in each community; 0 in the null community that has everyone."""
     everyone = audiences(dealings)
+    within = (
+        lookup(dealings, members, ["customer_id"])
+        .groupBy("community", "craftsman_id")
+        .agg(F.count("*").alias("appeal"))
+    )
     return union_all(
-        [lookup(related, everyone, ["craftsman_id"]), everyone.withColumn("pull", F.lit(0.0))],
+        [lookup(within, everyone, ["craftsman_id"]), everyone.withColumn("appeal", F.lit(0))],
         fill_missing=True,
     )
 
 
-def recommend(dealings: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` most appealing untried craftsmen, or all if there are fewer."""
-    best_first = [F.desc("pull"), F.desc("q_customers"), "craftsman_id"]
-    entries = number_rows(materialize(pulls(dealings)), ["anchor", *best_first], "entry")
-    lists = entries.groupBy("anchor").agg(
+def recommend(dealings: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` most appealing untried craftsmen, or all if there are fewer.
+
+    ``members`` gives the ``community`` of every ``customer_id``.
+    """
+    best_first = [F.desc("appeal"), F.desc("q_customers"), "craftsman_id"]
+    appeals = materialize(_appeals(dealings, members))
+    entries = number_rows(appeals, ["community", *best_first], "entry")
+    lists = entries.groupBy("community").agg(
         F.min("entry").alias("first"), F.max("entry").alias("last")
     )
 
     depths = dealings.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    used = dealings.select("customer_id", F.col("craftsman_id").alias("anchor"))
-    anchors = union_all([lookup(used, depths, ["customer_id"]), depths], fill_missing=True)
+    readers = union_all([depths.join(members, "customer_id"), depths], fill_missing=True)
     last_needed = F.least("last", F.col("first") + F.col("depth") - 1)
     needed = explode_range(
-        join_null_safe(anchors, lists, ["anchor"]), F.col("first"), last_needed, "entry"
+        join_null_safe(readers, lists, ["community"]), F.col("first"), last_needed, "entry"
     )
 
     pair = ["customer_id", "craftsman_id"]
@@ -66,7 +63,7 @@ def recommend(dealings: DataFrame, count: int) -> DataFrame:
     return (
         lookup(needed.select("customer_id", "entry"), entries, ["entry"])
         .groupBy(pair)
-        .agg(F.max("pull").alias("pull"), F.max("q_customers").alias("q_customers"))
+        .agg(F.max("appeal").alias("appeal"), F.max("q_customers").alias("q_customers"))
         .join(dealings, pair, "left_anti")
         .select("customer_id", position.alias("position"), "craftsman_id")
         .where(F.col("position") <= count)
@@ -74,8 +71,14 @@ def recommend(dealings: DataFrame, count: int) -> DataFrame:
 
 
 def recommend_craftsmen(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    count: int = 5,
+    max_sweeps: int = 100,
 ) -> DataFrame:
     """Recommend untried craftsmen to each customer, from the orders before the cutoff."""
     history = read_table(spark, data_dir, "f_order").where(F.col("order_created_date") < cutoff)
-    return recommend(dealings_of(history), count)
+    dealings = dealings_of(history)
+    members = detect_communities(dealings, "customer_id", "craftsman_id", max_sweeps).left
+    return recommend(dealings, members.toDF("customer_id", "community"), count)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.network.dealings import audiences, dealings_of, related_craftsmen
+from orderloom.network.dealings import audiences, dealings_of
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.joins import lookup
 from orderloom.operators.modularity import detect_communities
@@ -35,21 +35,22 @@ def craftsman_influence(
     spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score craftsmen by their PageRank among customers and craftsmen, weighted by orders."""
-    dealings = dealings_of(read_table(spark, data_dir, "f_order")).drop("first_order_date")
+    dealings = dealings_of(read_table(spark, data_dir, "f_order"))
     scores = bipartite_pagerank(
         dealings, "craftsman_id", "customer_id", "orders", steps=steps, damping=damping
     )
     return audiences(dealings).join(scores.withColumnRenamed("score", "influence"), "craftsman_id")
 
 
-def craftsman_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def craftsman_communities(spark: SparkSession, data_dir: str, max_sweeps: int = 100) -> DataFrame:
     """Group craftsmen who serve the same customers, for joint promotion.
 
     Every craftsman with an order gets one row. A community is named after its smallest craftsman
-    id, and a craftsman who shares no customer is a community of one.
+    id, and a craftsman who shares no customer is a community of one. Communities that have not
+    settled after ``max_sweeps`` are an error; about ten are usual.
     """
     orders = read_table(spark, data_dir, "f_order")
-    members = detect_communities(related_craftsmen(dealings_of(orders)))
+    members = detect_communities(dealings_of(orders), "customer_id", "craftsman_id", max_sweeps).right
     communities = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )

@@ -1,45 +1,17 @@
-"""The two graphs that the network jobs work on."""
+"""The graph of who has ordered from whom."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cooccurrence import nearby_pairs
 from orderloom.storage import materialize
 
-CONTEXT = 4
-"""Craftsmen count as related if a customer took them up at most this many steps apart."""
-
 
 def dealings_of(orders: DataFrame) -> DataFrame:
-    """One stored row per customer and craftsman, with their ``orders`` and ``first_order_date``."""
+    """One stored row per customer and craftsman, with the number of their ``orders``."""
     pair = ["customer_id", "craftsman_id"]
-    return materialize(
-        orders.dropna(subset=pair)
-        .groupBy(pair)
-        .agg(F.count("*").alias("orders"), F.min("order_created_date").alias("first_order_date"))
-    )
+    return materialize(orders.dropna(subset=pair).groupBy(pair).agg(F.count("*").alias("orders")))
 
 
 def audiences(dealings: DataFrame) -> DataFrame:
     """Each craftsman's number of customers, as ``q_customers``."""
     return dealings.groupBy("craftsman_id").agg(F.count("*").alias("q_customers"))
-
-
-def related_craftsmen(dealings: DataFrame) -> DataFrame:
-    """Stored links ``node`` - ``neighbour``, both ways, weighted by the customers who relate them.
-
-    A customer's craftsmen are read as a sequence, in order of first purchase, and each is related
-    to its context in it, as words are in a text. Every dealing counts, yet a wholesaler who buys
-    from everyone does not make everyone related.
-    """
-    # Craftsmen first tried on the same day are shuffled, or close ids would look related.
-    order = ["first_order_date", F.xxhash64("customer_id", "craftsman_id"), "craftsman_id"]
-    steps = nearby_pairs(dealings.drop("orders"), "customer_id", order, "craftsman_id", CONTEXT)
-    both_ways = F.array(
-        *(
-            F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-            for node, neighbour in (("earlier", "later"), ("later", "earlier"))
-        )
-    )
-    links = steps.select(F.inline(both_ways))
-    return materialize(links.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))

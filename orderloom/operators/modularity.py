@@ -1,68 +1,143 @@
-"""Community detection by moving nodes to wherever they raise modularity most.
+"""Communities in a graph with two kinds of nodes, such as customers and craftsmen.
 
-These are the local moves of Blondel et al., "Fast unfolding of communities in large networks"
-(2008), made for all nodes at once. Unlike plain label propagation, they charge for joining a large
-community, so a few hubs do not pull the whole graph together.
+They maximise the modularity of Barber, "Modularity and community detection in bipartite networks"
+(2007). With one side fixed, every node of the other can pick its best community by itself, so the
+sides take turns. In between, whole communities merge. Each step is linear in the edges: the
+neighbours of a node are never paired up.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import drop_listed, lookup
+from orderloom.operators.sets import union_all
 from orderloom.storage import materialize
 
+_OTHER = {"left": "right", "right": "left"}
+
+
+class Communities(NamedTuple):
+    """For each side of the graph, every ``node`` with its ``community``."""
+
+    left: DataFrame
+    right: DataFrame
+
+
+class UnsettledError(RuntimeError):
+    """Modularity was still rising when the allowed number of sweeps had passed."""
+
 
-def detect_communities(
-    links: DataFrame, *, tolerance: float = 0.01, max_sweeps: int = 20
-) -> DataFrame:
-    """Return each ``node`` with a ``community`` label.
+def detect_communities(edges: DataFrame, left: str, right: str, max_sweeps: int = 100) -> Communities:
+    """Improve the communities of a stored list of distinct edges until modularity stops rising.
 
-    ``links`` holds ``node``, ``neighbour`` and an integer ``weight`` in both directions, and should
-    be materialized. Sweeps end once at most the share ``tolerance`` of the nodes wanted to move.
+    A node with a single edge tells nothing about what belongs together, yet many of them would hold
+    their neighbour in a community of its own. So they sit out and then join that neighbour.
     """
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes = materialize(degrees).withColumn("community", F.col("node"))
-    size, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
-    # A weightless link to itself makes a node's own community one of its choices.
-    loops = nodes.withColumnRenamed("community", "neighbour").withColumn("weight", F.lit(0))
-    links = materialize(lookup(links, nodes.drop("community"), ["node"]).unionByName(loops))
-    for sweep in range(max_sweeps):
-        nodes = materialize(_sweep(links, nodes, total_degree or 1, sweep))
-        if nodes.where("restless").count() <= tolerance * size:
-            break
-    return nodes.select("node", "community")
-
-
-def _sweep(links: DataFrame, nodes: DataFrame, total_degree: int, sweep: int) -> DataFrame:
-    labels = nodes.select(F.col("node").alias("neighbour"), "community")
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    choices = (
-        lookup(links, labels, ["neighbour"])
-        .groupBy("node", "degree", "community")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("own"),
+    edges = core = edges.select(F.col(left).alias("left"), F.col(right).alias("right"))
+    for side in _OTHER:
+        core = drop_listed(core, edges.groupBy(side).count().where(F.col("count") == 1), [side])
+    settled = _optimise(materialize(core), max_sweeps)
+
+    def completed(side: str, placed: DataFrame, neighbours: DataFrame) -> DataFrame:
+        placed, other = placed.select("node", "community"), _OTHER[side]
+        waiting = drop_listed(edges, placed.toDF(side, "community"), [side])
+        labels = neighbours.select(F.col("node").alias(other), "community")
+        joined = (
+            lookup(waiting, labels, [other], "left")
+            .groupBy(F.col(side).alias("node"))
+            .agg(F.min(F.coalesce("community", "right")).alias("community"))
         )
+        return materialize(placed.union(joined))
+
+    lefts = completed("left", settled.left, settled.right)
+    return Communities(lefts, completed("right", settled.right, lefts))
+
+
+def _optimise(edges: DataFrame, max_sweeps: int) -> Communities:
+    total, with_degrees = edges.count(), edges
+    for side in _OTHER:
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        with_degrees = lookup(with_degrees, degrees, [side])
+    edges = materialize(with_degrees)
+    start = degrees.select("right", "right_degree", "right").toDF("node", "degree", "community")
+
+    best, best_score, only_mutual = None, -1, False
+    for _ in range(max_sweeps):
+        lefts = _follow(edges, "left", start, total)
+        rights = _follow(edges, "right", lefts, total)
+        score = rights.agg(F.sum("gain")).first()[0] or 0
+        if score > best_score:
+            best, best_score, only_mutual = Communities(lefts, rights), score, False
+            wishes = _merge_wishes(edges, best, total)
+        elif only_mutual or wishes.isEmpty():
+            return best
+        else:
+            only_mutual = True
+        start = _merged(best.right, wishes, only_mutual)
+    raise UnsettledError(f"the communities still change after {max_sweeps} sweeps")
+
+
+def _exact(number: Column | str) -> Column:
+    """Products of two counts can exceed 64 bits, and doubles would make ties depend on row order."""
+    return (F.col(number) if isinstance(number, str) else number).cast("decimal(18, 0)")
+
+
+def _follow(edges: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
+    """Put each node of one side where it adds the most ``gain``: modularity times edges squared."""
+    other = _OTHER[side]
+    volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
+    choices = (
+        lookup(edges, neighbours.select(F.col("node").alias(other), "community"), [other])
+        .groupBy(F.col(side).alias("node"), F.col(f"{side}_degree").alias("degree"), "community")
+        .count()
     )
-    others = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total_degree)
-    place = F.struct("volume", "community")
-    decided = (
+    gain = _exact("count") * total - _exact("degree") * _exact("volume")
+    return materialize(
         lookup(choices, volumes, ["community"])
         .groupBy("node", "degree")
-        .agg(
-            F.max_by(place, F.struct(gain, "own", place)).alias("best"),
-            F.max(F.when(F.col("own"), place)).alias("current"),
-        )
+        .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
+        .select("node", "degree", "best.*")
     )
-    # Neighbours that move together could swap places for ever. So a move to a larger community is
-    # always made, but one to a smaller community only by a changing half of the nodes.
-    best, current = F.col("best"), F.col("current")
-    has_turn = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(sweep)) > 0)
-    chosen = F.when((best > current) | has_turn, best).otherwise(current)
-    return decided.select(
-        "node",
-        "degree",
-        chosen["community"].alias("community"),
-        (best != current).alias("restless"),
+
+
+def _merge_wishes(edges: DataFrame, placed: Communities, total: int) -> DataFrame:
+    """For each ``community`` that would gain by a merger, its best ``partner``."""
+    for side, nodes in placed._asdict().items():
+        edges = lookup(edges, nodes.select("node", "community").toDF(side, f"{side}_in"), [side])
+    ends = F.array(F.array("left_in", "right_in"), F.array("right_in", "left_in"))
+    between = (
+        edges.where(F.col("left_in") != F.col("right_in"))
+        .select(F.explode(ends).alias("ends"))
+        .groupBy(F.col("ends")[0].alias("community"), F.col("ends")[1].alias("partner"))
+        .count()
+    )
+    degrees = (nodes.withColumnRenamed("degree", side) for side, nodes in placed._asdict().items())
+    volume = F.struct(*(_exact(F.zeroifnull(F.sum(side))).alias(side) for side in _OTHER))
+    volumes = union_all(degrees, fill_missing=True).groupBy("community").agg(volume)
+    for end, name in (("community", "own"), ("partner", "other")):
+        between = lookup(between, volumes.toDF(end, name), [end])
+    expected = F.col("own.left") * F.col("other.right") + F.col("own.right") * F.col("other.left")
+    gain = _exact("count") * total - expected
+    upwards = F.struct("own", "community") < F.struct("other", "partner")
+    return materialize(
+        between.where(gain > 0)
+        .groupBy("community")
+        .agg(F.max(F.struct(gain, "partner", upwards.alias("upwards"))).alias("best"))
+        .select("community", "best.partner", "best.upwards")
     )
+
+
+def _merged(nodes: DataFrame, wishes: DataFrame, only_mutual: bool) -> DataFrame:
+    """Let smaller communities join larger ones.
+
+    Several that join the same one may lose together what each would gain alone. Mutual wishes form
+    separate pairs, so granting only those is slower but sure to gain.
+    """
+    granted = wishes.where("upwards")
+    if only_mutual:
+        returned = wishes.toDF("partner", "community", "downwards")
+        granted = granted.join(returned, ["community", "partner"], "left_semi")
+    moved = lookup(nodes, granted, ["community"], "left")
+    return moved.select("node", "degree", F.coalesce("partner", "community").alias("community"))

@@ -6,11 +6,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from orderloom.models.recommendation import recommend_craftsmen
 from orderloom.network.craftsmen import craftsman_communities
 from orderloom.operators import cooccurrence
 from orderloom.operators.components import component_roots
+from orderloom.operators.modularity import UnsettledError, detect_communities
 from orderloom.operators.pagerank import bipartite_pagerank
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.marketplace import frame, order, write_tables
 
 
@@ -44,12 +46,6 @@ def test_two_groups_that_hold_everything_propose_no_pairs(spark):
     assert_same_rows(cooccurrence.frequent_pairs(members, "g", "i", 3).collect(), [(7, 9, 3)])
 
 
-def test_nearby_pairs_stay_within_their_group(spark):
-    rows = frame(spark, "g int, i string", [(1, "d"), (1, "a"), (1, "c"), (1, "b"), (2, "e")])
-    pairs = cooccurrence.nearby_pairs(rows, "g", ["i"], "i", reach=2)
-    assert_same_rows(pairs.collect(), [(1, *pair) for pair in ("ab", "ac", "bc", "bd", "cd")])
-
-
 @pytest.mark.parametrize("steps", [3, 6])
 def test_pagerank_of_one_side_equals_that_of_the_whole_graph(spark, steps):
     edges = [(1, 1, 3), (1, 2, 1), (2, 2, 5), (3, 2, 1), (4, 7, 2)]
@@ -82,3 +78,38 @@ def test_communities_are_found_despite_a_buyer_who_uses_everyone(spark, tmp_path
     found = craftsman_communities(spark, write_tables(tmp_path, f_order=orders))
     expected = [(maker, circle[0], 10) for circle in circles for maker in circle]
     assert_same_rows(found.collect(), [*expected, (7, 7, 1), (8, 8, 1)])
+
+
+def test_craftsmen_with_the_same_customers_meet_whatever_was_bought_in_between(spark, tmp_path):
+    histories = {buyer: [1, *range(100 + 4 * buyer, 104 + 4 * buyer), 2] for buyer in range(40)}
+    histories[40] = [1]
+
+    def results(name: str, arrange) -> tuple[list, list]:
+        orders = [
+            order(10 * buyer + day, buyer, 1, maker, f"2023-01-0{day}")
+            for buyer, makers in histories.items()
+            for day, maker in enumerate(arrange(makers), 1)
+        ]
+        data_dir = write_tables(tmp_path / name, f_order=orders)
+        return tuple(rows_of(job(spark, data_dir)) for job in (craftsman_communities, recommend_craftsmen))
+
+    communities, advice = results("apart", list)
+    assert [community for maker, community, _ in communities if maker <= 2] == [1, 1]
+    assert (40, 1, 2) in advice
+    assert results("together", sorted) == (communities, advice)
+
+
+def test_a_customer_of_very_many_craftsmen_costs_no_more_than_their_dealings(spark):
+    wholesale = spark.range(100_000).selectExpr("-1L AS buyer", "id AS maker")
+    retail = spark.range(200).selectExpr("id DIV 2 AS buyer", "id % 10 AS maker")
+    found = detect_communities(wholesale.union(retail), "buyer", "maker")
+    assert found.right.count() == 100_000
+    labels = dict(found.right.where("node < 10").collect())
+    assert len(set(labels.values())) == 5
+    assert all(labels[maker] == labels[maker + 1] for maker in range(0, 10, 2))
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    edges = spark.range(4).selectExpr("id DIV 2 AS a", "id % 2 AS b")
+    with pytest.raises(UnsettledError):
+        detect_communities(edges, "a", "b", max_sweeps=1)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from orderloom.defaults import FORECAST_START, QUARTER_START, TRAINING_CUTOFF
 from orderloom.models.completion_time import predict_completion_days
 from orderloom.models.forecast import forecast_category_orders, forecast_daily
 from orderloom.models.product_type import predict_product_type
-from orderloom.models.recommendation import pulls, recommend, recommend_craftsmen
+from orderloom.models.recommendation import recommend, recommend_craftsmen
 from orderloom.models.repeat_purchase import predict_repeat_purchase
 from orderloom.models.segments import customer_segments, segment
 from orderloom.network.dealings import dealings_of
@@ -101,16 +102,18 @@ def test_recommendations_are_the_best_of_all_untried_craftsmen(spark, awkward_di
     used = defaultdict(set)
     for row in dealings.collect():
         used[row.customer_id].add(row.craftsman_id)
-    ranked = sorted(
-        pulls(dealings).collect(), key=lambda row: (-row.pull, -row.q_customers, row.craftsman_id)
-    )
+    members = frame(spark, "customer_id long, community long", [(b, b % 3) for b in used])
+
+    def standing(buyer: int, maker: int) -> tuple:
+        audience = [other for other, makers in used.items() if maker in makers]
+        return -sum(other % 3 == buyer % 3 for other in audience), -len(audience), maker
+
     for count in (2, 20):
         expected = []
         for buyer, makers in used.items():
-            offered = (row.craftsman_id for row in ranked if row.anchor in {None, *makers})
-            untried = [maker for maker in dict.fromkeys(offered) if maker not in makers]
+            untried = sorted(set().union(*used.values()) - makers, key=partial(standing, buyer))
             expected += [(buyer, *placed) for placed in enumerate(untried[:count], 1)]
-        assert_same_rows(recommend(dealings, count).collect(), expected)
+        assert_same_rows(recommend(dealings, members, count).collect(), expected)
 
 
 def test_the_december_forecast_beats_the_november_mean(spark, large_dir):
