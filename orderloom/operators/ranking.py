@@ -32,8 +32,13 @@ def top_ranks(
 
 def tied_winners(rows: DataFrame, group: Sequence[str], score: str, name: str) -> DataFrame:
     """Keep the rows with their group's highest ``score``; ``name`` says how many share it."""
-    winners = top_ranks(rows, group, score, 1, name)
-    return winners.withColumn(name, F.count("*").over(Window.partitionBy(*group)))
+    leaders = (
+        rows.groupBy(*group, score)
+        .agg(F.count("*").alias(name))
+        .groupBy(*group)
+        .agg(F.max_by(name, score).alias(name), F.max(score).alias(score))
+    )
+    return join_null_safe(rows, leaders, [*group, score])
 
 
 def rank_by_count(counts: DataFrame, group: Sequence[str], count: str, name: str) -> DataFrame:

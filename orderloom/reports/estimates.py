@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import period_of
 from orderloom.functions.orders import order_month
 from orderloom.functions.text import email_key
+from orderloom.operators.joins import lookup
 from orderloom.operators.sets import union_tagged
 from orderloom.reports.buyers import monthly_spend
 from orderloom.reports.fulfilment import ALL_PERIODS, PERCENTILES
 from orderloom.sources import read_table, read_tables
 from orderloom.sources.schemas import DIMENSION_IDS
+from orderloom.storage import materialize
 from orderloom.warehouse.identity import CUSTOMER_SOURCE_TABLES
 from orderloom.warehouse.star import CUSTOMER, priced
 
@@ -61,17 +63,25 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of customers' monthly spend, per month and over all months."""
     orders, customers, products = read_tables(spark, data_dir, "f_order", "d_customer", "d_product")
-    spends = monthly_spend(priced(orders, products.dropna(subset="product_price")), customers)
-    found = F.percentile_approx("spend", list(PERCENTILES.values()), QUANTILE_ACCURACY)
+    sales = priced(orders, products.dropna(subset="product_price"))
+    periods = F.explode(F.array(period_of("month"), F.lit(ALL_PERIODS))).alias("report_period")
+    spends = materialize(monthly_spend(sales, customers).select("month", "spend"))
+    spends = spends.select(periods, "spend")
+    sketched = F.percentile_approx("spend", list(PERCENTILES.values()), QUANTILE_ACCURACY)
+    estimates = spends.groupBy("report_period").agg(sketched.alias("estimates"))
+
+    def nearest_spend(place: int) -> Column:
+        """The sketch works in doubles, so a huge estimate is not quite any of the spends."""
+        distance = F.abs(F.col("spend") - F.col("estimates")[place])
+        return F.min(F.struct(distance, "spend"))["spend"]
+
     return (
-        spends.rollup("month")
+        lookup(spends, estimates, ["report_period"])
+        .groupBy("report_period")
         .agg(
             F.count("*").alias("q_spends"),
-            *(found[place].alias(f"{name}_spend") for place, name in enumerate(PERCENTILES)),
+            *(nearest_spend(place).alias(f"{name}_spend") for place, name in enumerate(PERCENTILES)),
         )
-        .where(F.col("q_spends") > 0)
-        .withColumn("month", F.coalesce(period_of("month"), F.lit(ALL_PERIODS)))
-        .withColumnRenamed("month", "report_period")
     )
 
 

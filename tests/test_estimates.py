@@ -1,6 +1,7 @@
 """Sketch estimates stay within their error bounds of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from orderloom.reports import estimates
 from orderloom.statements import statement
 from tests.comparison import query
-from tests.marketplace import write_tables
+from tests.marketplace import customer, order, product, write_tables
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -40,6 +41,17 @@ def test_spend_quantiles(spark, data_dir):
             assert bisect_right(spends, value) >= (share - 0.005) * size - 1
 
 
+def test_a_spend_too_large_for_a_double_is_still_returned_exactly(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        d_customer=[customer(1)],
+        d_product=[product(1, price="9999999999999.99")],
+        f_order=[order(number, 1, 1, 1) for number in range(101)],
+    )
+    found = estimates.approx_spend_quantiles(spark, data_dir).collect()
+    assert {value for row in found for value in row[2:]} == {Decimal("1009999999999998.99")}
+
+
 def check_heavy_keys(spark, data_dir):
     rows = estimates.approx_heavy_keys(spark, data_dir).collect()
     found = {(column, key): orders for column, key, orders in rows}
