@@ -25,8 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that documents share only in the first of them, and recount ``n_chars``."""
-    cleaned = columns_back(drop_shared_lines(columns_aside(docs)), docs)
+    """Leave each line that documents share only in the first of them, and recount ``n_chars``.
+
+    A document that loses all its words this way, as a later exact copy may, is dropped.
+    """
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    cleaned = columns_back(drop_shared_lines(columns_aside(docs)).where(~emptied), docs)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
