@@ -50,7 +50,7 @@ def build_automaton(sample: bytes) -> SuffixAutomaton:
 
 
 def as_lanes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Lay out non-empty texts without zero bytes, a lane per column; also give each text's first."""
+    """Lay out non-empty texts without zero bytes, a lane per column; give each text's first."""
     padded = [text + _PADDING * (-len(text) % LANE_BYTES) for text in texts]
     lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, LANE_BYTES)
     widths = np.array([len(text) // LANE_BYTES for text in padded])

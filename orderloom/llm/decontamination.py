@@ -17,7 +17,7 @@ from orderloom.llm.text import digest, fold_case, words
 from orderloom.operators.joins import join_null_safe, lookup
 
 _SPARE_HASHES = 2
-"""Hashes in a sketch beyond those that may be missing. They keep chance hits from being verified."""
+"""Hashes in a sketch beyond those that may be missing. They spare verifying chance hits."""
 
 
 def find_leaks(

@@ -1,8 +1,8 @@
 """Identifying documents, and bringing what was found about them back to their rows.
 
-A table of documents has an integer ``doc_id``, a ``text`` and any other columns. Ids are not trusted
-to be unique or present, so findings are keyed by the id together with a hash of the text. Rows that
-agree in both are treated alike, and each still gets a row of its own in a result.
+A table of documents has an integer ``doc_id``, a ``text`` and any other columns. Ids are not
+trusted to be unique or present, so findings are keyed by the id together with a hash of the text.
+Rows that agree in both are treated alike, and each still gets a row of its own in a result.
 """
 
 from uuid import uuid4
@@ -15,9 +15,8 @@ KEY = ("doc_id", "text_hash")
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Select the ``KEY`` of each document and ``columns``, none of which may be a generator."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), *columns
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, F.xxhash64("text").alias("text_hash"), *columns)
 
 
 def quoted(name: str) -> str:
@@ -36,7 +35,8 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     # A generator keeps Spark from copying the expression into every use of a field.
     fields = F.inline(F.array(struct))
     added = docs.select(fields).columns
-    return docs.select(*(quoted(name) for name in docs.columns if name.lower() not in added), fields)
+    own = (quoted(name) for name in docs.columns if name.lower() not in added)
+    return docs.select(*own, fields)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, **added: Column) -> DataFrame:
@@ -47,10 +47,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, **added: Column) -> Data
     """
     text_hash = f"text_hash_{uuid4().hex}"
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
+    same_text = F.col(text_hash) == F.col("found.text_hash")
     return (
         docs.withColumn(text_hash, F.xxhash64("text"))
         .alias("doc")
-        .join(findings.alias("found"), same_id & (F.col(text_hash) == F.col("found.text_hash")), "left")
+        .join(findings.alias("found"), same_id & same_text, "left")
         .select(own_and_added(docs, "doc", added))
     )
 
@@ -72,5 +73,5 @@ def drop_repeated_rows(docs: DataFrame) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of the decimal ``doc_id`` leaves the remainder ``fold``; never for null."""
+    """Whether the CRC-32 of the decimal ``doc_id`` leaves the remainder ``fold``; not if null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

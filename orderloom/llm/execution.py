@@ -58,7 +58,9 @@ def map_partitions(rows: DataFrame, function: RowFunction, schema: str) -> DataF
     return rows.mapInArrow(lambda batches: _as_batches(function(_as_rows(batches)), result), schema)
 
 
-def map_groups(rows: DataFrame, key: Sequence[str], function: RowFunction, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: Sequence[str], function: RowFunction, schema: str
+) -> DataFrame:
     """Stream each group's rows, without the ``key`` columns, through ``function``."""
     width = len(key)
 

@@ -29,8 +29,9 @@ def learn_languages(
     """Build a suffix automaton per ``lang`` from at most ``sample_bytes`` of its ``text``.
 
     The sample consists of excerpts from anywhere in the documents. They are chosen by hash, so that
-    neither order, partitioning nor copies change it. Rows without a label or a letter teach nothing.
-    An automaton takes at most 36 bytes per sampled byte; more than ``max_languages`` are an error.
+    neither order, partitioning nor copies change it. Rows without a label or a letter teach
+    nothing. An automaton takes at most 36 bytes per sampled byte; more than ``max_languages`` are
+    an error.
     """
     excerpts = max(sample_bytes // _EXCERPT_BYTES, 1)
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
@@ -55,8 +56,8 @@ def learn_languages(
         .where(F.col("place") <= excerpts)
         .select(F.col("lang").alias("group"), "place", "lang", "excerpt")
     )
-    built = map_groups(sample, ["group"], _learn, "lang string, size long, edges binary")
-    return {lang: SuffixAutomaton(size, bytes(edges)) for lang, size, edges in sorted(built.collect())}
+    built = map_groups(sample, ["group"], _learn, "lang string, size long, edges binary").collect()
+    return {lang: SuffixAutomaton(size, bytes(edges)) for lang, size, edges in sorted(built)}
 
 
 def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton]) -> DataFrame:

@@ -14,7 +14,7 @@ _COLUMNS_AT_ONCE = 4096
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
-    """The distinct 64-bit hashes, in order, of a text's runs of words; of all if there are fewer."""
+    """The sorted, distinct 64-bit hashes of a text's runs of words; of all if there are fewer."""
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
     width = min(shingle_words, len(words))
     hashes = words[: len(words) - width + 1].copy()
@@ -26,10 +26,10 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray, length: int) -> np.ndarray:
-    """Coordinate k is the least value of pi, shifted circularly by k + 1, on the set's image under sigma.
+    """For k from 1 to ``length``, the least pi(sigma(x) - k) over the shingles x, modulo 2 ** 32.
 
-    Sigma breaks up any structure in the set. The shifts of the single permutation pi then serve as
-    well as ``length`` independent ones would.
+    The permutation sigma breaks up any structure in the set. The circular shifts of the single
+    permutation pi then serve as well as independent permutations would.
     """
     shuffled = _permute((shingles >> np.uint64(32)).astype(np.uint32), _SIGMA)
     shifts = np.arange(1, length + 1, dtype=np.uint32)
@@ -51,7 +51,8 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     owners = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders > 1
-    owners, columns = owners[is_shared[shingle]], (is_shared.cumsum() - 1)[shingle[is_shared[shingle]]]
+    counted, column_of = is_shared[shingle], is_shared.cumsum() - 1
+    owners, columns = owners[counted], column_of[shingle[counted]]
     common = np.zeros((len(sets), len(sets)), np.int64)
     for first in range(0, is_shared.sum(), _COLUMNS_AT_ONCE):
         here = (first <= columns) & (columns < first + _COLUMNS_AT_ONCE)

@@ -38,10 +38,10 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every row, replacing such columns.
 
-    A document's set holds its runs of ``shingle_words`` words, with A to Z lowered; a shorter text is
-    one shingle. Two documents are linked if the Jaccard similarity of their sets reaches
-    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` marks
-    the document that has it. No link is false. One at the very threshold is missed with
+    A document's set holds its runs of ``shingle_words`` words, with A to Z lowered; a shorter text
+    is one shingle. Two documents are linked if the Jaccard similarity of their sets reaches
+    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept``
+    marks the document that has it. No link is false. One at the very threshold is missed with
     ``miss_probability``, and closer ones far more rarely.
 
     A text that is null or has no word is linked with nothing. Repeated rows get the same verdict,
@@ -93,7 +93,8 @@ def _sketches(texts: Iterator[tuple[bytes]], words: int, bands: int) -> Iterator
     for (data,) in texts:
         shingles = shingle_set(data, words)
         if len(shingles):
-            yield len(shingles), xxhash.xxh3_128_digest(shingles), band_keys(shingles, bands, BAND_ROWS)
+            buckets = band_keys(shingles, bands, BAND_ROWS)
+            yield len(shingles), xxhash.xxh3_128_digest(shingles), buckets
         else:
             yield 0, None, None
 
@@ -101,8 +102,8 @@ def _sketches(texts: Iterator[tuple[bytes]], words: int, bands: int) -> Iterator
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of each shared ``bucket``, with the bucket's ``pivot``.
 
-    The pivot is the member with the most company over all bands. That tends to be the original among
-    its variants, and the same in every band, which keeps the number of distinct pairs small.
+    The pivot is the member with the most company over all bands. That tends to be the original
+    among its variants, and the same in every band, which keeps the number of distinct pairs small.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)

@@ -29,8 +29,8 @@ def pack_documents(
     """Tokenize documents with a ``source`` and lay them out as ``pack_sequences`` does.
 
     ``cluster`` names an integer column that duplicates share, such as the ``component_id`` of
-    near-duplicate detection. Without it, equal texts form the clusters. A null or empty text is just
-    its end-of-text token and belongs to no cluster. Other columns are ignored.
+    near-duplicate detection. Without it, equal texts form the clusters. A null or empty text is
+    just its end-of-text token and belongs to no cluster. Other columns are ignored.
     """
     same_text = F.when(or_empty("text") != "", F.xxhash64("text"))
     clusters = F.col(cluster) if cluster else same_text

@@ -1,10 +1,10 @@
 """Removing passages that occur more than once in a corpus (Lee et al., 2022).
 
-A window of bytes is repeated if two suffixes of the corpus agree that far, so the suffixes need to be
-sorted only to that depth. Shuffling each of them would move the corpus hundreds of times. Instead a
-suffix goes to the bucket of its window's anchor, which it shares with all equal windows and with its
-neighbours. A run of neighbours travels as one piece of text. Buckets that cannot hold a repeat do not
-travel at all, and equal pieces travel once, with their number.
+A window of bytes is repeated if two suffixes of the corpus agree that far, so the suffixes need to
+be sorted only to that depth. Shuffling each of them would move the corpus hundreds of times.
+Instead a suffix goes to the bucket of its window's anchor, which it shares with all equal windows
+and with its neighbours. A run of neighbours travels as one piece of text. Buckets that cannot hold
+a repeat do not travel at all, and equal pieces travel once, with their number.
 """
 
 from collections.abc import Iterator, Sequence
@@ -36,9 +36,9 @@ def remove_repeated_passages(
     """Remove each byte that lies in a window of ``min_bytes`` which also starts anywhere else.
 
     All occurrences go, the first included. Windows may overlap or lie in one document, but never
-    span two. Every row comes back with ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` and
-    the remaining ``kept_bytes``, which replace input columns of those names. ``text`` is decoded
-    from the remaining bytes, with U+FFFD for what a cut leaves of a character.
+    span two. Every row comes back with ``n_bytes``, ``n_removed``, the maximal ``removed_spans``
+    and the remaining ``kept_bytes``, which replace input columns of those names. ``text`` is
+    decoded from the remaining bytes, with U+FFFD for what a cut leaves of a character.
 
     A null text counts as empty and stays null. A repeated row repeats its text like any other copy,
     and ids may be null.
@@ -50,9 +50,9 @@ def remove_repeated_passages(
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
     spans = stored(ranges.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("spans")))
     marked = with_findings(docs, spans, removed_spans=F.col("found.spans"))
-    cut = with_fields(marked, map_values(_cut, _RESULT_SCHEMA, utf8("text"), F.col("removed_spans")))
+    cut = map_values(_cut, _RESULT_SCHEMA, utf8("text"), F.col("removed_spans"))
     remaining = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
-    return cut.withColumn("text", F.when(F.col("text").isNotNull(), remaining))
+    return with_fields(marked, cut).withColumn("text", F.when(F.col("text").isNotNull(), remaining))
 
 
 def _repeated_windows(
@@ -96,7 +96,9 @@ def _repeated_windows(
     )
 
 
-def _distinct_pieces(runs: DataFrame, texts: DataFrame, key: Sequence[str], window: int) -> DataFrame:
+def _distinct_pieces(
+    runs: DataFrame, texts: DataFrame, key: Sequence[str], window: int
+) -> DataFrame:
     """Count the copies of each piece and cut out the bytes of one of them."""
     wanted = (
         runs.groupBy("digest", "anchor", "windows")

@@ -1,9 +1,9 @@
 """Finding, exactly, which components of sets a Jaccard link would still join.
 
 Two kinds of bucket are not settled by a pivot. One is full of different documents that share
-boilerplate; prefix filtering (Bayardo et al., 2007) separates these without comparing them. The other
-holds a family of variants with some outliers; there only the outliers are compared with the rest, in
-tiles of bounded size that each report a spanning forest and not their pairs.
+boilerplate; prefix filtering (Bayardo et al., 2007) separates these without comparing them. The
+other holds a family of variants with some outliers; there only the outliers are compared with the
+rest, in tiles of bounded size that each report a spanning forest and not their pairs.
 """
 
 from collections.abc import Iterator
@@ -22,17 +22,16 @@ from orderloom.operators.joins import lookup
 _SETS_PER_BLOCK = 400
 
 
-def remaining_links(sets: DataFrame, threshold: Fraction, block_shingles: int = 200_000) -> DataFrame:
+def remaining_links(
+    sets: DataFrame, threshold: Fraction, block_shingles: int = 200_000
+) -> DataFrame:
     """Return enough pairs of components, ``one`` and ``other``, to connect all that links connect.
 
     ``sets`` has a unique ``node``, the ``component`` it is known to be in, and its ``set``.
     """
     tiles = _tiles(_families(sets, threshold), block_shingles)
-    return stored(
-        map_groups(
-            tiles, ["family", "tile"], partial(_link, threshold=threshold), "one binary, other binary"
-        )
-    )
+    link = partial(_link, threshold=threshold)
+    return stored(map_groups(tiles, ["family", "tile"], link, "one binary, other binary"))
 
 
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -71,8 +70,8 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Copy each set into the tiles in which it must be compared.
 
-    A family's largest component is its core. Outliers and core are each dealt into blocks, and a tile
-    joins a block of outliers with one later block. Two blocks of the core never meet.
+    A family's largest component is its core. Outliers and core are each dealt into blocks, and a
+    tile joins a block of outliers with one later block. Two blocks of the core never meet.
     """
     sets = stored(sets)
     weight = F.greatest(F.size("set") / block_shingles, F.lit(1 / _SETS_PER_BLOCK))
@@ -109,7 +108,8 @@ def _link(tile: Iterator[tuple], threshold: Fraction) -> Iterator[tuple[bytes, b
     components, sets = zip(*((name, np.array(shingles)) for name, shingles in tile), strict=True)
     sizes = np.array([len(one) for one in sets])
     common = overlaps(sets)
-    linked = common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+    union = sizes[:, None] + sizes - common
+    linked = common * threshold.denominator >= union * threshold.numerator
     unreached = np.ones(len(sets), bool)
     for first, root in enumerate(components):
         frontier, reached = [first] if unreached[first] else [], set()

@@ -29,16 +29,16 @@ def judge_urls(
     prefix_bytes: int = 4,
     max_broadcast_prefixes: int = 2_000_000,
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to every row with a ``url``.
+    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to rows with a ``url``.
 
     ``rules`` has the columns ``verdict``, ``host`` and ``path``. A rule fits the URLs of its host
     and all subdomains whose path starts with its own. The longest rule wins; among equally long
     ones a block, and then the last in alphabetical order. Without one, ``default`` applies.
 
     The host is all between ``://`` and the path, with A to Z lowered; query and fragment are left
-    out. A null URL, or one without ``://``, has an empty host and path. A rule without a path covers
-    the whole host, and one without a host or verdict is ignored. Repeated rows are all returned, and
-    input columns with the added names are replaced.
+    out. A null URL, or one without ``://``, has an empty host and path. A rule without a path
+    covers the whole host, and one without a host or verdict is ignored. Repeated rows are all
+    returned, and input columns with the added names are replaced.
 
     Every URL is expanded into the host suffixes and path prefixes that a rule could have. Short
     hash prefixes discard nearly all of these; full digests confirm the rest.
@@ -67,9 +67,8 @@ def judge_urls(
     prefixes = listed.select(prefix.alias("prefix")).distinct()
     hits = expressions.join(broadcast_up_to(prefixes, max_broadcast_prefixes), "prefix")
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    decided = (
-        lookup(hits, listed, ["digest"]).groupBy("host", "stem").agg(F.max(precedence).alias("best"))
-    )
+    confirmed = lookup(hits, listed, ["digest"])
+    decided = confirmed.groupBy("host", "stem").agg(F.max(precedence).alias("best"))
     same_place = host.eqNullSafe(F.col("decided.host")) & stem.eqNullSafe(F.col("decided.stem"))
     added = {
         "host": host,

@@ -23,7 +23,9 @@ _ENTRY_SCHEMA = (
     " refers_to_record string, page_id string, url string, payload_digest string, payload binary"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 _CHUNK_BYTES = 2**20
 
@@ -125,7 +127,8 @@ def _chunks(captures: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]:
 def _as_line(members: bytearray) -> bytes:
     """Leave out a final zero byte, which the text writer puts back as its line separator.
 
-    A gzip member ends in the top byte of its size. From 16 MB on, an empty member supplies the zero.
+    A gzip member ends in the top byte of its size. From 16 MB on, an empty member supplies the
+    zero.
     """
     return bytes(members + gzip_member(b"") if members[-1] else members)[:-1]
 

@@ -24,7 +24,8 @@ def test_no_item_near_the_threshold_is_lost_in_any_size_partition(spark, tmp_pat
     items = [(size, f"which of these is true: {prose(size, size - 5)}") for size in sizes]
     planted = [edited(text, n % 3 * (1 + size // 50), n) for size, text in items for n in range(12)]
     docs = [(n, f"{prose(-n, 30)} {text} {prose(n, 30)}") for n, text in enumerate(planted)]
-    odd_items = [(1, None), (2, ""), (3, "One"), (None, prose("twice", 20)), *[(4, prose("long", 30))] * 2]
+    odd_items = [(1, None), (2, ""), (3, "One"), (None, prose("twice", 20))]
+    odd_items += [(4, prose("long", 30))] * 2
     write_table(tmp_path, "benchmark", items + odd_items, ITEM)
     data_dir = write_table(tmp_path, "documents", docs + odd_documents())
     rows = assert_matches_statement(spark, benchmark_contamination, data_dir)

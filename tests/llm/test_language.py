@@ -56,7 +56,8 @@ def test_the_automaton_parses_like_a_substring_search(sample, text, times):
 
 def test_the_sample_is_bounded_and_ignores_order_and_copies(spark, automata):
     assert set(automata) == set(SYLLABLES)
-    assert all(4_000 < size <= 8_192 and len(edges) <= 36 * size for size, edges in automata.values())
+    for size, edges in automata.values():
+        assert 4_000 < size <= 8_192 and len(edges) <= 36 * size
     shuffled = table(spark, EXAMPLES[::-1] + EXAMPLES[:1] * 500, LABELLED).repartition(3)
     assert learn_languages(with_clashes(shuffled), sample_bytes=8_192) == automata
 

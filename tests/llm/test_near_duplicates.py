@@ -33,7 +33,7 @@ def similar_pairs(sets: list[set], percent: int) -> list[tuple[int, int]]:
     return [
         (i, j)
         for (i, one), (j, other) in combinations(enumerate(sets), 2)
-        if (common := len(one & other)) and 100 * common >= percent * (len(one) + len(other) - common)
+        if (common := len(one & other)) and 100 * common >= percent * len(one | other)
     ]
 
 

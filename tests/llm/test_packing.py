@@ -76,8 +76,8 @@ def test_hot_sources_clusters_and_ids_spread_over_the_shards(spark):
 
 def test_the_packing_does_not_depend_on_partitioning(spark):
     docs = table(spark, [(n, 1 + n % 7, f"s{n % 9}", None) for n in range(300)], SIZED)
-    one, other = (pack_sequences(rows, 16, shard_pieces=100) for rows in (docs, docs.repartition(5)))
-    assert rows_of(one) == rows_of(other)
+    packed = rows_of(pack_sequences(docs, 16, shard_pieces=100))
+    assert rows_of(pack_sequences(docs.repartition(5), 16, shard_pieces=100)) == packed
 
 
 def test_long_texts_are_counted_as_the_tokenizer_counts_them_whole(spark, tokens_in):

@@ -56,9 +56,11 @@ def test_later_stages_take_odd_rows_directly(spark, tmp_path):
     data_dir = write_table(tmp_path, "benchmark", [(1, QUESTION), (None, None)], ITEM)
     docs = table(spark, described(odd_documents()), DOCUMENT)
     for _, stage in corpus_pipeline.STAGES[1:]:
-        assert {row.doc_id for row in stage(spark, docs, data_dir).collect()} >= {900, 901, 906, None}
+        kept = stage(spark, docs, data_dir).collect()
+        assert {row.doc_id for row in kept} >= {900, 901, 906, None}
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     write_table(tmp_path, "benchmark", [(1, QUESTION)], ITEM)
-    assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [], DOCUMENT)).collect() == []
+    data_dir = write_table(tmp_path, "documents", [], DOCUMENT)
+    assert corpus_pipeline.run(spark, data_dir).collect() == []

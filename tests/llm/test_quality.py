@@ -41,7 +41,7 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
     words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     return (
         doc_id,
         len(words),
@@ -86,8 +86,8 @@ def test_a_filter_on_the_verdict_is_one_pass_without_shuffle_or_python(spark, sm
 
 
 def test_odd_rows_and_overlapping_windows(spark, tmp_path):
-    tricky = ["a a a", "a a a a", "a b c\na b c!\na b c\x01 a b c", "1 2 3 1 2 3 0", "x\nx \nx\n\n\n"]
-    docs = [*odd_documents(), *enumerate(tricky)]
+    tricky = ["a b c\na b c!\na b c\x01 a b c", "1 2 3 1 2 3 0", "x\nx \nx\n\n\n"]
+    docs = [*odd_documents(), *enumerate(["a a a", "a a a a", *tricky])]
     assert_counts_are_right(spark, write_table(tmp_path, "documents", docs))
 
 

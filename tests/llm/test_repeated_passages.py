@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -89,14 +90,13 @@ def test_odd_rows_and_borderline_repeats(spark):
 
 
 def test_a_crowded_anchor_is_dealt_out_again_and_loses_nothing(spark, monkeypatch):
-    slacks, search = [], repeated_passages._repeated_windows
-    monkeypatch.setattr(
-        repeated_passages, "_repeated_windows", lambda *args: slacks.append(args[3]) or search(*args)
-    )
-    docs = [(i, f"{prose(i % 50, 3)} a very common phrase {prose(-(i % 57), 3)}") for i in range(60)]
+    search = Mock(wraps=repeated_passages._repeated_windows)
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", search)
+    texts = (f"{prose(i % 50, 3)} a very common phrase {prose(-(i % 57), 3)}" for i in range(60))
+    docs = list(enumerate(texts))
     rows = remove_repeated_passages(table(spark, docs), 28, suffixes_per_sort=40).collect()
     assert_same_rows(summary(rows), brute_force(docs, 28))
-    assert len(slacks) > 1
+    assert search.call_count > 1
 
 
 def test_no_documents_give_no_rows(spark):

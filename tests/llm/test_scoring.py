@@ -111,7 +111,8 @@ def test_familiar_text_is_cheap_and_odd_rows_get_a_score(spark, model):
 
 def test_an_untrained_model_needs_eight_bits_a_byte(spark):
     blank = train_language_model(table(spark, []), table_bits=8)
-    assert score_documents(table(spark, [(1, "abc")]), blank).first().bits_per_byte == pytest.approx(8)
+    scored = score_documents(table(spark, [(1, "abc")]), blank)
+    assert scored.first().bits_per_byte == pytest.approx(8)
     assert score_documents(table(spark, []), blank).collect() == []
 
 

@@ -38,7 +38,8 @@ def test_both_thresholds_are_parameters(spark):
 def test_odd_rows_a_very_common_line_and_very_many_lines(spark, tmp_path):
     many = "\n".join(f"line number {number}" for number in range(50_000))
     common = [(number, f"{number}\nthe same footer") for number in range(2, 500)]
-    docs = [*odd_documents(), (0, many), (1, many), *common, (500, "éééééééééé\néééééé"), (501, "éééééé")]
+    docs = [*odd_documents(), (0, many), (1, many), *common]
+    docs += [(500, "éééééééééé\néééééé"), (501, "éééééé")]
     rows = assert_matches_statement(spark, line_dedup, write_table(tmp_path, "documents", docs))
     assert max(row.n_dropped for row in rows) == 50_000
 

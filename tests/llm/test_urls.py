@@ -43,7 +43,7 @@ def test_the_longest_rule_wins_despite_colliding_prefixes(spark, prefix_bytes, m
         _, verdict, rule = max(fitting, default=(0, "review", None))
         expected.append((number, host, path, rule, verdict))
 
-    pages = table(spark, [(n, f"https://{host}{path}") for n, (host, path) in enumerate(places)], PAGE)
+    pages = table(spark, list(enumerate(f"https://{host}{path}" for host, path in places)), PAGE)
     unusable = [(None, "a", "/"), (BLOCK, None, "/"), (BLOCK, "", ""), (BLOCK, "a", "b/x")]
     rows = judge_urls(
         with_clashes(pages, "host", "Verdict"),
@@ -63,8 +63,8 @@ def test_without_rules_the_default_applies(spark):
 
 @pytest.mark.parametrize("pages", [[*enumerate(ODD_URLS), (None, ODD_URLS[7])] * 2, []], ids=len)
 def test_odd_repeated_and_no_rows(spark, tmp_path, pages):
-    rows = assert_matches_statement(spark, url_verdicts, write_table(tmp_path, "pages", pages, PAGE))
-    assert len(rows) == len(pages)
+    data_dir = write_table(tmp_path, "pages", pages, PAGE)
+    assert len(assert_matches_statement(spark, url_verdicts, data_dir)) == len(pages)
 
 
 def test_the_report_on_a_whole_table(spark, large_dir):

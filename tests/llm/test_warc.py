@@ -52,7 +52,8 @@ def test_damage_to_one_record_costs_no_other(records, victim, data):
     archive = b"".join([*records[:victim], spoilt, *records[victim + 1 :]])
     entries = list(salvage(archive))
     assert payloads(entries) in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
-    assert [0, *(entry.end for entry in entries)] == [*(entry.start for entry in entries), len(archive)]
+    starts, ends = zip(*(entry[:2] for entry in entries), strict=True)
+    assert [0, *ends] == [*starts, len(archive)]
 
 
 @pytest.mark.parametrize(
@@ -96,7 +97,8 @@ def test_archives_are_standard_gzip_of_bounded_size_and_can_be_salvaged(spark, t
     first, *others = sorted(tmp_path.glob("out/*.warc.gz"))
     content = first.read_bytes()
     assert others and gzip.decompress(content).count(b"WARC-Date: 2024-05-01T12:00:00Z") > 2
-    read = read_archives(spark, str(tmp_path / "out")).selectExpr("page_id", "url", "string(payload)")
+    read = read_archives(spark, str(tmp_path / "out"))
+    read = read.selectExpr("page_id", "url", "string(payload)")
     assert_same_rows(read.collect(), pages.collect())
 
     (tmp_path / "damaged.warc.gz").write_bytes(content[:200_000] + content[200_100:])
@@ -110,7 +112,7 @@ def test_archives_are_standard_gzip_of_bounded_size_and_can_be_salvaged(spark, t
 
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
-    pages = table(spark, [(n, "u", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])], PAGE)
+    pages = table(spark, [(0, "u", "ab"), (1, "u", "ab"), (2, "u", "abc"), (3, "u", "abc")], PAGE)
     write_archives(pages, str(tmp_path / "out"), NOON, min_revisit_bytes=3)
     index = index_captures(read_archives(spark, str(tmp_path / "out")))
     assert dict(index.select("page_id", "refers_to").collect()) == {0: None, 1: None, 2: None, 3: 2}
