@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents with the columns they came with, whatever their names. Repeated rows get the
-same verdict in every stage, until near-duplicate removal leaves one of them. A null or empty text
-fails the quality rules; given directly to a later stage, it is kept. No documents give no rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return documents with the columns they came with, whatever their names. Repeated rows
+get the same verdict in every stage, until near-duplicate removal leaves one of them. A null or
+empty text fails the quality rules; given directly to a later stage, it is kept. No documents give
+no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
