@@ -1,5 +1,5 @@
 """Reading the input tables and exchanging extracts with other systems."""
 
-from orderloom.sources.readers import SchemaError, read_sources, read_table, read_tables
+from orderloom.sources.readers import Inputs, SchemaError, read_sources, read_table, read_tables
 
-__all__ = ["SchemaError", "read_sources", "read_table", "read_tables"]
+__all__ = ["Inputs", "SchemaError", "read_sources", "read_table", "read_tables"]

@@ -1,5 +1,6 @@
 """Reading tables by name, held to their declared schemas."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql.types import StructType
 
 from orderloom.session import run_together
 from orderloom.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
-from orderloom.storage import Store
+from orderloom.storage import Store, Table
+
+Inputs = str | Mapping[str, str]
+"""Where tables are read from.
+
+Either one folder, which a load has filled or which holds a Parquet file or directory
+``<table>.parquet`` per table. Or a place for each table: a path, or else a name in the catalog.
+"""
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it under another type."""
+    """A table is not given, lacks a declared column or holds it under another type."""
 
 
 def require_declared_columns(name: str, found: StructType) -> None:
@@ -30,29 +38,36 @@ def require_declared_columns(name: str, found: StructType) -> None:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of one table.
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read the declared columns of one table."""
+    rows = _open(spark, inputs, name)
+    require_declared_columns(name, rows.schema)
+    return rows.select(SCHEMAS[name].names)
 
-    ``data_dir`` is either a storage folder that a load has filled or a folder holding the Parquet
-    file or directory ``<name>.parquet``.
-    """
-    declared = SCHEMAS[name]
-    stored = Store(spark, data_dir).table(name)
+
+def _open(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    if isinstance(inputs, str):
+        stored, path = Store(spark, inputs).table(name), f"{inputs}/{name}.parquet"
+    elif name not in inputs:
+        raise SchemaError(f"{name}: no place is given for this table")
+    elif "/" in inputs[name]:
+        stored, path = Table(spark, inputs[name]), inputs[name]
+    else:
+        # A session remembers a catalog table's files, and would miss those that arrived since.
+        spark.catalog.refreshTable(inputs[name])
+        return spark.table(inputs[name])
     if stored.exists():
-        rows = stored.read()
-        require_declared_columns(name, rows.schema)
-        return rows.select(declared.names)
-    path = f"{data_dir}/{name}.parquet"
+        return stored.read()
     require_declared_columns(name, spark.read.parquet(path).schema)
-    return spark.read.schema(declared).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     """Read several tables, listing and checking their files side by side."""
-    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+    return run_together(spark, *(partial(read_table, spark, inputs, name) for name in names))
 
 
-def read_sources(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, inputs: Inputs, *names: str) -> dict[str, DataFrame]:
     """Read the named source tables, or all of them, keyed by name."""
     names = names or tuple(SOURCE_SCHEMAS)
-    return dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
+    return dict(zip(names, read_tables(spark, inputs, *names), strict=True))

@@ -13,9 +13,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List the names of what is in ``folder``, in order; none if there is no such folder."""
-    system, location = _locate(spark, f"{folder}/*")
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """List the names in ``folder`` that match a glob, in order; none if there is no such folder."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
     return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 

@@ -4,69 +4,85 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, and
 the new ones are computed from the old. So every write here goes to a folder of its own, and a small
 version file, published last, names the folders that make up the table::
 
-    <table>/rows/_write=<name>/     the rows of one write
-    <table>/keys/_write=<name>/     for a patch, the keys whose earlier rows no longer count
+    <table>/rows/_write=<name>/[<column>=<value>/]
     <table>/versions/<number>.json
 
-Nothing is ever changed or deleted, so a DataFrame keeps reading the version it was made from.
-A table takes one writer at a time.
+Reading is always a plain scan of those folders. No file is ever changed or deleted, so a DataFrame
+keeps reading the version it was made from. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderloom.functions.logic import same_values
 from orderloom.storage import files
+from orderloom.storage.partitioning import Partitioning
 from orderloom.storage.scratch import scratch_folder
 
-# Every write makes reading a little dearer, and a patch more so than an append. A table that has
-# gathered this many is written anew.
-MAX_PATCHES = 16
-MAX_WRITES = 100
-
-_WRITE = "_write"
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """The state of a table after one write. ``folders`` are relative to its ``rows`` folder."""
+
     number: int = 0
     schema: dict | None = None
-    # The name of each write, with its key columns if it is a patch. Names sort by age.
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
+    folders: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
     @property
     def columns(self) -> StructType:
+        """The table's columns."""
         return StructType.fromJson(self.schema)
 
 
+def label_of(folder: str) -> str:
+    """The value after which a partition's folder is named."""
+    return unquote(folder.rpartition("=")[2])
+
+
 class Table:
     """One stored table.
 
     Every write takes an optional ``batch_id``. A write that repeats the last id is skipped, which
-    makes the batch that a stream replays after a restart harmless.
+    makes the batch that a stream replays after a restart harmless. A ``check`` sees the written
+    rows before they become part of the table; if it raises, nothing changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self._partition_by = partition_by
+
+    def partitioned_by(self, column: str) -> "Table":
+        """The same table, to be partitioned by ``column`` whenever it is written as a whole."""
+        return Table(self.spark, self.folder, column)
+
+    def version(self) -> Version:
+        """Return the latest complete version."""
+        text = files.read_last(self.spark, f"{self.folder}/versions/*.json")
+        found = json.loads(text) if text else {}
+        partitioning = found.pop("partitioning", None)
+        return Version(**found, partitioning=partitioning and Partitioning(**partitioning))
 
     def exists(self) -> bool:
         """Tell whether the table has been written and not dropped since."""
-        return bool(self._current().writes)
+        return self.version().schema is not None
 
-    def read(self) -> DataFrame:
-        """Return the rows of the latest complete version."""
-        version = self._current()
-        if not version.writes:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return all rows, or those of the partitions into which the rows ``near`` fall."""
+        version = self.version()
+        if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder}")
-        return self._rows_of(version)
+        return self._scan(version.columns, _folders_near(version, near))
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` unless the table exists already."""
@@ -74,134 +90,107 @@ class Table:
             self.replace(rows)
 
     def replace(
-        self,
-        rows: DataFrame,
-        *,
-        check: Callable[[DataFrame], None] | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, *, check: Check | None = None, batch_id: int | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
-
-        ``check`` sees the rows before they become the table; if it raises, nothing changes.
-        """
-        self._write(rows, keep_stored=False, check=check, batch_id=batch_id)
+        """Make ``rows`` the whole table and return them as stored."""
+        current = self.version()
+        self._write(Version(current.number, batch_id=current.batch_id), rows, (), check, batch_id)
         return self.read()
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add ``rows``, matching columns by name. Columns that they lack become null."""
-        self._write(rows, keep_stored=True, batch_id=batch_id)
-        self._compact_if_due()
+        self._write(self.version(), rows, (), None, batch_id)
 
-    def patch(
+    def rewrite(
         self,
-        rows: DataFrame,
-        key: Sequence[str],
+        near: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
         *,
-        covering: DataFrame | None = None,
+        check: Check | None = None,
         batch_id: int | None = None,
     ) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``key``, rewriting no others.
-
-        ``covering`` lists the replaced keys, for when some of them may be left without any row.
-        """
-        self._write(rows, keep_stored=True, key=key, covering=covering, batch_id=batch_id)
-        self._compact_if_due()
+        """Apply ``change`` to the partitions into which ``near`` falls. Others keep their files."""
+        current = self.version()
+        outdated = _folders_near(current, near)
+        changed = change(self._scan(current.columns, outdated))
+        self._write(current, changed, outdated, check, batch_id)
 
     def compact(self) -> None:
-        """Write the current rows as one piece, so that reading them is a plain scan."""
-        self.replace(self.read().hint("rebalance"))
+        """Write the table anew, which merges small files and fits id ranges to its present size."""
+        partitioning = self.version().partitioning
+        if partitioning:
+            self.partitioned_by(partitioning.column).replace(self.read())
+        else:
+            self.replace(self.read().hint("rebalance"))
 
     def drop(self) -> None:
         """Retire the table if it exists. Its files stay for readers that are still running."""
-        version = self._current()
-        if version.writes:
-            self._publish(_Version(version.number + 1))
+        if self.exists():
+            self._publish(Version(self.version().number + 1))
 
     def obsolete_paths(self) -> list[str]:
         """List the folders and version files that earlier versions and failed writes have left.
 
         They can be expired once no job reads an earlier version. A write under way is never listed.
         """
-        version = self._current()
-        under_way = _write_prefix(version.number + 1)
-        paths = []
-        for kind in ("rows", "keys"):
-            for folder in files.names_in(self.spark, f"{self.folder}/{kind}"):
-                write = folder.removeprefix(f"{_WRITE}=")
-                if write < under_way and write not in version.writes:
-                    paths.append(self._path(kind, write))
-        for name in files.names_in(self.spark, f"{self.folder}/versions"):
-            if (path := f"{self.folder}/versions/{name}") < self._version_path(version):
-                paths.append(path)
-        return paths
+        version = self.version()
+        in_use = {part for folder in version.folders for part in (folder, folder.partition("/")[0])}
+        folders = []
+        for write in files.names_in(self.spark, f"{self.folder}/rows"):
+            if write < _write_prefix(version.number + 1):
+                folders += self._partitions_in(write) if write in in_use else [write]
+        versions = files.names_in(self.spark, f"{self.folder}/versions")
+        return [
+            *(f"{self.folder}/rows/{folder}" for folder in folders if folder not in in_use),
+            *(f"{self.folder}/versions/{name}" for name in versions if name < _file_name(version)),
+        ]
 
     def _write(
         self,
+        base: Version,
         rows: DataFrame,
-        *,
-        keep_stored: bool,
+        outdated: Iterable[str],
+        check: Check | None,
         batch_id: int | None,
-        key: Sequence[str] = (),
-        covering: DataFrame | None = None,
-        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        current = self._current()
-        if batch_id is not None and batch_id == current.batch_id:
+        if batch_id is not None and batch_id == base.batch_id:
             return
-        kept = current.writes if keep_stored else {}
-        if kept:
-            rows = _aligned(rows, current.columns)
-
-        name = _write_prefix(current.number + 1) + uuid4().hex[:12]
-        rows.write.parquet(self._path("rows", name))
-        supersedes = list(key) if kept else []
-        if supersedes:
-            covered = self._scan("rows", rows.schema, [name]) if covering is None else covering
-            covered.select(supersedes).write.parquet(self._path("keys", name))
-
-        version = _Version(
-            number=current.number + 1,
-            schema=rows.schema.jsonValue(),
-            writes={**kept, name: supersedes},
-            batch_id=current.batch_id if batch_id is None else batch_id,
-        )
+        if base.schema:
+            rows = _aligned(rows, base.columns)
+        partitioning = base.partitioning
+        if self._partition_by and not base.folders:
+            partitioning = Partitioning.fit(rows, self._partition_by)
+
+        write = _write_prefix(base.number + 1) + uuid4().hex[:12]
+        path = f"{self.folder}/rows/{write}"
+        if partitioning:
+            name = partitioning.name
+            grouped = rows.withColumn(name, partitioning.value).hint("rebalance", name)
+            grouped.write.partitionBy(name).parquet(path)
+        else:
+            rows.write.parquet(path)
+        written = self._partitions_in(write) if partitioning else [write]
         if check:
-            check(self._rows_of(version))
-        self._publish(version)
-
-    def _compact_if_due(self) -> None:
-        keys = self._current().writes.values()
-        if len(keys) >= MAX_WRITES or sum(map(bool, keys)) >= MAX_PATCHES:
-            self.compact()
-
-    def _rows_of(self, version: _Version) -> DataFrame:
-        rows = self._scan("rows", version.columns, version.writes)
-        for key in sorted({tuple(key) for key in version.writes.values() if key}):
-            patches = [name for name, its_key in version.writes.items() if tuple(its_key) == key]
-            covered = self._scan("keys", [version.columns[column] for column in key], patches)
-            superseded = same_values(rows, covered, key) & (rows[_WRITE] < covered[_WRITE])
-            rows = rows.join(covered, superseded, "left_anti")
-        return rows.drop(_WRITE)
-
-    def _scan(self, kind: str, columns: Iterable[StructField], writes: Iterable[str]) -> DataFrame:
-        return (
-            self.spark.read.schema(StructType([*columns, StructField(_WRITE, StringType())]))
-            .option("basePath", f"{self.folder}/{kind}")
-            .parquet(*(self._path(kind, name) for name in writes))
-        )
-
-    def _path(self, kind: str, write: str) -> str:
-        return f"{self.folder}/{kind}/{_WRITE}={write}"
-
-    def _version_path(self, version: _Version) -> str:
-        return f"{self.folder}/versions/{version.number:010d}.json"
-
-    def _current(self) -> _Version:
-        text = files.read_last(self.spark, f"{self.folder}/versions/*.json")
-        return _Version(**json.loads(text)) if text else _Version()
+            check(self._scan(rows.schema, written))
+
+        folders = sorted({*base.folders, *written}.difference(outdated))
+        last_batch = base.batch_id if batch_id is None else batch_id
+        schema = rows.schema.jsonValue()
+        self._publish(Version(base.number + 1, schema, partitioning, folders, last_batch))
+
+    def _partitions_in(self, write: str) -> list[str]:
+        names = files.names_in(self.spark, f"{self.folder}/rows/{write}", "*=*")
+        return [f"{write}/{name}" for name in names]
 
-    def _publish(self, version: _Version) -> None:
-        files.publish(self.spark, self._version_path(version), json.dumps(asdict(version)))
+    def _scan(self, columns: StructType, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.folder}/rows")
+        paths = (f"{self.folder}/rows/{folder}" for folder in folders)
+        rows = reader.parquet(*paths).select(columns.names) if folders else None
+        return rows or _aligned(self.spark.range(0).select(), columns)
+
+    def _publish(self, version: Version) -> None:
+        path = f"{self.folder}/versions/{_file_name(version)}"
+        files.publish(self.spark, path, json.dumps(asdict(version)))
 
 
 class Store:
@@ -221,8 +210,26 @@ class Store:
         return {name: table for name, table in found.items() if table.exists()}
 
 
+def compact_table(spark: SparkSession, storage_dir: str, name: str) -> DataFrame:
+    """Merge the small files that appends have left in a stored table. No job does it unasked."""
+    table = Store(spark, storage_dir).table(name)
+    table.compact()
+    return table.read()
+
+
+def _folders_near(version: Version, near: DataFrame | None) -> list[str]:
+    if near is None or not version.partitioning:
+        return version.folders
+    labels = version.partitioning.labels(near)
+    return [folder for folder in version.folders if label_of(folder) in labels]
+
+
 def _write_prefix(number: int) -> str:
-    return f"v{number:010d}-"
+    return f"_write=v{number:010d}-"
+
+
+def _file_name(version: Version) -> str:
+    return f"{version.number:010d}.json"
 
 
 def _aligned(rows: DataFrame, columns: StructType) -> DataFrame:

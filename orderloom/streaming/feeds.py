@@ -2,7 +2,8 @@
 
 What has been seen is looked up in the stored tables and not kept as stream state. A batch is then
 an ordinary query, which collapses repeats before shuffling and splits joins on hot keys; stateful
-operators do neither.
+operators do neither. The tables are partitioned by ranges of order ids, and a batch reads only its
+own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from orderloom.streaming.runner import CATCH_UP, FEED, Pace, run_into, stream_fe
 def _stored_for(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows with an order id of the batch; found without a shuffle if it is small."""
     order_ids = batch.select("order_id").distinct()
-    return join_null_safe(table.read(), order_ids, ["order_id"], "left_semi")
+    return join_null_safe(table.read(near=batch), order_ids, ["order_id"], "left_semi")
 
 
 def _without(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -31,15 +32,14 @@ def stream_consolidate_sources(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add the records of the four order feeds to the staging table as they arrive, each once."""
-    staged = Store(spark, storage_dir).table(STAGED_ORDERS)
+    staged = Store(spark, storage_dir).table(STAGED_ORDERS).partitioned_by("order_id")
     feeds = {source.feed: stream_table(spark, data_dir, source.feed, pace) for source in SOURCES}
     lookups = read_sources(spark, data_dir, *(name for each in SOURCES for name in each.lookups))
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        records = batch.distinct()
-        if staged.exists():
-            records = _without(records, _stored_for(staged, batch))
-        staged.append(records, batch_id=batch_id)
+        with materialized(batch.distinct()) as records:
+            new = _without(records, _stored_for(staged, records)) if staged.exists() else records
+            staged.append(new, batch_id=batch_id)
 
     return run_into(staged, all_records(feeds | lookups), store_batch, pace)
 
@@ -68,15 +68,17 @@ def stream_double_reported_orders(
 ) -> DataFrame:
     """Detect the orders that shops 1 and 3 both report, and whether status and price agree."""
     store = Store(spark, storage_dir)
-    matches, seen = store.table("double_reported_orders"), store.table("order_reports")
+    matches = store.table("double_reported_orders")
+    seen = store.table("order_reports").partitioned_by("order_id")
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        known = _stored_for(seen, batch) if seen.exists() else batch.limit(0)
-        new = _without(batch.distinct(), known)
-        with materialized(union_tagged({True: new, False: known}, "is_new")) as reports:
-            # Matches go first: once the reports are stored, a replay no longer finds them new.
-            matches.append(_new_matches(reports), batch_id=batch_id)
-            seen.append(reports.where("is_new").drop("is_new"), batch_id=batch_id)
+        with materialized(batch.distinct()) as arrived:
+            known = _stored_for(seen, arrived) if seen.exists() else arrived.limit(0)
+            tagged = union_tagged({True: _without(arrived, known), False: known}, "is_new")
+            with materialized(tagged) as reports:
+                # Matches go first: once the reports are stored, a replay no longer finds them new.
+                matches.append(_new_matches(reports), batch_id=batch_id)
+                seen.append(reports.where("is_new").drop("is_new"), batch_id=batch_id)
 
     stream = (
         stream_feeds(spark, data_dir, [WIDE.feed, NORMALIZED.feed], pace)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import platform_fee, total
 from orderloom.mart.report import monthly_report
 from orderloom.sources import read_table, read_tables
-from orderloom.storage import Store, materialized
+from orderloom.storage import Store, materialized, replace_keys
 from orderloom.streaming.runner import CATCH_UP, Pace, run_into, stream_table
 from orderloom.warehouse.star import FACT_TABLE, Star, priced
 
@@ -18,19 +18,22 @@ def stream_refresh_mart(
 ) -> DataFrame:
     """Keep a customer report that is exact for the orders received so far.
 
-    Each batch recomputes its own customers from their stored history and rewrites no others.
+    Each batch recomputes its own customers from their stored history. History and report are
+    partitioned by ranges of customer ids, and a batch reads and writes only its own.
     """
     store = Store(spark, storage_dir)
-    mart, received = store.table("live_customer_report"), store.table("received_orders")
+    mart = store.table("live_customer_report").partitioned_by("customer_id")
+    received = store.table("received_orders").partitioned_by("customer_id")
     dimensions = read_tables(spark, data_dir, "d_customer", "d_product", "d_craftsman")
 
     def store_batch(batch: DataFrame, batch_id: int | None) -> None:
-        received.append(batch, batch_id=batch_id)
-        touched = batch.select("customer_id").distinct()
-        affected = Star(received.read(), *dimensions).only_customers(touched)
-        with materialized(affected.orders) as histories:
-            report = monthly_report(affected._replace(orders=histories))
-            mart.patch(report, ["customer_id"], covering=touched, batch_id=batch_id)
+        with materialized(batch) as orders:
+            received.append(orders, batch_id=batch_id)
+            touched = orders.select("customer_id").dropna().distinct()
+            affected = Star(received.read(near=touched), *dimensions).only_customers(touched)
+            with materialized(affected.orders) as histories:
+                report = monthly_report(affected._replace(orders=histories))
+                replace_keys(mart, report, "customer_id", covering=touched, batch_id=batch_id)
 
     return run_into(mart, stream_table(spark, data_dir, FACT_TABLE, pace), store_batch, pace)
 

@@ -12,7 +12,7 @@ from orderloom.operators.sets import union_tagged
 from orderloom.session import SETTINGS, STATE_STORE_SETTING
 from orderloom.sources.readers import require_declared_columns
 from orderloom.sources.schemas import SCHEMAS
-from orderloom.storage import Table
+from orderloom.storage import Store, Table
 
 FEED = "feed"
 
@@ -34,6 +34,11 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Stream the Parquet file or directory ``<name>.parquet`` with its declared schema."""
+    if Store(spark, data_dir).table(name).exists():
+        raise ValueError(
+            f"{name} in {data_dir} is a stored table, whose files are replaced and not added to;"
+            f" a stream needs a folder {name}.parquet in which new files arrive"
+        )
     try:
         require_declared_columns(name, spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
     except AnalysisException as error:

@@ -1,7 +1,8 @@
 """Streams that keep one current row per key.
 
 The current row is an aggregate that does not depend on the order of its inputs, so a late or
-repeated message cannot undo a newer one. Each batch writes only the keys that it brought.
+repeated message cannot undo a newer one. The tables are partitioned by ranges of their key, and
+each batch writes only the ranges that it touches.
 
 A replayed batch is written again and not skipped: that is harmless, and Spark advances its state
 only if the batch is read.
@@ -15,7 +16,7 @@ from orderloom.operators.joins import flag_found
 from orderloom.sources import read_table
 from orderloom.sources.schemas import CUSTOMER_COLUMNS
 from orderloom.staging.conform import HOUSE_SOURCES, TWO_TABLE
-from orderloom.storage import Store
+from orderloom.storage import Store, replace_keys
 from orderloom.streaming.runner import CATCH_UP, Pace, run_into, stream_feeds, stream_table
 
 
@@ -23,7 +24,7 @@ def stream_order_status_upsert(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the furthest state that any house shop has reported for each order."""
-    states = Store(spark, storage_dir).table("order_states")
+    states = Store(spark, storage_dir).table("order_states").partitioned_by("order_id")
     changed = (
         stream_feeds(spark, data_dir, [source.feed for source in HOUSE_SOURCES], pace)
         .dropna(subset="order_id")
@@ -37,7 +38,7 @@ def stream_order_status_upsert(
     )
 
     def store_batch(batch: DataFrame, _batch_id: int | None) -> None:
-        states.patch(batch, ["order_id"])
+        replace_keys(states, batch, "order_id")
 
     return run_into(states, changed, store_batch, pace, "update")
 
@@ -50,7 +51,7 @@ def stream_customer_upsert(
     The table starts as the warehouse's customers. ``is_new`` marks those it does not have.
     """
     known = read_table(spark, data_dir, "d_customer")
-    customers = Store(spark, storage_dir).table("current_customers")
+    customers = Store(spark, storage_dir).table("current_customers").partitioned_by("customer_id")
     customers.create(
         known.select(
             *CUSTOMER_COLUMNS,
@@ -75,6 +76,6 @@ def stream_customer_upsert(
             F.col("order_created_date").alias("as_of_date"),
             (~F.col("known")).alias("is_new"),
         )
-        customers.patch(rows, ["customer_id"])
+        replace_keys(customers, rows, "customer_id")
 
     return run_into(customers, changed, store_batch, pace, "update")

@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from orderloom.storage import Store, materialize, materialized, tables
+from orderloom.storage import Store, materialize, materialized, replace_keys
 from orderloom.storage.scratch import shared_folder
+from orderloom.storage.tables import compact_table
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.marketplace import frame
 from tests.stops import stop_before
@@ -57,26 +58,43 @@ def test_append_refuses_columns_that_do_not_fit(spark, table, things, columns):
         table.append(frame(spark, columns, [("2",)]))
 
 
-def test_patches_apply_in_order_and_may_use_different_keys(table, things):
-    table.replace(things((1, "a"), (1, "b"), (2, "b"), (3, "c"), (None, "d")))
-    table.patch(things((1, "c"), (None, "e")), ["id"])
-    table.patch(things((4, "c")), ["label"])
-    table.patch(things((1, "f")), ["id"], covering=things((1, None), (2, None)))
-    assert_same_rows(table.read().collect(), [(1, "f"), (4, "c"), (None, "e")])
+@pytest.mark.parametrize("column", [None, "id", "label"])
+def test_keys_are_replaced_however_the_table_is_partitioned(table, things, column):
+    table = table.partitioned_by(column)
+    table.replace(things((1, "a"), (1, "b=/ %"), (2, "b=/ %"), (2**40, "c"), (None, None)))
+    replace_keys(table, things((1, "c"), (None, "e")), "id")
+    replace_keys(table, things((-4, "c")), "label")
+    replace_keys(table, things((1, "f")), "id", covering=things((1, None), (2, None)))
+    assert_same_rows(table.read().collect(), [(1, "f"), (-4, "c"), (None, "e")])
+    assert "Join" not in plan_of(table.read())
 
 
-def test_many_patches_are_folded_into_one_piece(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    for label in "abc":
-        table.patch(things((1, label), (ord(label), label)), ["id"])
-    assert rows_of(table.read()) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
-    assert "Join" not in plan_of(table.read())
+def test_only_the_ranges_near_some_ids_are_read(spark, table, things):
+    rows = spark.range(20_000).selectExpr("id", "'a' AS label")
+    assert len(table.partitioned_by("id").replace(rows).inputFiles()) == 5
+    assert table.read(near=things((5, None), (9_000, None))).count() == 2 * 4096
+    assert table.read(near=things((None, None), (10**6, None))).collect() == []
+
+
+def test_scattered_ids_do_not_make_a_folder_each(spark, table):
+    rows = spark.range(5_000).selectExpr("xxhash64(id) AS id")
+    assert len(table.partitioned_by("id").replace(rows).inputFiles()) <= 8
+
+
+def test_a_partitioned_table_may_be_empty(table, things):
+    table = table.partitioned_by("id")
+    assert table.replace(things()).dtypes == things().dtypes
+    replace_keys(table, things((1, "a")), "id")
+    replace_keys(table, things(), "id", covering=things((1, None)))
+    assert table.exists() and table.read().collect() == []
 
 
-def test_a_replayed_batch_is_written_once_even_after_folding(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 2)
-    for batch_id in (0, 0, 1, 1):
-        table.append(things((batch_id, "a")), batch_id=batch_id)
+def test_a_replayed_batch_is_written_once_even_after_compacting(spark, table, things, storage_dir):
+    for batch_id in (0, 0, 1):
+        table.partitioned_by("id").append(things((batch_id, "a")), batch_id=batch_id)
+    assert len(table.read().inputFiles()) == 2
+    compact_table(spark, storage_dir, "things")
+    table.append(things((1, "a")), batch_id=1)
     assert rows_of(table.read()) == [(0, "a"), (1, "a")]
     assert len(table.read().inputFiles()) == 1
 
@@ -96,14 +114,16 @@ def test_obsolete_paths_are_those_that_the_current_version_does_without(table, t
         return {str(Path(urlparse(name).path).parent) for name in rows.inputFiles()}
 
     first = table.replace(things((1, "a")))
-    table.replace(things((2, "b")))
-    table.patch(things((2, "c")), ["id"])
+    second = table.partitioned_by("label").replace(things((2, "b"), (3, "c")))
+    replace_keys(table, things((2, "d")), "id")
     patched, while_writing = table.read(), []
     table.replace(things((3, "d")), check=lambda _: while_writing.extend(table.obsolete_paths()))
 
     versions = sorted(map(str, Path(table.folder, "versions").glob("*.json")))
-    assert set(while_writing) == {*folders_of(first), *versions[:2]}
-    assert set(table.obsolete_paths()) == {*folders_of(first), *folders_of(patched), *versions[:-1]}
+    superseded = folders_of(second) - folders_of(patched)
+    assert set(while_writing) == {*folders_of(first), *superseded, *versions[:2]}
+    whole_writes = {str(Path(folder).parent) for folder in folders_of(patched)}
+    assert set(table.obsolete_paths()) == {*folders_of(first), *whole_writes, *versions[:-1]}
 
 
 def test_the_slower_of_two_writers_is_refused(table, things):
@@ -126,7 +146,8 @@ def test_intermediate_rows_go_to_the_shared_folder(spark, things):
     assert not any(path.exists() for path in passing)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

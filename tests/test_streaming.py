@@ -11,12 +11,13 @@ import pytest
 
 from orderloom.jobs import JOBS
 from orderloom.session import SETTINGS, STATE_STORE_SETTING
+from orderloom.sources.schemas import SCHEMAS
 from orderloom.statements import statement
 from orderloom.storage import Store
 from orderloom.streaming.reports import stream_rolling_platform_fee
-from orderloom.streaming.runner import Pace
+from orderloom.streaming.runner import Pace, stream_table
 from tests.comparison import assert_matches_sql
-from tests.marketplace import arrow_table, awkward_tables
+from tests.marketplace import arrow_table, awkward_tables, craftsman, customer, product, record
 from tests.stops import stop_after, stop_before
 
 DELIVERIES = 3
@@ -77,6 +78,53 @@ def test_a_stream_resumes_after_a_stop_around_its_last_write(spark, inbox, stora
     assert_matches_sql(run(), statement(name), inbox.path)
 
 
+def arrive(data_dir: Path, part: int, numbers) -> None:
+    """Deliver to every streamed table an order and a customer of each of the ``numbers``."""
+    rows = [record(n, customer(n), product(1), craftsman(1)) for n in numbers]
+    for name in SCHEMAS:
+        (data_dir / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        if "order_id" in SCHEMAS[name].names or part == 0:
+            own = rows[:1] if name in ("d_product", "d_craftsman") else rows
+            pq.write_table(arrow_table(name, own), data_dir / f"{name}.parquet/{part}.parquet")
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"stream_rolling_platform_fee"}))
+def test_a_batch_is_read_once_and_meets_only_its_own_ranges(
+    spark, tmp_path, storage_dir, settings, written_plans, name
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    data_dir, table = tmp_path / "inbox", Store(spark, storage_dir).table(STREAMS[name])
+    arrive(data_dir, 0, [1, 10**6])
+    JOBS[name](spark, str(data_dir), storage_dir)
+    distant = {path for path in table.read().inputFiles() if "_range=0/" not in path}
+    written_plans.clear()
+    arrive(data_dir, 1, [2])
+    JOBS[name](spark, str(data_dir), storage_dir)
+
+    ranges_read = {path for _, paths in written_plans for path in paths if "_range=" in path}
+    assert ranges_read and all("_range=0/" in path for path in ranges_read)
+    assert distant and distant < set(table.read().inputFiles())
+    assert sum(plan.count("Scan ExistingRDD") for plan, _ in written_plans) == 1
+
+
+def test_no_number_of_batches_rewrites_another_range(spark, tmp_path, storage_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    data_dir, stream = tmp_path / "inbox", JOBS["stream_order_status_upsert"]
+    arrive(data_dir, 0, [10**6])
+    distant = set(stream(spark, str(data_dir), storage_dir).inputFiles())
+    for part in range(1, 21):
+        arrive(data_dir, part, [part])
+    states = stream(spark, str(data_dir), storage_dir, ONE_BY_ONE)
+    assert states.count() == Store(spark, storage_dir).table("order_states").version().number == 21
+    assert distant < set(states.inputFiles())
+
+
+def test_a_stored_warehouse_is_no_stream(spark, storage_dir):
+    Store(spark, storage_dir).table("f_order").replace(spark.range(1))
+    with pytest.raises(ValueError, match="is a stored table"):
+        stream_table(spark, storage_dir, "f_order", ONE_BY_ONE)
+
+
 def test_state_goes_to_disk_in_a_session_that_has_not_chosen(spark, inbox, storage_dir, settings):
     settings({STATE_STORE_SETTING: SETTINGS[STATE_STORE_SETTING]})
     spark.conf.unset(STATE_STORE_SETTING)
