@@ -1,6 +1,6 @@
 """Finding what has been loaded into the warehouse since a mark, and whom it concerns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
-from orderloom.mart.load_log import LoadLog, LogEntry
-from orderloom.mart.report import reported_customers
-from orderloom.operators.joins import flag_listed
-from orderloom.operators.sets import union_all, union_tagged
+from orderloom.functions.dates import stamp
+from orderloom.mart.load_log import LoadLog, LogEntry, logged_mark
+from orderloom.mart.report import reported_customers, stored_report
+from orderloom.operators.joins import flag_listed, lookup
+from orderloom.operators.sets import union_all
 from orderloom.operators.upsert import ACTION, INSERT, UPDATE
 from orderloom.sources.schemas import STAMP
-from orderloom.storage import Store, materialize, materialized
-from orderloom.warehouse.star import CRAFTSMAN, PRODUCT, Dimension, Star
+from orderloom.storage import Store, materialize
+from orderloom.warehouse.star import CRAFTSMAN, PRODUCT, Star
 
 CAUSES = ("order", "customer", "product", "craftsman")
 
@@ -33,25 +34,27 @@ def touched_customers(star: Star, mark: datetime) -> DataFrame:
     Returns ``customer_id``, ``max_load_dttm`` and one ``by_`` flag per cause.
     """
     new = star.after(mark)
-
-    def buyers_of(dimension: Dimension) -> DataFrame:
+    is_new = F.col(STAMP) > stamp(mark)
+    orders = star.orders.withColumn("order_stamp", F.when(is_new, F.col(STAMP)))
+    # One pass over the fact finds all causes. Where no product or craftsman has changed, all that
+    # is left of it is a filter on the stamp, which reaches the scan.
+    for dimension in (PRODUCT, CRAFTSMAN):
+        name = f"{dimension.entity}_stamp"
         # Stored, the changes have a known size; if they are few, the fact is not shuffled.
-        changed = materialize(new.rows_of(dimension).select(dimension.id, STAMP))
-        return star.orders.drop(STAMP).join(changed, dimension.id)
-
-    touches = {
-        "order": new.orders,
-        "customer": new.customers,
-        "product": buyers_of(PRODUCT),
-        "craftsman": buyers_of(CRAFTSMAN),
-    }
-    by_cause = {cause: rows.select("customer_id", STAMP) for cause, rows in touches.items()}
+        changed = materialize(new.rows_of(dimension).select(dimension.id, F.col(STAMP).alias(name)))
+        if changed.isEmpty():
+            orders = orders.withColumn(name, F.lit(None).cast("timestamp_ntz"))
+        else:
+            orders = lookup(orders, changed, [dimension.id], "left")
+            is_new |= F.col(name).isNotNull()
+
+    own_rows = new.customers.select("customer_id", F.col(STAMP).alias("customer_stamp"))
     return (
-        union_tagged(by_cause, "cause")
+        union_all([orders.where(is_new), own_rows], fill_missing=True)
         .groupBy("customer_id")
         .agg(
-            F.max(STAMP).alias("max_load_dttm"),
-            *(F.bool_or(F.col("cause") == cause).alias(f"by_{cause}") for cause in CAUSES),
+            F.max(F.greatest(*(f"{cause}_stamp" for cause in CAUSES))).alias("max_load_dttm"),
+            *((F.count(f"{cause}_stamp") > 0).alias(f"by_{cause}") for cause in CAUSES),
         )
         .join(star.customers.select("customer_id"), "customer_id")
     )
@@ -63,36 +66,59 @@ def histories_of(star: Star, customers: DataFrame) -> Star:
     return chosen._replace(orders=materialize(chosen.orders))
 
 
-def route(customers: DataFrame, mart: DataFrame) -> DataFrame:
-    """Add ``action``: ``update`` for customers with any row in ``mart``, else ``insert``."""
+def route(customers: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``action``: ``update`` for customers with any row in ``known``, else ``insert``."""
     return (
-        flag_listed(customers, mart, ["customer_id"], "in_mart")
+        flag_listed(customers, known, ["customer_id"], "in_mart")
         .withColumn(ACTION, F.when(F.col("in_mart"), UPDATE).otherwise(INSERT))
         .drop("in_mart")
     )
 
 
 class Affected(NamedTuple):
-    """Touched customers with their ``action``, and the part of the warehouse that is theirs."""
+    """Touched customers who have orders, with their ``action``, and their part of the warehouse."""
 
     customers: DataFrame
     histories: Star
 
 
-def affected_since(star: Star, mark: datetime) -> Affected:
-    """Find the customers touched after ``mark``, routed against the report as it was then."""
+def _affected(star: Star, mark: datetime, known_in: Callable[[Star], DataFrame]) -> Affected:
     touched = materialize(touched_customers(star, mark))
     histories = histories_of(star, touched)
-    return Affected(route(touched, reported_customers(histories.as_of(mark))), histories)
+    buyers = touched.join(histories.orders.select("customer_id").distinct(), "customer_id")
+    return Affected(materialize(route(buyers, known_in(histories))), histories)
+
+
+def pending_changes(star: Star, store: Store) -> Affected:
+    """Find the customers touched after the logged mark, routed against the stored mart."""
+    return _affected(star, logged_mark(store), lambda _: stored_report(store, star))
+
+
+def affected_since(star: Star, mark: datetime) -> Affected:
+    """Find the customers touched after ``mark``, routed against a report of the rows up to it.
+
+    A merge restamps the rows that it matches, so this is not the mart that was stored at the mark.
+    """
+    return _affected(star, mark, lambda histories: reported_customers(histories.as_of(mark)))
 
 
 def extract_warehouse_delta(
-    spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
+    spark: SparkSession,
+    data_dir: str,
+    mark: datetime = defaults.MARK,
+    storage_dir: str | None = None,
 ) -> DataFrame:
-    """List the customers whose report is outdated by rows loaded after the mark, and why."""
-    customers, histories = affected_since(Star.read(spark, data_dir), mark)
-    buyers = histories.orders.select("customer_id").distinct()
-    return customers.join(buyers, "customer_id").select(
+    """List the customers whose report is outdated by rows loaded after the mark, and why.
+
+    Given ``storage_dir``, the mark is that of its log, and its mart tells inserts from updates.
+    Otherwise a customer is an update if the rows stamped up to ``mark`` would put them in a report.
+    """
+    star = Star.read(spark, data_dir)
+    if storage_dir:
+        affected = pending_changes(star, Store(spark, storage_dir))
+    else:
+        affected = affected_since(star, mark)
+    return affected.customers.select(
         "customer_id",
         F.when(F.col(ACTION) == UPDATE, F.col("customer_id")).alias("exist_customer_id"),
         ACTION,
@@ -101,22 +127,6 @@ def extract_warehouse_delta(
     )
 
 
-def split_delta(
-    spark: SparkSession,
-    data_dir: str,
-    storage_dir: str | None = None,
-    mark: datetime = defaults.MARK,
-) -> DataFrame:
-    """Store the customers to insert and those to update as two work lists, and return both."""
-    store = Store(spark, storage_dir)
-    routed = extract_warehouse_delta(spark, data_dir, mark).select("customer_id", ACTION)
-    with materialized(routed) as customers:
-        return union_all(
-            store.table(f"customers_to_{action}").replace(customers.where(F.col(ACTION) == action))
-            for action in (INSERT, UPDATE)
-        )
-
-
 def advance_watermark(
     spark: SparkSession,
     data_dir: str,

@@ -36,22 +36,22 @@ def favourite_categories(orders: DataFrame, products: DataFrame, group: Sequence
     return winners.withColumnRenamed("product_type", "top_product_category")
 
 
-def with_favourites(star: Star) -> DataFrame:
-    """The customers with their all-time ``top_product_category`` and ``top_craftsman_id``.
+def with_favourite_craftsman(star: Star) -> DataFrame:
+    """The customers with their all-time ``top_craftsman_id``, the smallest on a tie.
 
-    Ties go to the smallest value. Customers who never ordered from a known craftsman are left out.
+    Customers who never ordered from a known craftsman are left out.
     """
     group = ["customer_id"]
     counts = craftsman_counts(star.orders, star.craftsmen, group)
-    craftsmen = winner_per_group(counts, group, "craftsman_id", "q_orders")
-    return star.customers.join(
-        craftsmen.withColumnRenamed("craftsman_id", "top_craftsman_id"), group
-    ).join(favourite_categories(star.orders, star.products, group), group, "left")
+    winners = winner_per_group(counts, group, "craftsman_id", "q_orders")
+    return star.customers.join(winners.toDF(*group, "top_craftsman_id"), group)
 
 
 def customer_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each customer's most ordered category and craftsman over their whole history."""
-    customers = with_favourites(Star.read(spark, data_dir))
+    star = Star.read(spark, data_dir)
+    categories = favourite_categories(star.orders, star.products, ["customer_id"])
+    customers = with_favourite_craftsman(star).join(categories, "customer_id", "left")
     return customers.select("customer_id", "top_product_category", "top_craftsman_id")
 
 

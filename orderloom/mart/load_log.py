@@ -10,6 +10,8 @@ from orderloom.functions.dates import stamp
 from orderloom.operators.constraints import ConstraintError
 from orderloom.storage import Store
 
+LOG_TABLE = "load_log"
+
 BEGINNING = datetime(1900, 1, 1)
 """The mark of an empty log, after which every stamped row is new."""
 
@@ -26,7 +28,7 @@ class LogEntry(NamedTuple):
 class LoadLog:
     """An append-only table of log entries. Opening it creates it, empty, if it is absent."""
 
-    def __init__(self, store: Store, name: str = "load_log") -> None:
+    def __init__(self, store: Store, name: str = LOG_TABLE) -> None:
         self._table = store.table(name)
         self._table.create(self._as_rows(LogEntry(0, BEGINNING)).limit(0))
 
@@ -55,3 +57,8 @@ class LoadLog:
             F.lit(entry.run_date).cast("date").alias("run_date"),
             F.lit(entry.delta_rows).cast("long").alias("delta_rows"),
         )
+
+
+def logged_mark(store: Store) -> datetime:
+    """The mark of the mart's log, found without creating the log."""
+    return LoadLog(store).latest().load_dttm if store.table(LOG_TABLE).exists() else BEGINNING

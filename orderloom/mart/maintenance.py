@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.logic import all_that_hold, any_of
-from orderloom.mart.changes import affected_since, histories_of
+from orderloom.mart.changes import affected_since, histories_of, pending_changes
 from orderloom.mart.report import (
     MART_KEY,
     MART_TABLE,
     REPORT_COLUMNS,
     monthly_report,
+    stored_report,
     with_provenance,
 )
 from orderloom.operators.joins import join_null_safe
 from orderloom.operators.sets import mismatched_rows
 from orderloom.operators.upsert import INSERT, UPDATE
-from orderloom.storage import Store, Table, materialize
+from orderloom.storage import Store, Table, materialize, replace_keys
 from orderloom.warehouse.star import Star
 
 BACKFILL, REPAIR = "backfill", "repair"
@@ -37,11 +38,11 @@ def backfill(mart: Table, star: Star, periods: Sequence[str]) -> None:
     """Rebuild the given periods (``yyyy-MM``). Other rows stay as published, even if outdated."""
     chosen = any_of(_created_in(period) for period in periods)
     active = materialize(star.orders.where(chosen).select("customer_id").distinct())
-    report = monthly_report(histories_of(star, active), measured=chosen)
+    report = monthly_report(histories_of(star, active)).where(F.col("report_period").isin(*periods))
     covered = mart.spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(periods))).alias("report_period")
     )
-    mart.patch(with_provenance(report, BACKFILL), ["report_period"], covering=covered)
+    mart.rewrite(covered, lambda _: with_provenance(report, BACKFILL))
 
 
 def repair(mart: Table, star: Star) -> DataFrame:
@@ -56,7 +57,7 @@ def repair(mart: Table, star: Star) -> DataFrame:
     drifted = materialize(differences.select("customer_id").distinct())
     if not drifted.isEmpty():
         rows = report.join(drifted, "customer_id", "left_semi")
-        mart.patch(with_provenance(rows, REPAIR), ["customer_id"], covering=drifted)
+        replace_keys(mart, with_provenance(rows, REPAIR), "customer_id", covering=drifted)
     return drifted
 
 
@@ -83,11 +84,25 @@ def changes_between(earlier: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def mart_change_feed(
-    spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
+    spark: SparkSession,
+    data_dir: str,
+    mark: datetime = defaults.MARK,
+    storage_dir: str | None = None,
 ) -> DataFrame:
-    """Tell which mart rows the loads after the mark really change, and in which columns."""
-    histories = affected_since(Star.read(spark, data_dir), mark).histories
-    return changes_between(monthly_report(histories.as_of(mark)), monthly_report(histories))
+    """Tell which mart rows the loads after the mark really change, and in which columns.
+
+    Given ``storage_dir``, the mark is that of its log, and the changes are those to its mart.
+    Otherwise they are those to a report of the rows stamped up to ``mark``.
+    """
+    star = Star.read(spark, data_dir)
+    if storage_dir:
+        store = Store(spark, storage_dir)
+        customers, histories = pending_changes(star, store)
+        earlier = stored_report(store, star).join(customers, "customer_id", "left_semi")
+    else:
+        histories = affected_since(star, mark).histories
+        earlier = monthly_report(histories.as_of(mark))
+    return changes_between(earlier, monthly_report(histories))
 
 
 def backfill_report_periods(

@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import AMOUNT, platform_fee
-from orderloom.functions.orders import DELIVERY, DONE, IN_PROGRESS, completion_days, has_status
-from orderloom.operators.medians import totals_with_median
+from orderloom.functions.orders import (
+    DELIVERY,
+    DONE,
+    IN_PROGRESS,
+    completion_days,
+    has_status,
+    order_month,
+)
+from orderloom.operators.medians import histogram, read_off, totals_with_median
 
 MEASURE_COLUMNS = (
     "sum_paid",
@@ -23,6 +30,7 @@ MEASURE_COLUMNS = (
 )
 
 _MEDIAN = "median_days_complete_order"
+_CATEGORY = "top_product_category"
 
 
 def _contributions() -> dict[str, Column]:
@@ -39,6 +47,10 @@ def _contributions() -> dict[str, Column]:
     return {"sum_paid": F.col("product_price"), **counts}
 
 
+def _totals() -> dict[str, Column]:
+    return {name: F.sum(share) for name, share in _contributions().items()}
+
+
 def _completed(totals: DataFrame) -> DataFrame:
     paid = F.col("sum_paid").cast(AMOUNT)
     derived = {
@@ -53,8 +65,27 @@ def _completed(totals: DataFrame) -> DataFrame:
 
 def measure_groups(priced_orders: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per ``group`` with the measures of its orders."""
-    totals = {name: F.sum(share) for name, share in _contributions().items()}
-    return _completed(totals_with_median(priced_orders, group, totals, completion_days(), _MEDIAN))
+    measured = totals_with_median(priced_orders, group, _totals(), completion_days(), _MEDIAN)
+    return _completed(measured)
+
+
+def measure_months(priced_orders: DataFrame) -> DataFrame:
+    """One row per customer and ``month``, with its measures and the ``top_product_category``.
+
+    That is the type which the customer has ordered most over all months, the smallest on a tie. It
+    is read off the same histogram as the median, so the orders are priced and shuffled only once.
+    Even the busiest customer is by then down to a row per month, type and number of days.
+    """
+    group, totals = ["customer_id", "month"], _totals()
+    dated = priced_orders.select("*", order_month())
+    of_type = F.sum("q_orders").over(Window.partitionBy("customer_id", "product_type"))
+    standing = F.when(F.isnotnull("product_type"), F.struct(-F.col("q_of_type"), "product_type"))
+    bars = (
+        histogram(dated, [*group, "product_type"], totals, completion_days())
+        .withColumn("q_of_type", of_type)
+        .withColumn(_CATEGORY, F.min(standing).over(Window.partitionBy("customer_id")).product_type)
+    )
+    return _completed(read_off(bars, group, list(totals), _MEDIAN, [_CATEGORY]))
 
 
 def measure_orders(priced_orders: DataFrame) -> DataFrame:

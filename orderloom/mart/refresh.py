@@ -4,19 +4,13 @@ The unit of work is a customer with their whole history: a median cannot be upda
 totals, and one new order can change the favourites shown in every month.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import defaults
-from orderloom.mart.changes import (
-    affected_since,
-    histories_of,
-    next_entry,
-    route,
-    touched_customers,
-)
+from orderloom.mart.changes import histories_of, next_entry, route, touched_customers
 from orderloom.mart.load_log import LoadLog
 from orderloom.mart.report import (
     MART_TABLE,
@@ -25,8 +19,8 @@ from orderloom.mart.report import (
     rebuild,
     with_provenance,
 )
-from orderloom.operators.upsert import ACTION, INSERT, KEEP, UPDATE
-from orderloom.storage import Store, Table, materialize
+from orderloom.operators.upsert import ACTION, INSERT, KEEP
+from orderloom.storage import Store, Table, materialize, replace_keys
 from orderloom.warehouse.star import Star
 
 
@@ -37,12 +31,14 @@ def refresh(
     *,
     run: int | None = None,
     run_time: datetime | None = None,
+    before_logging: Callable[[], None] | None = None,
 ) -> int:
     """Recompute the customers touched since the logged mark, then move the mark.
 
     An absent mart is built in full. The mark moves last, so after a stop at any point the mart is
     complete and the next refresh simply does the same work again. It never moves past
-    ``run_time``, so a row misdated into the future cannot hide later loads.
+    ``run_time``, so a row misdated into the future cannot hide later loads. ``before_logging`` is
+    a further step that a stop must not skip.
 
     Returns the run's number, which the written rows carry as ``last_run``. It defaults to the id
     of the run's log entry.
@@ -58,6 +54,8 @@ def refresh(
         rebuild(mart, star, run)
     elif entry:
         _replace_touched(mart, star, last.load_dttm, run)
+    if before_logging:
+        before_logging()
     if entry:
         log.record(entry)
     return run
@@ -68,7 +66,7 @@ def _replace_touched(mart: Table, star: Star, mark: datetime, run: int) -> None:
     own_inserts = F.col("last_run").eqNullSafe(run) & (F.col("last_action") == INSERT)
     touched = materialize(route(touched_customers(star, mark), mart.read().where(~own_inserts)))
     report = monthly_report(histories_of(star, touched)).join(touched, "customer_id")
-    mart.patch(with_provenance(report, F.col(ACTION), run), ["customer_id"], covering=touched)
+    replace_keys(mart, with_provenance(report, F.col(ACTION), run), "customer_id", covering=touched)
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, storage_dir: str) -> DataFrame:
@@ -78,23 +76,3 @@ def refresh_mart(spark: SparkSession, data_dir: str, storage_dir: str) -> DataFr
     run = refresh(mart, LoadLog(store), Star.read(spark, data_dir))
     action = F.when(F.col("last_run") == run, F.col("last_action")).otherwise(KEEP)
     return mart.read().select(*REPORT_COLUMNS, action.alias(ACTION))
-
-
-def _preview(spark: SparkSession, data_dir: str, mark: datetime, action: str) -> DataFrame:
-    customers, histories = affected_since(Star.read(spark, data_dir), mark)
-    chosen = materialize(customers.where(F.col(ACTION) == action))
-    return monthly_report(histories_of(histories, chosen))
-
-
-def recompute_existing_customers(
-    spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
-) -> DataFrame:
-    """Preview the rows with which a refresh from the mark would replace known customers' rows."""
-    return _preview(spark, data_dir, mark, UPDATE)
-
-
-def recompute_new_customers(
-    spark: SparkSession, data_dir: str, mark: datetime = defaults.MARK
-) -> DataFrame:
-    """Preview the rows that a refresh from the mark would insert for customers new to the mart."""
-    return _preview(spark, data_dir, mark, INSERT)

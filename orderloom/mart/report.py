@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import period_of
-from orderloom.functions.orders import order_month
-from orderloom.mart.favourites import with_favourites
-from orderloom.mart.measures import MEASURE_COLUMNS, measure_groups
+from orderloom.mart.favourites import with_favourite_craftsman
+from orderloom.mart.measures import MEASURE_COLUMNS, measure_months
 from orderloom.operators.joins import flag_found
 from orderloom.operators.upsert import INSERT
 from orderloom.sources.schemas import CUSTOMER_COLUMNS, STAMP
@@ -26,18 +25,16 @@ REPORT_COLUMNS = (
 )
 
 
-def monthly_report(star: Star, measured: Column | None = None) -> DataFrame:
+def monthly_report(star: Star) -> DataFrame:
     """One row per customer and month of order creation.
 
-    Orders count if their customer and product are known. ``measured`` narrows the orders that the
-    measures cover; favourites always span the customer's whole history.
+    Orders count if their customer and product are known. Favourites span the whole history.
     """
-    orders = star.orders if measured is None else star.orders.where(measured)
-    dated = priced(orders, star.products).select("*", order_month())
+    customers = with_favourite_craftsman(star).withColumnRenamed(STAMP, CUSTOMER_STAMP)
     # Customers are joined last, when even the busiest of them is down to one row a month.
     return (
-        measure_groups(dated, ["customer_id", "month"])
-        .join(with_favourites(star).withColumnRenamed(STAMP, CUSTOMER_STAMP), "customer_id")
+        measure_months(priced(star.orders, star.products))
+        .join(customers, "customer_id")
         .withColumn("report_period", period_of("month"))
         .select(*REPORT_COLUMNS)
     )
@@ -67,7 +64,14 @@ def with_provenance(report: DataFrame, action: Column | str, run: int | None = N
 
 def rebuild(mart: Table, star: Star, run: int | None = None) -> DataFrame:
     """Replace the whole mart with the report over ``star`` and return it as stored."""
-    return mart.replace(with_provenance(monthly_report(star), INSERT, run))
+    rows = with_provenance(monthly_report(star), INSERT, run)
+    return mart.partitioned_by("report_period").replace(rows)
+
+
+def stored_report(store: Store, star: Star) -> DataFrame:
+    """The stored mart or, if there is none yet, the columns that it will have without any row."""
+    mart = store.table(MART_TABLE)
+    return mart.read() if mart.exists() else with_provenance(monthly_report(star), INSERT).limit(0)
 
 
 def customer_monthly_report(

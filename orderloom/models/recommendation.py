@@ -4,9 +4,9 @@ Customers are grouped into communities by all their dealings. A craftsman's appe
 the number of customers in that community who use them. The size of the whole audience decides
 between equal appeals, which also ranks the craftsmen whom the community does not know.
 
-Every untried craftsman is a candidate, yet few need looking at: for a customer who uses d craftsmen,
-the best k untried ones lie within the first k + d entries of the community's list and of the
-general one. So the work is linear in the dealings.
+Every untried craftsman is a candidate, yet few need looking at: for a customer who uses d
+craftsmen, the best k untried ones lie within the first k + d entries of the community's list and of
+the general one. So the work is linear in the dealings.
 """
 
 from datetime import date

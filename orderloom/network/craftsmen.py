@@ -50,7 +50,8 @@ def craftsman_communities(spark: SparkSession, data_dir: str, max_sweeps: int =
     settled after ``max_sweeps`` are an error; about ten are usual.
     """
     orders = read_table(spark, data_dir, "f_order")
-    members = detect_communities(dealings_of(orders), "customer_id", "craftsman_id", max_sweeps).right
+    dealings = dealings_of(orders)
+    members = detect_communities(dealings, "customer_id", "craftsman_id", max_sweeps).right
     communities = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )

@@ -18,16 +18,37 @@ def totals_with_median(
 
     The result is partitioned by the first group column, ready to be joined on it.
     """
-    histogram = (
+    return read_off(histogram(rows, group, totals, value), group, list(totals), name)
+
+
+def histogram(
+    rows: DataFrame, group: Sequence[str], totals: Mapping[str, Column], value: Column
+) -> DataFrame:
+    """The ``totals`` per group and ``value``, partitioned by the first group column."""
+    return (
         rows.groupBy(*group, value.alias("_value"))
         .agg(F.count(value).alias("_count"), *(sum_.alias(key) for key, sum_ in totals.items()))
         .repartition(group[0])
     )
+
+
+def read_off(
+    bars: DataFrame,
+    group: Sequence[str],
+    totals: Sequence[str],
+    name: str,
+    constants: Sequence[str] = (),
+) -> DataFrame:
+    """Reduce a ``histogram``, which may be finer than ``group``, to totals and a median per group.
+
+    ``constants`` are further columns to keep, which do not vary within a group.
+    """
     ascending = Window.partitionBy(*group).orderBy("_value")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = histogram.withColumns(
+    placed = bars.withColumns(
         {
+            "_bar": F.row_number().over(ascending),
             "_seen": F.sum("_count").over(so_far),
             "_size": F.sum("_count").over(whole),
             "_next": F.lead("_value").over(ascending),
@@ -36,5 +57,7 @@ def totals_with_median(
     )
     seen, size, own = F.col("_seen"), F.col("_size"), F.col("_value").cast("double")
     holds_middle = (2 * (seen - F.col("_count")) < size) & (size <= 2 * seen)
+    stands_for_nulls = (size == 0) & (F.col("_bar") == 1)
     median = F.when(2 * seen == size, (own + F.col("_next")) / 2).otherwise(own)
-    return placed.where(holds_middle | (size == 0)).select(*group, *totals, median.alias(name))
+    chosen = placed.where(holds_middle | stands_for_nulls)
+    return chosen.select(*group, *constants, *totals, median.alias(name))

@@ -29,7 +29,9 @@ class UnsettledError(RuntimeError):
     """Modularity was still rising when the allowed number of sweeps had passed."""
 
 
-def detect_communities(edges: DataFrame, left: str, right: str, max_sweeps: int = 100) -> Communities:
+def detect_communities(
+    edges: DataFrame, left: str, right: str, max_sweeps: int = 100
+) -> Communities:
     """Improve the communities of a stored list of distinct edges until modularity stops rising.
 
     A node with a single edge tells nothing about what belongs together, yet many of them would hold
@@ -80,7 +82,7 @@ def _optimise(edges: DataFrame, max_sweeps: int) -> Communities:
 
 
 def _exact(number: Column | str) -> Column:
-    """Products of two counts can exceed 64 bits, and doubles would make ties depend on row order."""
+    """Products of two counts can exceed 64 bits, and in doubles ties would depend on row order."""
     return (F.col(number) if isinstance(number, str) else number).cast("decimal(18, 0)")
 
 

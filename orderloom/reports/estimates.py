@@ -75,14 +75,9 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         distance = F.abs(F.col("spend") - F.col("estimates")[place])
         return F.min(F.struct(distance, "spend"))["spend"]
 
-    return (
-        lookup(spends, estimates, ["report_period"])
-        .groupBy("report_period")
-        .agg(
-            F.count("*").alias("q_spends"),
-            *(nearest_spend(place).alias(f"{name}_spend") for place, name in enumerate(PERCENTILES)),
-        )
-    )
+    found = (nearest_spend(place).alias(f"{name}_spend") for place, name in enumerate(PERCENTILES))
+    by_period = lookup(spends, estimates, ["report_period"]).groupBy("report_period")
+    return by_period.agg(F.count("*").alias("q_spends"), *found)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
-    """Show ``inspect`` all rows before they are written. A stored result's own plan is just a scan."""
+    """Show ``inspect`` all rows before they are written. A stored result's own plan is a scan."""
     write = DataFrameWriter.parquet
 
     def inspect_and_write(writer, *arguments, **options):

@@ -91,7 +91,8 @@ def test_craftsmen_with_the_same_customers_meet_whatever_was_bought_in_between(s
             for day, maker in enumerate(arrange(makers), 1)
         ]
         data_dir = write_tables(tmp_path / name, f_order=orders)
-        return tuple(rows_of(job(spark, data_dir)) for job in (craftsman_communities, recommend_craftsmen))
+        jobs = craftsman_communities, recommend_craftsmen
+        return tuple(rows_of(job(spark, data_dir)) for job in jobs)
 
     communities, advice = results("apart", list)
     assert [community for maker, community, _ in communities if maker <= 2] == [1, 1]

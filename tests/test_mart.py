@@ -1,5 +1,6 @@
 """The monthly report on a worked example, and keeping the stored one current."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from orderloom.mart.refresh import refresh, refresh_mart
 from orderloom.mart.report import MART_TABLE, REPORT_COLUMNS, monthly_report
 from orderloom.operators.constraints import ConstraintError
 from orderloom.storage import Store
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.marketplace import (
     LOADED,
     craftsman,
@@ -86,7 +87,6 @@ def test_the_legacy_layout_multiplies_orders_categories_and_craftsmen(spark, tmp
 
 
 def test_each_kind_of_change_reaches_just_its_customers(kept):
-    first_files = set(kept.mart.read().inputFiles())
     kept.tables["f_order"] += [order(n, 1, 100, 10, "2023-05-01", loaded=LATER) for n in (8, 9)]
     kept.tables["f_order"].append(order(10, 3, 100, 50, None, loaded=LATER))
     assert kept.refresh() == {1: "update"}
@@ -99,10 +99,34 @@ def test_each_kind_of_change_reaches_just_its_customers(kept):
     assert kept.refresh() == {2: "update", 3: "insert"}
 
     kept.assert_current()
-    assert first_files < set(kept.mart.read().inputFiles())
     assert kept.log.latest() == LogEntry(4, datetime(2024, 1, 4), None, 2)
 
 
+def test_a_refresh_leaves_other_months_alone_and_readers_a_plain_scan(kept):
+    february = {name for name in kept.mart.read().inputFiles() if "2023-02" in name}
+    kept.tables["f_order"].append(order(8, 2, 100, 10, loaded=LATER))
+    assert kept.refresh() == {2: "update"}
+    assert february and february < set(kept.mart.read().inputFiles())
+    plan = plan_of(kept.mart.read().where("report_period = '2023-01'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*report_period#\d+ = 2023-01", plan)
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("dimensions_changed", [False, True])
+def test_a_refresh_passes_over_the_whole_fact_at_most_twice(
+    spark, kept, tmp_path, settings, written_plans, dimensions_changed
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    kept.tables["f_order"].append(order(8, 2, 100, 10, loaded=LATER))
+    if dimensions_changed:
+        kept.tables["d_product"][0] = product(100, loaded=LATER)
+        kept.tables["d_craftsman"][0] = craftsman(10, LATER)
+    refresh_mart(spark, write_tables(tmp_path, **kept.tables), kept.store.folder)
+    scans = re.findall(r"FileScan.*/f_order\.parquet.*", "".join(plan for plan, _ in written_plans))
+    unfiltered = [scan for scan in scans if "GreaterThan(load_dttm" not in scan]
+    assert (len(scans), len(unfiltered)) == (2, 1 + dimensions_changed)
+
+
 def test_a_refresh_stopped_before_logging_is_done_again(kept):
     kept.tables["f_order"] += [order(8 + n, n, 100, 10, loaded=LATER) for n in (2, 3)]
     with stop_before("load_log"):
@@ -157,6 +181,16 @@ def test_a_backfill_replaces_its_periods_even_with_nothing(kept):
     ]
 
 
+def test_no_number_of_backfills_rewrites_another_month(kept):
+    january = {name for name in kept.mart.read().inputFiles() if "2023-01" in name}
+    star = kept.star
+    for _ in range(20):
+        backfill(kept.mart, star, ["2023-02"])
+    assert len(kept.mart.read().inputFiles()) == 2
+    assert january and january < set(kept.mart.read().inputFiles())
+    kept.assert_current()
+
+
 def test_the_delta_splits_into_matched_and_unmatched_customers(spark, kept, tmp_path):
     changed = [customer(1, LATER, address="moved"), customer(2, LATER), customer(3, LATER)]
     data_dir = write_tables(tmp_path, d_customer=changed, ext_customers=[customer(1)] * 2)

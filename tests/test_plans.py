@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.defaults import MARK
 from orderloom.mart.report import monthly_report
 from orderloom.operators.joins import lookup, salted_join
-from orderloom.operators.ranking import top_ranks
+from orderloom.operators.ranking import tied_winners, top_ranks
 from orderloom.operators.running import number_rows, running_totals
 from orderloom.sources import read_sources
 from orderloom.staging.consolidate import consolidate
@@ -83,6 +83,16 @@ def test_the_report_reads_no_needless_columns_and_forces_no_broadcast(
         assert unwanted not in plan
 
 
+def test_the_report_prices_the_fact_only_once(spark, small_dir, like_a_cluster):
+    plan = plan_of(monthly_report(Star.read(spark, small_dir)))
+    assert len(re.findall(r"Join \[product_id", plan)) == 1
+    assert plan.count("FileScan") == 5
+
+
+def test_tied_winners_need_no_window(hot_rows):
+    assert "Window" not in plan_of(tied_winners(hot_rows, ["key"], "payload", "winners"))
+
+
 def test_one_dimension_is_consolidated_without_the_columns_of_the_others(spark, small_dir):
     versions = consolidate(read_sources(spark, small_dir)).select(*CUSTOMER.key).distinct()
     assert "order_status" not in plan_of(versions)
