@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import all_that_hold
 from orderloom.functions.orders import stage_of
-from orderloom.operators.joins import lookup
 from orderloom.operators.sets import union_tagged
 from orderloom.operators.upsert import REASON
 from orderloom.storage import Store
 from orderloom.warehouse.fact import resolve_sources, screen_orders
 from orderloom.warehouse.merging import current_rows
+from orderloom.warehouse.identity import duplicate_ids
 from orderloom.warehouse.star import DIMENSIONS, FACT_TABLE, Dimension, Star
 
 
@@ -54,15 +54,8 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
 
     def duplicates(dimension: Dimension) -> DataFrame:
-        rows = star.rows_of(dimension)
-        survivors = (
-            rows.groupBy(*dimension.key)
-            .agg(F.min(dimension.id).alias("surviving_id"), F.count("*").alias("rows"))
-            .where(F.col("rows") > 1)
-        )
         return (
-            lookup(rows, survivors, dimension.key)
-            .where(F.col(dimension.id) != F.col("surviving_id"))
+            duplicate_ids(star.rows_of(dimension), dimension)
             .join(star.orders.groupBy(dimension.id).count(), dimension.id, "left")
             .select(
                 F.col(dimension.id).alias("duplicate_id"),

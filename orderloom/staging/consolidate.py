@@ -22,9 +22,9 @@ def consolidate(tables: Mapping[str, DataFrame]) -> DataFrame:
     return all_records(tables).distinct()
 
 
-def stage_orders(store: Store, data_dir: str) -> DataFrame:
+def stage_orders(store: Store, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the staging table of ``store``, and offer it to SQL as a view of the same name."""
-    staged = store.table(STAGED_ORDERS).replace(consolidate(read_sources(store.spark, data_dir)))
+    staged = store.table(STAGED_ORDERS).replace(consolidate(sources))
     staged.createOrReplaceTempView(STAGED_ORDERS)
     return staged
 
@@ -33,4 +33,4 @@ def consolidate_sources(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Bring the four order sources into one stored staging table without repeated rows."""
-    return stage_orders(Store(spark, storage_dir), data_dir)
+    return stage_orders(Store(spark, storage_dir), read_sources(spark, data_dir))

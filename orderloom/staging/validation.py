@@ -7,6 +7,7 @@ from orderloom.functions.logic import all_that_hold, any_null
 from orderloom.functions.orders import DONE, STATUSES, completion_days, has_status
 from orderloom.session import run_together
 from orderloom.sources.schemas import DIMENSION_IDS
+from orderloom.sources import read_sources
 from orderloom.staging.consolidate import stage_orders
 from orderloom.storage import Store
 
@@ -35,7 +36,7 @@ def validate_staged_orders(
 ) -> DataFrame:
     """Store sound staged records apart from quarantined ones; return both with their problems."""
     store = Store(spark, storage_dir)
-    records = with_problems(stage_orders(store, data_dir))
+    records = with_problems(stage_orders(store, read_sources(spark, data_dir)))
     valid, quarantined = run_together(
         spark,
         lambda: store.table("valid_orders").replace(records.where(F.col("is_valid"))),

@@ -1,5 +1,6 @@
 """The warehouse's shape: one order fact and three dimensions without history."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple, Self
@@ -56,6 +57,8 @@ CUSTOMER = Dimension(
 # Products come first: joining on their key frees a record of its longest text.
 DIMENSIONS = (PRODUCT, CRAFTSMAN, CUSTOMER)
 
+STAR_TABLES = (FACT_TABLE, CUSTOMER.table, PRODUCT.table, CRAFTSMAN.table)
+
 
 class Star(NamedTuple):
     """The four warehouse tables at one moment."""
@@ -68,14 +71,17 @@ class Star(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the warehouse from an input folder or a storage folder."""
-        names = (FACT_TABLE, CUSTOMER.table, PRODUCT.table, CRAFTSMAN.table)
-        return cls(*read_tables(spark, data_dir, *names))
+        return cls(*read_tables(spark, data_dir, *STAR_TABLES))
 
     def rows_of(self, dimension: Dimension) -> DataFrame:
         """Return the table of one dimension."""
         tables = {CUSTOMER: self.customers, PRODUCT: self.products, CRAFTSMAN: self.craftsmen}
         return tables[dimension]
 
+    def with_dimensions(self, tables: Mapping[Dimension, DataFrame]) -> Self:
+        """Exchange the tables of all three dimensions."""
+        return self._make([self.orders, tables[CUSTOMER], tables[PRODUCT], tables[CRAFTSMAN]])
+
     def where(self, condition: Column) -> Self:
         """Apply one condition on the load stamp to all four tables."""
         return self._make(table.where(condition) for table in self)

@@ -5,21 +5,28 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom.mart import preview
+from orderloom.mart.changes import extract_warehouse_delta
 from orderloom.mart.load_log import LoadLog, LogEntry
+from orderloom.mart.maintenance import mart_change_feed
+from orderloom.mart.refresh import refresh_mart
 from orderloom.mart.report import MART_TABLE, monthly_report
 from orderloom.operators.constraints import ConstraintError
+from orderloom.plans.load import load_warehouse
 from orderloom.plans.nightly import sources_to_report
 from orderloom.sources import read_table
 from orderloom.sources.schemas import WAREHOUSE_SCHEMAS
 from orderloom.storage import Store
 from orderloom.warehouse.dimensions import merge_customer_dim
+from orderloom.warehouse.fact import merge_order_fact
 from orderloom.warehouse.prices import update_product_prices
-from orderloom.warehouse.star import Star
+from orderloom.warehouse.star import CUSTOMER, Star
 from tests.comparison import rows_of
 from tests.marketplace import (
     LOADED,
     craftsman,
     customer,
+    order,
     product,
     record,
     worked_example,
@@ -59,7 +66,7 @@ def contents(store: Store) -> dict:
 
 
 def test_new_ids_pass_over_those_of_orphaned_orders(loaded):
-    written = loaded.table("f_order").read().where("action <> 'keep'")
+    written = loaded.table("f_order").read().where("last_action <> 'keep'")
     columns = ["order_id", "order_status", "customer_id", "product_id", "craftsman_id", "load_dttm"]
     assert rows_of(written.select(columns)) == [
         (3, "done", 1, 102, 11, FIRST_NIGHT),
@@ -114,6 +121,66 @@ def test_a_run_time_behind_the_mark_is_refused(spark, data_dir, storage_dir):
         sources_to_report(spark, data_dir, storage_dir, FIRST_NIGHT)
 
 
+def test_late_rows_under_a_logged_run_time_are_refused(spark, data_dir, tmp_path, loaded):
+    before = contents(loaded)
+    late_dir = write_tables(tmp_path, src1_wide=[record(12, customer(1), TOY, craftsman(11))])
+    for job in (sources_to_report, load_warehouse):
+        with pytest.raises(ValueError, match="never reach"):
+            job(spark, late_dir, loaded.folder, FIRST_NIGHT)
+    assert contents(loaded) == before
+
+
+def test_a_small_merge_touches_only_its_own_id_ranges(spark, tmp_path, storage_dir, written_plans):
+    tables = worked_example() | {"f_order": [order(n, 1, 102, 11) for n in range(0, 20_000, 50)]}
+
+    def night(name: str, numbers, run_time):
+        records = [record(n, customer(1), TOY, craftsman(11), status=name) for n in numbers]
+        data_dir = write_tables(tmp_path / name, src1_wide=records, **tables)
+        return merge_order_fact(spark, data_dir, storage_dir, run_time)
+
+    first = night("first", [0, 1, 19_000, 19_001], FIRST_NIGHT)
+    distant = {path for path in first.inputFiles() if "order_id_range=0/" not in path}
+    written_plans.clear()
+    second = night("second", [1, 2, 50], SECOND_NIGHT)
+
+    assert len(distant) == 4 and distant < set(second.inputFiles())
+    read = {path for _, paths in written_plans for path in paths}
+    assert not read & distant and not any("f_order.parquet" in path for path in read)
+    actions = dict(second.where("action <> 'keep'").select("order_id", "action").collect())
+    assert actions == {1: "update", 2: "insert", 50: "update"}
+    assert second.count() == 403
+
+
+def test_previews_after_a_load_agree_with_the_refresh(spark, data_dir, storage_dir):
+    store, folders = Store(spark, storage_dir), (spark, storage_dir, storage_dir)
+    refresh_mart(spark, data_dir, storage_dir)
+    load_warehouse(spark, data_dir, storage_dir, FIRST_NIGHT)
+    versions = {name: table.version() for name, table in store.tables().items()}
+
+    lists = rows_of(preview.split_delta(*folders))
+    previews = {
+        "insert": rows_of(preview.recompute_new_customers(*folders)),
+        "update": rows_of(preview.recompute_existing_customers(*folders)),
+    }
+    totals = rows_of(preview.preview_mart_refresh(spark, storage_dir).drop(*CUSTOMER.key))
+    delta = extract_warehouse_delta(spark, storage_dir, storage_dir=storage_dir)
+    feed = mart_change_feed(spark, storage_dir, storage_dir=storage_dir)
+    assert {name: store.table(name).version() for name in versions} == versions
+
+    refreshed = refresh_mart(*folders)
+    assert lists == [(1, "update"), (2, "update"), (4, "insert")]
+    for routed in (delta, refreshed):
+        assert rows_of(routed.select("customer_id", "action").distinct()) == lists
+    assert dict(feed.select("customer_id", "change").collect()) == {1: "update", 4: "insert"}
+    for action, rows in previews.items():
+        assert rows and rows == rows_of(refreshed.where(f"action = '{action}'").drop("action"))
+    assert totals == [
+        (1, 1, "update", 2, 2, 4, 4, Decimal("175.5"), Decimal("175.5")),
+        (2, 2, "update", 1, 1, 2, 2, 150, 150),
+        (4, None, "insert", 0, 1, 0, 1, None, 10),
+    ]
+
+
 def test_a_dimension_with_repeated_ids_is_not_stored(spark, tmp_path, storage_dir):
     data_dir = write_tables(tmp_path, d_customer=[customer(1), customer(1, name="twin")])
     with pytest.raises(ConstraintError, match="customer_id"):
