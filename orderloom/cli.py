@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin
 
@@ -24,34 +24,41 @@ def _own_parameters(function: Callable) -> list[inspect.Parameter]:
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    names = inspect.signature(function).parameters
     for parameter in _own_parameters(function):
         kind = parameter.annotation
         if kind is Pace:
             _add_options(command, Pace)
             continue
-        many = get_origin(kind) is Sequence
-        kind = get_args(kind)[0] if many else kind
-        default = current_load_time() if parameter.name == "run_time" else parameter.default
-        required = default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=_PARSERS.get(kind, kind),
-            nargs="+" if many else None,
-            required=required,
-            default=default,
-            help=None if required or many else "default: %(default)s",
-        )
+        option = {"default": parameter.default, "type": _PARSERS.get(kind, kind)}
+        if get_origin(kind) is Sequence:
+            option |= {"nargs": "+", "type": _PARSERS.get(get_args(kind)[0], get_args(kind)[0])}
+        elif get_origin(kind) is Mapping:
+            option |= {"nargs": "+", "type": _assignment, "metavar": "KEY=VALUE"}
+        if parameter.name == "run_time":
+            option["default"] = current_load_time()
+        # A job that stamps rows changes the warehouse, which must not vanish when the job ends.
+        must_last = parameter.name == "storage_dir" and "run_time" in names
+        if must_last or option["default"] is parameter.empty:
+            option["required"] = True
+        elif "nargs" not in option:
+            option["help"] = "default: %(default)s"
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _arguments(options: argparse.Namespace, function: Callable) -> dict[str, Any]:
-    return {
-        parameter.name: (
-            Pace(**_arguments(options, Pace))
-            if parameter.annotation is Pace
-            else getattr(options, parameter.name)
-        )
-        for parameter in _own_parameters(function)
-    }
+    def value(parameter: inspect.Parameter) -> Any:
+        if parameter.annotation is Pace:
+            return Pace(**_arguments(options, Pace))
+        given = getattr(options, parameter.name)
+        return dict(given) if get_origin(parameter.annotation) is Mapping else given
+
+    return {parameter.name: value(parameter) for parameter in _own_parameters(function)}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,11 +1,20 @@
-"""The jobs by name. Each takes a session and a data folder, and returns a DataFrame."""
+"""The jobs by name. Each takes a session and the places of its tables, and returns a DataFrame."""
 
 from orderloom.audits import merges as merge_audits
 from orderloom.audits import sources as source_audits
 from orderloom.audits import staged as staged_audits
 from orderloom.audits import warehouse as warehouse_audits
 from orderloom.customers import clusters, golden_record, matching
-from orderloom.mart import changes, delta, favourites, maintenance, order_grain, refresh, report
+from orderloom.mart import (
+    changes,
+    delta,
+    favourites,
+    maintenance,
+    order_grain,
+    preview,
+    refresh,
+    report,
+)
 from orderloom.models import (
     completion_time,
     forecast,
@@ -15,17 +24,23 @@ from orderloom.models import (
     segments,
 )
 from orderloom.network import craftsmen as network
-from orderloom.plans import load, nightly
+from orderloom.plans import corrections, deliveries, load, nightly
 from orderloom.reports import buyers, craftsmen, estimates, fulfilment, revenue
 from orderloom.sources import extracts, views
 from orderloom.staging import conform, consolidate, landing, validation
+from orderloom.storage import tables
 from orderloom.streaming import feeds, upserts
 from orderloom.streaming import reports as live_reports
 from orderloom.warehouse import dimensions, fact, history, identity, onboarding, prices
 
 _ALL = (
     nightly.sources_to_report,
+    nightly.catalog_nightly_load,
     load.load_warehouse,
+    deliveries.load_pending_deliveries,
+    corrections.collapse_duplicate_dimensions,
+    corrections.recover_missing_dimensions,
+    tables.compact_table,
     views.run_sql,
     # Staging
     consolidate.consolidate_sources,
@@ -58,10 +73,11 @@ _ALL = (
     favourites.monthly_favourites_with_ties,
     # Keeping the mart current
     refresh.refresh_mart,
-    refresh.recompute_existing_customers,
-    refresh.recompute_new_customers,
+    preview.preview_mart_refresh,
+    preview.split_delta,
+    preview.recompute_existing_customers,
+    preview.recompute_new_customers,
     changes.extract_warehouse_delta,
-    changes.split_delta,
     changes.advance_watermark,
     delta.extract_mart_delta,
     delta.split_delta_by_marker,

@@ -1,6 +1,8 @@
 """The nightly run, from the raw sources to the current report."""
 
 import logging
+import re
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +11,58 @@ from orderloom.mart.load_log import LoadLog
 from orderloom.mart.refresh import refresh
 from orderloom.mart.report import MART_TABLE, REPORT_COLUMNS
 from orderloom.plans.load import load
-from orderloom.storage import Store
+from orderloom.sources import Inputs
+from orderloom.sources.schemas import SCHEMAS
+from orderloom.storage import Store, catalog
+from orderloom.warehouse.star import STAR_TABLES
 
 logger = logging.getLogger(__name__)
 
+_QUALIFIED_NAME = re.compile(r"\w+(\.\w+)+")
+
+
+def _run_night(
+    store: Store, inputs: Inputs, run_time: datetime, before_logging: Callable[[], None] | None
+) -> None:
+    star = load(store, inputs, run_time)
+    logger.info("refreshing the mart")
+    mart = store.table(MART_TABLE)
+    refresh(mart, LoadLog(store), star, run_time=run_time, before_logging=before_logging)
+
 
 def sources_to_report(
     spark: SparkSession, data_dir: str, storage_dir: str, run_time: datetime
 ) -> DataFrame:
     """Load the warehouse, refresh the mart for the customers concerned and log the load.
 
-    After a stop at any step, call it again with the same arguments. New source data needs a new
-    ``run_time``, because the refresh sees only rows stamped after the logged mark.
+    After a stop at any step, call it again with the same arguments. Once a run is logged, repeating
+    it changes nothing, and other source rows under its ``run_time`` are refused.
     """
     store = Store(spark, storage_dir)
-    log = LoadLog(store)
-    mark = log.latest().load_dttm
-    if run_time < mark:
-        raise ValueError(f"rows stamped {run_time} would never reach a mart that is at {mark}")
-    star = load(store, data_dir, run_time)
-    logger.info("refreshing the mart from the mark %s", mark)
-    mart = store.table(MART_TABLE)
-    refresh(mart, log, star, run_time=run_time)
-    return mart.read().select(*REPORT_COLUMNS)
+    _run_night(store, data_dir, run_time, None)
+    return store.table(MART_TABLE).read().select(*REPORT_COLUMNS)
+
+
+def catalog_nightly_load(
+    spark: SparkSession, tables: Mapping[str, str], mart: str, storage_dir: str, run_time: datetime
+) -> DataFrame:
+    """Do the nightly run on catalog tables, and publish warehouse and mart under catalog names.
+
+    ``tables`` gives the schema-qualified name of each of the twelve tables. Sources are read where
+    they lie. The merged tables are kept in ``storage_dir``, and their names become views of them,
+    so the files that these names first stood for stay as they are.
+    """
+    store = Store(spark, storage_dir)
+    published = {name: (tables.get(name, ""), SCHEMAS[name].names) for name in STAR_TABLES}
+    published[MART_TABLE] = mart, REPORT_COLUMNS
+    for table, (name, _) in published.items():
+        schema = name.rpartition(".")[0]
+        if not _QUALIFIED_NAME.fullmatch(name) or not spark.catalog.databaseExists(schema):
+            raise ValueError(f"{table} needs a name in an existing schema, not {name!r}")
+
+    def publish() -> None:
+        for table, (name, columns) in published.items():
+            catalog.publish(store.table(table), name, columns)
+
+    _run_night(store, tables, run_time, publish)
+    return spark.table(mart)

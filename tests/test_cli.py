@@ -32,6 +32,19 @@ def test_options_take_the_types_and_defaults_of_the_parameters():
         parse("backfill_report_periods")
 
 
+@pytest.mark.parametrize("job", ["load_warehouse", "merge_order_fact", "update_product_prices"])
+def test_a_job_that_changes_the_warehouse_needs_a_lasting_storage_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "--data-dir", "in"])
+    assert "required: --storage-dir" in capsys.readouterr().err
+
+
+def test_tables_are_named_one_by_one():
+    line = "catalog_nightly_load --tables f_order=dwh.orders a=b.c --mart m.m --storage-dir out"
+    options = build_parser().parse_args(line.split())
+    assert dict(options.tables) == {"f_order": "dwh.orders", "a": "b.c"}
+
+
 @pytest.mark.parametrize("form", ["parquet", "csv"])
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, tmp_path, form):
     data_dir, output = write_tables(tmp_path, **worked_example()), str(tmp_path / "result")

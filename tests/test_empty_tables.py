@@ -10,8 +10,9 @@ FIXED_SIZES = {"source_column_profile": 81, "approx_customer_overlap": 10}
 
 
 def needs_only_tables(name: str) -> bool:
-    _, _, *options = inspect.signature(JOBS[name]).parameters.values()
-    return name != "ingest_extract" and all(each.default is not each.empty for each in options)
+    _, place, *options = inspect.signature(JOBS[name]).parameters.values()
+    reads_tables = place.name == "data_dir" and name != "ingest_extract"
+    return reads_tables and all(each.default is not each.empty for each in options)
 
 
 def test_jobs_on_empty_tables(spark, empty_dir):
