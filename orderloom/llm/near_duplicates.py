@@ -81,7 +81,7 @@ def group_near_duplicates(
     component_id = F.when(own_id.isNotNull(), F.coalesce("found.component_id", own_id))
     return with_findings(
         docs,
-        stored(lookup(distinct_rows, labels, ["node"], "left")),
+        lookup(distinct_rows, labels, ["node"], "left"),
         n_shingles=F.col("found.n_shingles"),
         component_id=component_id,
         kept=own_id.eqNullSafe(component_id),
@@ -126,14 +126,16 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     pivot_links = lookup(pairs, sets.toDF("pivot", "pivot_set"), ["pivot"]).where(
         common * (threshold.denominator + threshold.numerator) >= both * threshold.numerator
     )
-    roots = component_roots(stored(pivot_links.select("node", "pivot")), "node", "pivot")
+    roots = component_roots(pivot_links, "node", "pivot")
 
     placed = _with_component(followers, roots)
     is_split = F.min("component") != F.max("component")
     unsettled = placed.groupBy("bucket").agg(is_split.alias("split")).where("split")
     contested = lookup(placed, unsettled, ["bucket"]).select("node", "component").distinct()
     more = remaining_links(stored(lookup(sets, contested, ["node"])), threshold)
-    return component_roots(roots.union(more), "node", "root")
+    mergers = component_roots(more, "one", "other")
+    carried_along = _with_component(roots.toDF("member", "node"), mergers)
+    return mergers.union(carried_along.select("member", "component"))
 
 
 def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:

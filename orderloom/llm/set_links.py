@@ -31,7 +31,7 @@ def remaining_links(
     """
     tiles = _tiles(_families(sets, threshold), block_shingles)
     link = partial(_link, threshold=threshold)
-    return stored(map_groups(tiles, ["family", "tile"], link, "one binary, other binary"))
+    return map_groups(tiles, ["family", "tile"], link, "one binary, other binary")
 
 
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -111,7 +111,7 @@ def _link(tile: Iterator[tuple], threshold: Fraction) -> Iterator[tuple[bytes, b
     union = sizes[:, None] + sizes - common
     linked = common * threshold.denominator >= union * threshold.numerator
     unreached = np.ones(len(sets), bool)
-    for first, root in enumerate(components):
+    for root, first in sorted(zip(components, range(len(sets)), strict=True)):
         frontier, reached = [first] if unreached[first] else [], set()
         while len(frontier):
             unreached[frontier] = False
