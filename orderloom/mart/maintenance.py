@@ -38,11 +38,12 @@ def backfill(mart: Table, star: Star, periods: Sequence[str]) -> None:
     """Rebuild the given periods (``yyyy-MM``). Other rows stay as published, even if outdated."""
     chosen = any_of(_created_in(period) for period in periods)
     active = materialize(star.orders.where(chosen).select("customer_id").distinct())
-    report = monthly_report(histories_of(star, active)).where(F.col("report_period").isin(*periods))
-    covered = mart.spark.range(1, numPartitions=1).select(
+    is_rebuilt = F.col("report_period").isin(*periods).eqNullSafe(True)
+    rows = with_provenance(monthly_report(histories_of(star, active)).where(is_rebuilt), BACKFILL)
+    months = mart.spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(periods))).alias("report_period")
     )
-    mart.rewrite(covered, lambda _: with_provenance(report, BACKFILL))
+    mart.rewrite(months, lambda stored: stored.where(~is_rebuilt).unionByName(rows))
 
 
 def repair(mart: Table, star: Star) -> DataFrame:

@@ -25,7 +25,7 @@ def replace_keys(
         if not version.folders:
             table.append(new, batch_id=batch_id)
             return
-        near = keys = (covering or new).select(key).distinct()
+        near = keys = (new if covering is None else covering).select(key).distinct()
         if version.partitioning and (column := version.partitioning.column) != key:
             old = join_null_safe(table.read(), keys, [key], "left_semi")
             near = old.select(column).union(new.select(column))

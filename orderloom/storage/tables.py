@@ -183,10 +183,11 @@ class Table:
         return [f"{write}/{name}" for name in names]
 
     def _scan(self, columns: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return _aligned(self.spark.range(0).select(), columns)
         reader = self.spark.read.schema(columns).option("basePath", f"{self.folder}/rows")
         paths = (f"{self.folder}/rows/{folder}" for folder in folders)
-        rows = reader.parquet(*paths).select(columns.names) if folders else None
-        return rows or _aligned(self.spark.range(0).select(), columns)
+        return reader.parquet(*paths).select(columns.names)
 
     def _publish(self, version: Version) -> None:
         path = f"{self.folder}/versions/{_file_name(version)}"
