@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.execution import map_groups, stored
 from orderloom.llm.minhash import overlaps
-from orderloom.operators.components import component_roots
 from orderloom.operators.joins import lookup
 
 _SETS_PER_BLOCK = 400
@@ -35,10 +34,12 @@ def remaining_links(
 
 
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep the sets that could link to another component, and name the ``family`` it would be in.
+    """Put each set in the families where it could link to another component; most are in none.
 
     With shingles ordered from rare to common, two linked sets share a shingle of their prefixes. A
-    prefix is one longer than the number of shingles that a partner may lack.
+    prefix is one longer than the number of shingles that a partner may lack. All holders of such a
+    shingle join the ``family`` of the component that has most of them, which for the shingles of
+    one set is nearly always the same.
     """
     entries = sets.select("node", "component", F.explode("set").alias("shingle"))
     holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
@@ -52,19 +53,16 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("node", "component", F.inline("prefix"))
         .where(F.col("holders") > 1)
     )
+    family = F.max(F.struct("count", "component"))["component"].alias("family")
     bridges = (
-        prefixes.groupBy("shingle")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        .where(F.col("first") != F.col("last"))
-    )
-    contacts = stored(
-        lookup(prefixes, bridges, ["shingle"]).select("node", "component", "first").distinct()
-    )
-    roots = component_roots(contacts, "component", "first").toDF("component", "root")
-    in_contact = lookup(sets, contacts.select("node").distinct(), ["node"])
-    return lookup(in_contact, roots, ["component"], "left").select(
-        F.coalesce("root", "component").alias("family"), "node", "component", "set"
+        prefixes.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(family, F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
+    memberships = lookup(prefixes, bridges, ["shingle"]).select("node", "family").distinct()
+    return lookup(sets, memberships, ["node"])
 
 
 def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
