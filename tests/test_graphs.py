@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -12,6 +13,7 @@ from orderloom.operators import cooccurrence
 from orderloom.operators.components import component_roots
 from orderloom.operators.modularity import UnsettledError, detect_communities
 from orderloom.operators.pagerank import bipartite_pagerank
+from orderloom.session import run_together
 from tests.comparison import assert_same_rows, rows_of
 from tests.marketplace import frame, order, write_tables
 
@@ -92,7 +94,8 @@ def test_craftsmen_with_the_same_customers_meet_whatever_was_bought_in_between(s
         ]
         data_dir = write_tables(tmp_path / name, f_order=orders)
         jobs = craftsman_communities, recommend_craftsmen
-        return tuple(rows_of(job(spark, data_dir)) for job in jobs)
+        found = run_together(spark, *(partial(job, spark, data_dir) for job in jobs))
+        return tuple(map(rows_of, found))
 
     communities, advice = results("apart", list)
     assert [community for maker, community, _ in communities if maker <= 2] == [1, 1]
