@@ -7,7 +7,8 @@ and with its neighbours. A run of neighbours travels as one piece of text. Bucke
 a repeat do not travel at all, and equal pieces travel once, with their number.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -24,10 +25,8 @@ from orderloom.operators.joins import join_null_safe, lookup
 
 _WINDOWS_AT_ONCE = 2**14
 _RUN_SCHEMA = "start int, windows int, anchor long, digest binary, periodic boolean"
-_RESULT_SCHEMA = (
-    "n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>,"
-    " kept_bytes binary"
-)
+_RANGES = "array<struct<start: int, end: int>>"
+_RESULT_SCHEMA = f"n_bytes long, n_removed long, removed_spans {_RANGES}, kept_bytes binary"
 
 
 def remove_repeated_passages(
@@ -47,10 +46,9 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be positive")
     texts = keyed(docs, utf8("text").alias("data"))
     ranges = _repeated_windows(texts, KEY, min_bytes, min_bytes * 2 // 3, suffixes_per_sort)
-    covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
-    spans = stored(ranges.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("spans")))
-    marked = with_findings(docs, spans, removed_spans=F.col("found.spans"))
-    cut = map_values(_cut, _RESULT_SCHEMA, utf8("text"), F.col("removed_spans"))
+    marked = with_findings(docs, stored(ranges), removed_spans=F.col("found.ranges"))
+    remove = partial(_cut, window=min_bytes)
+    cut = map_values(remove, _RESULT_SCHEMA, utf8("text"), F.col("removed_spans"))
     remaining = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
     return with_fields(marked, cut).withColumn("text", F.when(F.col("text").isNotNull(), remaining))
 
@@ -58,7 +56,7 @@ def remove_repeated_passages(
 def _repeated_windows(
     texts: DataFrame, key: Sequence[str], window: int, slack: int, per_sort: int
 ) -> DataFrame:
-    """Return ``key``, ``start`` and ``windows`` for the ranges of repeated windows in ``data``.
+    """For each ``key`` with repeated windows in its ``data``, the ``ranges`` where they start.
 
     Anchors are ``slack`` bytes shorter than the window. A very common phrase anchors too many
     different pieces for one sort. Those pieces are treated as texts and dealt out again by longer
@@ -76,23 +74,31 @@ def _repeated_windows(
     loads = pieces.groupBy("anchor").agg(F.sum("windows").alias("load"))
     is_crowded = (F.col("load") > per_sort) & F.lit(slack > 0)
     suffixes, any_crowded = loads.agg(F.sum("load"), F.bool_or(is_crowded)).first()
-    crowded = stored(loads.where(is_crowded)) if any_crowded else None
-    sortable = lookup(pieces, crowded, ["anchor"], "left_anti") if crowded else pieces
+    crowded = stored(loads.where(is_crowded)) if any_crowded else loads.limit(0)
+    sortable = lookup(pieces, crowded, ["anchor"], "left_anti")
     sort = F.pmod(F.xxhash64("anchor"), F.lit(ceil((suffixes or 1) / per_sort)))
     found = map_groups(
         sortable.select(sort.alias("sort"), "anchor", "piece", "copies", "data"),
         ["sort"],
         partial(_sort_pieces, window=window),
-        "piece binary, start int, windows int",
+        f"piece binary, ranges {_RANGES}",
     )
-    if crowded:
+    if any_crowded:
         # Two copies of a piece say all that more of them would.
         copies = F.array_repeat("data", F.least("copies", F.lit(2)).cast("int"))
         again = lookup(pieces, crowded, ["anchor"]).select("piece", F.explode(copies).alias("data"))
         found = found.unionByName(_repeated_windows(again, ["piece"], window, slack // 8, per_sort))
     places = runs.select(F.struct(*key).alias("origin"), F.col("start").alias("offset"), "digest")
-    return lookup(places, found.withColumnRenamed("piece", "digest"), ["digest"]).select(
-        "origin.*", (F.col("offset") + F.col("start")).alias("start"), "windows"
+    placed = lookup(places, found.withColumnRenamed("piece", "digest"), ["digest"])
+    starts, ends = (F.collect_set(F.col("offset") + F.col(side)) for side in ("start", "end"))
+    # Ranges never overlap, so two of them are joined by leaving out where they touch.
+    joined = F.arrays_zip(
+        F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    )
+    return (
+        placed.select("origin.*", "offset", F.inline("ranges"))
+        .groupBy(*key)
+        .agg(joined.cast(_RANGES).alias("ranges"))
     )
 
 
@@ -118,21 +124,26 @@ def _distinct_pieces(
 def _runs(texts: Iterator[tuple], window: int, anchor_bytes: int) -> Iterator[tuple]:
     """Cut each text's windows into runs with one anchor.
 
-    A run can repeat within itself only if the bytes that all its windows share occur in it twice.
+    Only periodic text keeps an anchor for longer than one occurrence of it stays in the window.
+    Such runs are cut to that length, so that they fall into a few equal pieces. A run can repeat
+    within itself only if the bytes that all its windows share occur in it twice.
     """
+    longest = window - anchor_bytes + 1
     for *key, data in texts:
         for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
             part = data[offset : offset + _WINDOWS_AT_ONCE + window - 1]
             anchors = window_anchors(part, window, anchor_bytes)
-            starts, ends = runs_of(anchors)
-            for start, end, anchor in np.column_stack([starts, ends, anchors[starts]]).tolist():
-                piece, shared = part[start : end + window - 1], part[end - 1 : start + window]
-                periodic = piece.find(shared, piece.find(shared) + 1) >= 0
-                digest = xxhash.xxh3_128_digest(piece)
-                yield *key, offset + start, end - start, anchor, digest, periodic
+            firsts, lasts = runs_of(anchors)
+            for first, last, anchor in np.column_stack([firsts, lasts, anchors[firsts]]).tolist():
+                for start in range(first, last, longest):
+                    end = min(start + longest, last)
+                    piece, shared = part[start : end + window - 1], part[end - 1 : start + window]
+                    periodic = piece.find(shared, piece.find(shared) + 1) >= 0
+                    digest = xxhash.xxh3_128_digest(piece)
+                    yield *key, offset + start, end - start, anchor, digest, periodic
 
 
-def _sort_pieces(pieces: Iterator[tuple], window: int) -> Iterator[tuple[bytes, int, int]]:
+def _sort_pieces(pieces: Iterator[tuple], window: int) -> Iterable[tuple[bytes, list]]:
     anchors, names, copies, contents = zip(*sorted(pieces), strict=True)
     windows = np.array([len(content) for content in contents]) - window + 1
     owner = np.repeat(np.arange(len(windows)), windows)
@@ -140,19 +151,21 @@ def _sort_pieces(pieces: Iterator[tuple], window: int) -> Iterator[tuple[bytes,
     repeated = repeated_suffixes(
         b"".join(contents), starts, np.array(copies)[owner], np.array(anchors)[owner], window
     )
-    first_suffix = windows.cumsum() - windows
+    first_suffix, ranges = windows.cumsum() - windows, defaultdict(list)
     for start, end in zip(*runs_of(2 * owner + repeated), strict=True):
         if repeated[start]:
-            yield names[owner[start]], int(start - first_suffix[owner[start]]), int(end - start)
+            first = first_suffix[owner[start]]
+            ranges[names[owner[start]]].append((int(start - first), int(end - first)))
+    return ranges.items()
 
 
-def _cut(texts: Iterator[tuple]) -> Iterator[tuple]:
-    for data, spans in texts:
+def _cut(texts: Iterator[tuple], window: int) -> Iterator[tuple]:
+    for data, ranges in texts:
         removed, kept, position = [], [], 0
-        for span in spans or ():
-            if not removed or span["start"] > position:
-                kept.append(data[position : span["start"]])
-                removed.append(span)
-            position = removed[-1]["end"] = max(position, span["end"])
+        for starts in ranges or ():
+            if not removed or starts["start"] > position:
+                kept.append(data[position : starts["start"]])
+                removed.append({"start": starts["start"]})
+            position = removed[-1]["end"] = starts["end"] + window - 1
         remaining = b"".join([*kept, data[position:]])
         yield len(data), len(data) - len(remaining), removed, remaining

@@ -99,6 +99,12 @@ def test_a_crowded_anchor_is_dealt_out_again_and_loses_nothing(spark, monkeypatc
     assert search.call_count > 1
 
 
+def test_periodic_texts_of_all_lengths_fall_into_few_pieces():
+    texts = [(length, b"a" * length) for length in range(40, 1_000)]
+    pieces = {run[4]: run[2] for run in repeated_passages._runs(texts, window=40, anchor_bytes=31)}
+    assert sorted(pieces.values()) == list(range(1, 11))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
