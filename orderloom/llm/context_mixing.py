@@ -8,8 +8,7 @@ updated with it.
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
-from math import log
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -18,6 +17,7 @@ ORDERS = (3, 5)
 
 CONTEXTS = len(ORDERS) + 1
 
+_FOLDED = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5).lower()
 _SPAN_BYTES = 2**13
 # Blocks of decisions grow, because most is learned about a document at its start.
 _FIRST_BLOCK, _LARGEST_BLOCK = 2**12, 2**14
@@ -28,11 +28,12 @@ _EVERY_BYTE = 0x0101010101010101
 _ONES, _SPACES, _TOP_BITS = (np.uint64(byte * _EVERY_BYTE) for byte in (1, ord(" "), 128))
 
 _PRIOR_COUNT = 0.4
-_LOGIT_SCALE = 2560
+_LOGIT_STEP = 1 / 40
 _MAX_LOGIT = 12
 # A context's confidence is 0 to 3: how many of these counts it has reached.
 _CONFIDENCE_STEPS = (1, 8, 128)
-_GATES = 4**CONTEXTS
+_GATE_BITS = 2 * CONTEXTS
+_GATES = 2**_GATE_BITS
 _MAP_STEPS = 2 * _MAX_LOGIT + 1
 _MIXER_DAMPING = 200
 _MAP_DAMPING = 50
@@ -41,7 +42,8 @@ _MAX_WEIGHT_STEP = 0.05
 
 def normalise(text: bytes) -> bytes:
     """The words, with A to Z lowered, separated by spaces and closed by a line feed as end mark."""
-    return b" ".join(text.lower().split()) + b"\n"
+    folded = text.translate(_FOLDED).strip()
+    return (b" ".join(folded.split()) if b"  " in folded else folded) + b"\n"
 
 
 class Coder:
@@ -60,27 +62,32 @@ class Coder:
         """Yield, block by block, the bits of a text after each context's slots for them."""
         size = _FIRST_BLOCK
         for contexts, pairs in self._spans(text):
-            lengths, steps = self._spell(pairs)
-            slots = (contexts + self._table_starts).repeat(lengths, axis=1)
+            owners, steps = self._spell(pairs)
+            slots = pick(contexts + self._table_starts, owners)
             slots += (steps >> 1).astype(np.intp)
             while len(steps):
                 yield slots[:, :size], steps[:size] & 1
                 slots, steps, size = slots[:, size:], steps[size:], min(2 * size, _LARGEST_BLOCK)
 
-    def count(self, texts: Iterable[bytes], counts: np.ndarray) -> None:
+    def count(self, texts: Sequence[bytes], counts: np.ndarray) -> None:
         """Add the decisions of ``texts`` to ``counts``, which has two counters for each slot.
 
         Equal bytes in equal contexts are counted first, so that each is spelled out only once.
         """
-        spans = (span for text in texts for span in self._spans(text))
-        events = np.concatenate([contexts << 16 | pairs for contexts, pairs in spans], axis=1)
+        events, filled = np.empty((CONTEXTS, sum(map(len, texts))), np.int64), 0
+        for contexts, pairs in (span for text in texts for span in self._spans(text)):
+            contexts <<= 16
+            np.bitwise_or(contexts, pairs, out=events[:, filled : filled + len(pairs)])
+            filled += len(pairs)
         for table_start, own in zip(self._table_starts, events, strict=True):
             own.sort()
             firsts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
             distinct, uses = own[firsts], np.diff(firsts, append=len(own)).astype(counts.dtype)
-            lengths, steps = self._spell(distinct & 0xFFFF)
-            counters = (2 * ((distinct >> 16) + table_start)).repeat(lengths) + steps
-            np.add.at(counts, counters, uses.repeat(lengths))
+            for start in range(0, len(distinct), _SPAN_BYTES):
+                part = slice(start, start + _SPAN_BYTES)
+                owners, steps = self._spell(distinct[part] & 0xFFFF)
+                counters = pick(2 * ((distinct[part] >> 16) + table_start), owners) + steps
+                np.add.at(counts, counters, pick(uses[part], owners))
 
     def _spans(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each byte of bounded parts: its hashed contexts, and itself with its predecessor."""
@@ -99,11 +106,14 @@ class Coder:
             yield contexts.view(np.int64), windows.view(np.int64) & 0xFFFF
 
     def _spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The length of each pair's code, and the steps of all these codes in a row."""
+        """The steps of all the pairs' codes in a row, after the place of the pair of each."""
         lengths = pick(self._lengths, pairs)
-        places = (pick(self._ends, pairs) - lengths.cumsum()).repeat(lengths)
+        ends = lengths.cumsum()
+        owners = np.zeros(ends[-1], np.intp)
+        owners[ends[:-1]] = 1
+        places = pick(pick(self._ends, pairs) - ends, owners.cumsum(out=owners))
         places += np.arange(len(places))
-        return lengths, pick(self._steps, places)
+        return owners, pick(self._steps, places)
 
 
 def pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -120,7 +130,7 @@ def as_predictions(counts: np.ndarray) -> np.ndarray:
     packed = np.empty(counts.shape[:-1], np.int16)
     for context, (zeros, ones) in enumerate(counts.transpose(0, 2, 1)):
         logits = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        steps = np.rint(logits.clip(-_MAX_LOGIT, _MAX_LOGIT) * (_LOGIT_SCALE / _GATES))
+        steps = np.rint(logits.clip(-_MAX_LOGIT, _MAX_LOGIT) / _LOGIT_STEP)
         confidence = np.searchsorted(_CONFIDENCE_STEPS, zeros + ones, side="right")
         packed[context] = steps * _GATES + (confidence << 2 * context)
     return packed
@@ -140,35 +150,37 @@ class Mixer:
     def code(self, predictions: np.ndarray, bits: np.ndarray) -> float:
         """Learn from the previous block, and return how many bits this one costs."""
         self.learn()
-        gates = np.bitwise_or.reduce(predictions) & (_GATES - 1)
-        inputs = (predictions & -_GATES).astype(np.float32)
-        inputs *= 1 / _LOGIT_SCALE
-        mixed = np.einsum("cn,cn->n", pick(self._weights, gates), inputs)
-        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
-        cells = (gates * _MAP_STEPS + (mixed + _MAX_LOGIT).astype(np.int16)).astype(np.intp)
-        refined = mixed + pick(self._corrections, cells)
-        self._lesson = inputs, gates, cells, mixed, refined, bits
-        return float(np.log1p(np.exp(refined * (1 - 2 * bits))).sum()) / log(2)
+        gates = (np.bitwise_or.reduce(predictions) & (_GATES - 1)).astype(np.intp)
+        inputs = (predictions >> _GATE_BITS).astype(np.float32)
+        weighted = pick(self._weights * _LOGIT_STEP, gates)
+        weighted *= inputs
+        logits = weighted.sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        cells = ((logits + _MAX_LOGIT).astype(np.int32) << _GATE_BITS).astype(np.intp)
+        cells += gates
+        logits += pick(self._corrections, cells)
+        away_from_outcome = (1 - 2 * bits).astype(np.float32)
+        logits *= away_from_outcome
+        surprises = np.exp(logits, out=logits)
+        surprises += 1
+        self._lesson = inputs, gates, cells, away_from_outcome, surprises
+        return float(np.log2(surprises).sum())
 
     def learn(self) -> None:
         """Take a gradient step on the last block, averaged over each weight's uses and damped."""
         if self._lesson is None:
             return
-        (inputs, gates, cells, mixed, refined, bits), self._lesson = self._lesson, None
-        gates, bits, size = gates.astype(np.intp), bits.astype(np.float32), len(self._corrections)
-        uses = np.bincount(cells, minlength=size)
-        inputs *= bits - _squash(mixed)
+        (inputs, gates, cells, away_from_outcome, surprises), self._lesson = self._lesson, None
+        # A surprise is one over the probability that the outcome was given.
+        errors = away_from_outcome / surprises - away_from_outcome
+        uses = np.bincount(cells, minlength=len(self._corrections))
+        inputs *= errors
         steps = np.array([np.bincount(gates, gradient, _GATES) for gradient in inputs], np.float32)
-        steps /= uses.reshape(_GATES, -1).sum(axis=1) + _MIXER_DAMPING
+        steps *= _LOGIT_STEP / (uses.reshape(-1, _GATES).sum(axis=0) + _MIXER_DAMPING)
         self._weights = self._weights + steps.clip(-_MAX_WEIGHT_STEP, _MAX_WEIGHT_STEP)
-        shifts = np.bincount(cells, bits - _squash(refined), size) / (uses + _MAP_DAMPING)
+        shifts = np.bincount(cells, errors, len(uses)) / (uses + _MAP_DAMPING)
         self._corrections = self._corrections + shifts.astype(np.float32)
 
 
-def _squash(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))
-
-
 def _huffman_paths(byte_counts: np.ndarray) -> list[list[int]]:
     """For each byte, its steps from the root: twice the node's number, plus the bit taken.
 
