@@ -27,6 +27,7 @@ _ORDER_MASKS = np.array([[256**order - 1] for order in ORDERS], np.uint64)
 _EVERY_BYTE = 0x0101010101010101
 _ONES, _SPACES, _TOP_BITS = (np.uint64(byte * _EVERY_BYTE) for byte in (1, ord(" "), 128))
 
+_SLOTS_AT_ONCE = 2**16
 _PRIOR_COUNT = 0.4
 _LOGIT_STEP = 1 / 40
 _MAX_LOGIT = 12
@@ -51,6 +52,7 @@ class Coder:
 
     def __init__(self, pair_counts: np.ndarray, table_bits: int) -> None:
         self.shape = (CONTEXTS, 2**table_bits + _NODES)
+        self.slots = CONTEXTS * self.shape[1]
         self._hash_shift = np.uint64(64 - table_bits)
         self._table_starts = np.arange(CONTEXTS)[:, None] * self.shape[1]
         paths = [path for followers in pair_counts for path in _huffman_paths(followers)]
@@ -69,8 +71,8 @@ class Coder:
                 yield slots[:, :size], steps[:size] & 1
                 slots, steps, size = slots[:, size:], steps[size:], min(2 * size, _LARGEST_BLOCK)
 
-    def count(self, texts: Sequence[bytes], counts: np.ndarray) -> None:
-        """Add the decisions of ``texts`` to ``counts``, which has two counters for each slot.
+    def count(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield counters, of which each slot has two, with what the ``texts`` add to them.
 
         Equal bytes in equal contexts are counted first, so that each is spelled out only once.
         """
@@ -82,12 +84,12 @@ class Coder:
         for table_start, own in zip(self._table_starts, events, strict=True):
             own.sort()
             firsts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-            distinct, uses = own[firsts], np.diff(firsts, append=len(own)).astype(counts.dtype)
+            distinct, uses = own[firsts], np.diff(firsts, append=len(own)).astype(np.uint32)
             for start in range(0, len(distinct), _SPAN_BYTES):
                 part = slice(start, start + _SPAN_BYTES)
                 owners, steps = self._spell(distinct[part] & 0xFFFF)
                 counters = pick(2 * ((distinct[part] >> 16) + table_start), owners) + steps
-                np.add.at(counts, counters, pick(uses[part], owners))
+                yield counters, pick(uses[part], owners)
 
     def _spans(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each byte of bounded parts: its hashed contexts, and itself with its predecessor."""
@@ -121,18 +123,20 @@ def pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, axis=-1, mode="wrap")
 
 
-def as_predictions(counts: np.ndarray) -> np.ndarray:
-    """Pack counts of zeros and ones, by context and slot, into 16 bits each.
+def as_predictions(counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Pack each slot's counts of zeros and ones into 16 bits, given the context that it is of.
 
     The upper bits are the log odds. In the lower ones each context has a place of its own for its
     confidence, so that those of a decision's predictions combine into the number of its gate.
     """
-    packed = np.empty(counts.shape[:-1], np.int16)
-    for context, (zeros, ones) in enumerate(counts.transpose(0, 2, 1)):
+    packed = np.empty(len(counts), np.int16)
+    for start in range(0, len(counts), _SLOTS_AT_ONCE):
+        part = slice(start, start + _SLOTS_AT_ONCE)
+        zeros, ones = counts[part].T
         logits = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
         steps = np.rint(logits.clip(-_MAX_LOGIT, _MAX_LOGIT) / _LOGIT_STEP)
         confidence = np.searchsorted(_CONFIDENCE_STEPS, zeros + ones, side="right")
-        packed[context] = steps * _GATES + (confidence << 2 * context)
+        packed[part] = steps * _GATES + (confidence << 2 * contexts[part])
     return packed
 
 

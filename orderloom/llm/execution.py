@@ -59,9 +59,13 @@ def map_partitions(rows: DataFrame, function: RowFunction, schema: str) -> DataF
 
 
 def map_groups(
-    rows: DataFrame, key: Sequence[str], function: RowFunction, schema: str
+    rows: DataFrame,
+    key: Sequence[str],
+    function: RowFunction,
+    schema: str,
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Stream each group's rows, without the ``key`` columns, through ``function``."""
+    """Stream each group's rows in ``order``, without the ``key`` columns, through ``function``."""
     width = len(key)
 
     def by_group(ordered: Iterator[tuple]) -> Iterator[tuple]:
@@ -69,7 +73,8 @@ def map_groups(
             yield from function(row[width:] for row in group)
 
     key_first = rows.select(*key, *(name for name in rows.columns if name not in key))
-    return map_partitions(key_first.repartition(*key).sortWithinPartitions(*key), by_group, schema)
+    grouped = key_first.repartition(*key).sortWithinPartitions(*key, *order)
+    return map_partitions(grouped, by_group, schema)
 
 
 def in_batches(texts: Iterable[bytes], batch_bytes: int) -> Iterator[list[bytes]]:

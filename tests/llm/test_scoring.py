@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from copy import copy
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from orderloom.llm.context_mixing import normalise, pick
 from orderloom.llm.queries import language_model_scores
-from orderloom.llm.scoring import score_documents, train_language_model
+from orderloom.llm.scoring import score_documents, table_bits_for, train_language_model
 from orderloom.llm.unigrams import score_unigrams
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import (
@@ -39,9 +40,14 @@ def unigram_scores(docs: list[tuple], training: list[tuple]) -> list[tuple]:
     ]
 
 
+@cache
+def predictions(model) -> np.ndarray:
+    return model.predictions()
+
+
 def block_costs(model, text: bytes) -> list[float]:
     mixer, blocks = copy(model.mixer), model.coder.decisions(text)
-    return [mixer.code(pick(model.predictions, slots), bits) for slots, bits in blocks]
+    return [mixer.code(pick(predictions(model), slots), bits) for slots, bits in blocks]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +79,8 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, words):
 def test_counting_in_bulk_equals_counting_every_decision(model):
     texts = [normalise((text or "").encode()) for _, text in odd_documents()]
     bulk, single = np.zeros((2, np.prod(model.coder.shape) * 2), np.uint32)
-    model.coder.count(texts, bulk)
+    for places, uses in model.coder.count(texts):
+        np.add.at(bulk, places, uses)
     for text in texts:
         for slots, bits in model.coder.decisions(text):
             np.add.at(single, (2 * slots + bits).ravel(), np.uint32(1))
@@ -83,7 +90,7 @@ def test_counting_in_bulk_equals_counting_every_decision(model):
 def test_the_mixer_adapts_to_an_unfamiliar_document(model):
     text = prose("foreign", 4000, syllables=("ak", "ol", "im", "rot")).encode()
     without_learning = sum(
-        copy(model.mixer).code(pick(model.predictions, slots), bits)
+        copy(model.mixer).code(pick(predictions(model), slots), bits)
         for slots, bits in model.coder.decisions(text)
     )
     assert sum(block_costs(model, text)) < 0.9 * without_learning
@@ -91,7 +98,7 @@ def test_the_mixer_adapts_to_an_unfamiliar_document(model):
 
 def test_training_does_not_depend_on_partitioning(spark, model):
     again = train_language_model(table(spark, TRAINING[::-1]).repartition(3), table_bits=16)
-    assert np.array_equal(again.predictions, model.predictions)
+    assert np.array_equal(predictions(again), predictions(model))
     assert block_costs(again, b"kalo mine\n") == block_costs(model, b"kalo mine\n")
 
 
@@ -109,6 +116,21 @@ def test_familiar_text_is_cheap_and_odd_rows_get_a_score(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_a_model_that_is_too_large_to_broadcast_gives_the_same_scores(spark, model):
+    docs = with_clashes(table(spark, odd_documents()), "score")
+    joined = score_documents(docs, model, max_broadcast_slots=0, block_bytes=40_000).collect()
+    assert_same_rows(joined, score_documents(docs, model).collect())
+    assert_clashes_survive(joined)
+    assert score_documents(table(spark, []), model, max_broadcast_slots=0).collect() == []
+
+
+def test_the_tables_grow_with_the_corpus_beyond_any_memory(spark):
+    assert [table_bits_for(size) for size in (0, 1e9, 3e10, 1e12, 1e14)] == [21, 21, 24, 26, 30]
+    huge = train_language_model(table(spark, TRAINING), table_bits=36)
+    scored = score_documents(table(spark, [(1, prose("unseen", 300))]), huge)
+    assert scored.first().bits_per_byte < 1.6
+
+
 def test_an_untrained_model_needs_eight_bits_a_byte(spark):
     blank = train_language_model(table(spark, []), table_bits=8)
     scored = score_documents(table(spark, [(1, "abc")]), blank)
