@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.execution import map_groups, stored
 from orderloom.llm.text import or_empty
-from orderloom.llm.tokens import count_tokens
+from orderloom.llm.tokens import count_tokens, tokenize
 
 _PLACEMENT_SCHEMA = (
     "doc_id long, piece long, n_tokens long, source string, cluster long,"
@@ -32,10 +32,48 @@ def pack_documents(
     near-duplicate detection. Without it, equal texts form the clusters. A null or empty text is
     just its end-of-text token and belongs to no cluster. Other columns are ignored.
     """
-    same_text = F.when(or_empty("text") != "", F.xxhash64("text"))
-    clusters = F.col(cluster) if cluster else same_text
-    labelled = docs.select("doc_id", "source", clusters.alias("cluster"), "text")
-    return pack_sequences(count_tokens(labelled, vocabulary), capacity)
+    return pack_sequences(count_tokens(_labelled(docs, cluster), vocabulary), capacity)
+
+
+def training_sequences(
+    docs: DataFrame,
+    capacity: int = 2048,
+    cluster: str | None = None,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Pack documents by the rules of ``pack_documents``, and return the sequences themselves.
+
+    A row has its ``sequence_id`` and its ``tokens``, without padding. ``doc_ids`` and ``offsets``
+    tell where each piece is from and where it starts, which is what an attention mask needs. Every
+    token of every row is in exactly one sequence, even if ids repeat or are null.
+    """
+    # Once stored, the numbers name the same rows however often a task is repeated.
+    rows = stored(
+        tokenize(_labelled(docs, cluster), vocabulary).select(
+            F.monotonically_increasing_id().alias("doc_id"),
+            F.col("doc_id").alias("given_id"),
+            "source",
+            "cluster",
+            "tokens",
+            F.size("tokens").alias("n_tokens"),
+        )
+    )
+    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(capacity))
+    cuts = F.transform(starts, lambda start: F.slice("tokens", start, capacity))
+    pieces = rows.select("doc_id", "given_id", F.posexplode(cuts).alias("piece", "tokens"))
+    content = F.sort_array(F.collect_list(F.struct("sequence_offset", "given_id", "tokens")))
+    return (
+        pack_sequences(rows, capacity)
+        .join(pieces, ["doc_id", "piece"])
+        .groupBy("sequence_id")
+        .agg(content.alias("content"))
+        .select(
+            "sequence_id",
+            F.flatten("content.tokens").alias("tokens"),
+            F.col("content.given_id").alias("doc_ids"),
+            F.col("content.sequence_offset").alias("offsets"),
+        )
+    )
 
 
 def pack_sequences(sized: DataFrame, capacity: int = 2048, shard_pieces: int = 10_000) -> DataFrame:
@@ -122,6 +160,12 @@ def best_fit(
             bins.setdefault(left, {}).setdefault(held | bitmap, []).append(number)
 
 
+def _labelled(docs: DataFrame, cluster: str | None) -> DataFrame:
+    same_text = F.when(or_empty("text") != "", F.xxhash64("text"))
+    clusters = F.col(cluster) if cluster else same_text
+    return docs.select("doc_id", "source", clusters.alias("cluster"), "text")
+
+
 def _pack_shard(pieces: Iterator[tuple], capacity: int) -> Iterator[tuple]:
     def longest_first(row: tuple) -> tuple:
         doc_id, piece, n_tokens, source, cluster, _ = row

@@ -1,13 +1,14 @@
-"""Counting the tokens that a byte-level BPE vocabulary makes of each document."""
+"""The tokens that a byte-level BPE vocabulary makes of each document."""
 
 import os
 import re
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderloom.llm.execution import map_values
 from orderloom.llm.text import utf8
@@ -27,16 +28,17 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ``vocabulary`` is a tiktoken rank file on the submitting machine, by default
     ``DEFAULT_VOCABULARY`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    rank_file = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    count = _from_tokens(docs, vocabulary, lambda runs: sum(map(len, runs)), "long")
+    return docs.withColumn("n_tokens", count)
 
-    def count(texts: Iterator[tuple[bytes]]) -> Iterator[tuple[int]]:
-        encode = load_encoding(rank_file.value).encode_ordinary
-        for (text,) in texts:
-            stretches = _stretches(text.decode(errors="replace"))
-            yield (sum(len(encode(stretch)) for stretch in stretches) + 1,)
 
-    return docs.withColumn("n_tokens", map_values(count, "n long", utf8("text"))["n"])
+def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add or replace the ``tokens`` that ``count_tokens`` counts.
+
+    The end-of-text token has the first id after those of the vocabulary.
+    """
+    tokens = _from_tokens(docs, vocabulary, lambda runs: [*chain.from_iterable(runs)], "array<int>")
+    return docs.withColumn("tokens", tokens)
 
 
 def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
@@ -46,6 +48,25 @@ def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _from_tokens(
+    docs: DataFrame,
+    vocabulary: str | None,
+    combine: Callable[[Iterator[list[int]]], object],
+    kind: str,
+) -> Column:
+    """The value of type ``kind`` that ``combine`` makes of each text's runs of tokens."""
+    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    rank_file = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+
+    def encode(texts: Iterator[tuple[bytes]]) -> Iterator[tuple]:
+        encoding = load_encoding(rank_file.value)
+        for (text,) in texts:
+            runs = map(encoding.encode_ordinary, _stretches(text.decode(errors="replace")))
+            yield (combine(chain(runs, [[encoding.n_vocab]])),)
+
+    return map_values(encode, f"value {kind}", utf8("text"))["value"]
+
+
 def _stretches(text: str) -> Iterator[str]:
     """Cut a long text at word ends, which changes no token.
 
