@@ -113,6 +113,26 @@ def index_captures(entries: DataFrame) -> DataFrame:
     )
 
 
+def restore_pages(entries: DataFrame) -> DataFrame:
+    """Turn the responses and revisits of ``read_archives`` into ``page_id``, ``url`` and ``html``.
+
+    A revisit gets the payload of its response, or null if that is not among the entries. Payloads
+    are read as UTF-8, with U+FFFD for other bytes. Gaps and other kinds of record are left out.
+    """
+    captures = stored(entries.where(F.col("record_type").isin(RESPONSE, REVISIT)))
+    responses = captures.where(F.col("record_type") == RESPONSE)
+    revisits = captures.where(F.col("record_type") == REVISIT).drop("payload")
+    # Only the payloads that are revisited need to be grouped and joined.
+    revisited = lookup(
+        responses.select(F.col("record_id").alias("refers_to_record"), "payload"),
+        revisits.select("refers_to_record").distinct(),
+        ["refers_to_record"],
+    ).dropDuplicates(["refers_to_record"])
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    resolved = lookup(revisits, revisited, ["refers_to_record"], "left")
+    return responses.unionByName(resolved).select("page_id", "url", html)
+
+
 def _chunks(captures: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]:
     pending = bytearray()
     for capture in captures:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm.queries import warc_round_trip
-from orderloom.llm.warc import index_captures, read_archives, write_archives
+from orderloom.llm.warc import index_captures, read_archives, restore_pages, write_archives
 from orderloom.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, read_rows, table, with_clashes, write_table
@@ -118,6 +118,14 @@ def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     assert dict(index.select("page_id", "refers_to").collect()) == {0: None, 1: None, 2: None, 3: 2}
 
 
+def test_revisited_pages_are_restored_unless_their_response_is_lost(spark, tmp_path):
+    pages = [(1, "u", "é"), (1, "u", "é"), (2, "v", "é"), (None, None, "é"), (3, "w", "")]
+    write_archives(table(spark, pages, PAGE), str(tmp_path / "out"), NOON)
+    entries = read_archives(spark, str(tmp_path / "out"))
+    assert_same_rows(restore_pages(entries).collect(), pages)
+    assert_same_rows(restore_pages(entries.where("page_id = 2")).collect(), [(2, "v", None)])
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert warc_round_trip(spark, write_table(tmp_path, "pages", [], PAGE)).collect() == []
 
