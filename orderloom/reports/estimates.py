@@ -70,14 +70,24 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketched = F.percentile_approx("spend", list(PERCENTILES.values()), QUANTILE_ACCURACY)
     estimates = spends.groupBy("report_period").agg(sketched.alias("estimates"))
 
-    def nearest_spend(place: int) -> Column:
-        """The sketch works in doubles, so a huge estimate is not quite any of the spends."""
-        distance = F.abs(F.col("spend") - F.col("estimates")[place])
-        return F.min(F.struct(distance, "spend"))["spend"]
-
-    found = (nearest_spend(place).alias(f"{name}_spend") for place, name in enumerate(PERCENTILES))
-    by_period = lookup(spends, estimates, ["report_period"]).groupBy("report_period")
-    return by_period.agg(F.count("*").alias("q_spends"), *found)
+    # The sketch works in doubles, so a huge estimate is not quite any of the spends. The nearest
+    # is one of its two neighbours, which a running minimum and maximum find without sorting.
+    spend, neighbours, found = F.col("spend"), [], []
+    for place, name in enumerate(PERCENTILES):
+        estimate = F.col("estimates")[place]
+        neighbours += [
+            F.max(estimate).alias(name),
+            F.max(F.when(spend <= estimate, spend)).alias(f"{name}_below"),
+            F.min(F.when(spend >= estimate, spend)).alias(f"{name}_above"),
+        ]
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        above_is_nearer = below.isNull() | (above - F.col(name) < F.col(name) - below)
+        found.append(F.when(above_is_nearer, above).otherwise(below).alias(f"{name}_spend"))
+
+    # There is one estimate a month. A shuffle would send all spends to the task that has ``all``.
+    by_period = lookup(spends, F.broadcast(estimates), ["report_period"]).groupBy("report_period")
+    counted = by_period.agg(F.count("*").alias("q_spends"), *neighbours)
+    return counted.select("report_period", "q_spends", *found)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

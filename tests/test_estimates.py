@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.reports import estimates
 from orderloom.statements import statement
-from tests.comparison import query
+from tests.comparison import plan_of, query
 from tests.marketplace import customer, order, product, write_tables
 
 
@@ -52,6 +52,12 @@ def test_a_spend_too_large_for_a_double_is_still_returned_exactly(spark, tmp_pat
     assert {value for row in found for value in row[2:]} == {Decimal("1009999999999998.99")}
 
 
+def test_spends_are_neither_sorted_nor_brought_together_by_period(spark, awkward_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(estimates.approx_spend_quantiles(spark, awkward_dir))
+    assert "Sort" not in plan and "BroadcastHashJoin" in plan
+
+
 def check_heavy_keys(spark, data_dir):
     rows = estimates.approx_heavy_keys(spark, data_dir).collect()
     found = {(column, key): orders for column, key, orders in rows}
