@@ -11,7 +11,8 @@ from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.ranking import tied_winners, top_ranks
 from orderloom.operators.running import number_rows, running_totals
 from orderloom.sources import read_sources
-from orderloom.staging.consolidate import consolidate
+from orderloom.staging.consolidate import CLUSTERING, consolidate, stage_orders
+from orderloom.storage import Store
 from orderloom.warehouse.star import CUSTOMER, Star
 from tests.comparison import plan_of, rows_of
 from tests.marketplace import frame
@@ -101,3 +102,18 @@ def test_one_dimension_is_consolidated_without_the_columns_of_the_others(spark,
 def test_the_mark_reaches_the_scans(spark, small_dir):
     for new_rows in Star.read(spark, small_dir).after(MARK):
         assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(load_dttm", plan_of(new_rows))
+
+
+@pytest.mark.parametrize("per_task", [1, 200])
+def test_staged_records_that_share_texts_lie_together(spark, awkward_dir, monkeypatch, per_task):
+    monkeypatch.setattr("orderloom.staging.consolidate.RECORDS_PER_TASK", per_task)
+    sources = read_sources(spark, awkward_dir)
+    if per_task == 1:
+        wide = sources["src1_wide"]
+        sources = {name: rows.limit(0) for name, rows in sources.items()}
+        sources["src1_wide"] = spark.createDataFrame(wide.take(4) * 2, wide.schema)
+    staged = stage_orders(Store(spark), sources)
+    assert rows_of(staged) == rows_of(consolidate(sources))
+    files = (spark.read.parquet(path).select(*CLUSTERING) for path in sorted(staged.inputFiles()))
+    in_order = staged.select(*CLUSTERING).orderBy(*CLUSTERING).collect()
+    assert [row for rows in files for row in rows.collect()] == in_order
