@@ -10,6 +10,7 @@ from orderloom.operators.joins import flag_found
 from orderloom.operators.upsert import INSERT
 from orderloom.sources.schemas import CUSTOMER_COLUMNS, STAMP
 from orderloom.storage import Store, Table
+from orderloom.storage.tables import worth_gathering
 from orderloom.warehouse.star import Star, priced
 
 MART_TABLE = "customer_report"
@@ -65,7 +66,8 @@ def with_provenance(report: DataFrame, action: Column | str, run: int | None = N
 def rebuild(mart: Table, star: Star, run: int | None = None) -> DataFrame:
     """Replace the whole mart with the report over ``star`` and return it as stored."""
     rows = with_provenance(monthly_report(star), INSERT, run)
-    return mart.partitioned_by("report_period").replace(rows)
+    # A shuffle by period would carry each customer's texts once for every month.
+    return mart.partitioned_by("report_period").replace(rows, gather=worth_gathering(star.orders))
 
 
 def stored_report(store: Store, star: Star) -> DataFrame:

@@ -27,6 +27,9 @@ from orderloom.storage.scratch import scratch_folder
 
 Check = Callable[[DataFrame], None]
 
+SMALL_TABLE_ROWS = 500_000
+SMALL_FILE_ROWS = 500
+
 
 @dataclass(frozen=True)
 class Version:
@@ -55,6 +58,9 @@ class Table:
     Every write takes an optional ``batch_id``. A write that repeats the last id is skipped, which
     makes the batch that a stream replays after a restart harmless. A ``check`` sees the written
     rows before they become part of the table; if it raises, nothing changes.
+
+    A write shuffles the rows of each partition together, so that it gets few files. Without
+    ``gather``, every task writes its own rows instead, into a file per partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
@@ -90,11 +96,17 @@ class Table:
             self.replace(rows)
 
     def replace(
-        self, rows: DataFrame, *, check: Check | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        check: Check | None = None,
+        batch_id: int | None = None,
+        gather: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         current = self.version()
-        self._write(Version(current.number, batch_id=current.batch_id), rows, (), check, batch_id)
+        emptied = Version(current.number, batch_id=current.batch_id)
+        self._write(emptied, rows, (), check, batch_id, gather)
         return self.read()
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
@@ -108,12 +120,13 @@ class Table:
         *,
         check: Check | None = None,
         batch_id: int | None = None,
+        gather: bool = True,
     ) -> None:
         """Apply ``change`` to the partitions into which ``near`` falls. Others keep their files."""
         current = self.version()
         outdated = _folders_near(current, near)
         changed = change(self._scan(current.columns, outdated))
-        self._write(current, changed, outdated, check, batch_id)
+        self._write(current, changed, outdated, check, batch_id, gather)
 
     def compact(self) -> None:
         """Write the table anew, which merges small files and fits id ranges to its present size."""
@@ -152,6 +165,7 @@ class Table:
         outdated: Iterable[str],
         check: Check | None,
         batch_id: int | None,
+        gather: bool = True,
     ) -> None:
         if batch_id is not None and batch_id == base.batch_id:
             return
@@ -165,7 +179,9 @@ class Table:
         path = f"{self.folder}/rows/{write}"
         if partitioning:
             name = partitioning.name
-            grouped = rows.withColumn(name, partitioning.value).hint("rebalance", name)
+            grouped = rows.withColumn(name, partitioning.value)
+            if gather:
+                grouped = grouped.hint("rebalance", name)
             grouped.write.partitionBy(name).parquet(path)
         else:
             rows.write.parquet(path)
@@ -218,6 +234,11 @@ def compact_table(spark: SparkSession, storage_dir: str, name: str) -> DataFrame
     return table.read()
 
 
+def worth_gathering(rows: DataFrame) -> bool:
+    """Tell whether stored ``rows`` are so few, or their files so small, that a shuffle pays."""
+    return rows.count() < max(SMALL_TABLE_ROWS, SMALL_FILE_ROWS * len(rows.inputFiles()))
+
+
 def _folders_near(version: Version, near: DataFrame | None) -> list[str]:
     if near is None or not version.partitioning:
         return version.folders

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.defaults import MARK
-from orderloom.mart.report import monthly_report
+from orderloom.mart.report import REPORT_COLUMNS, monthly_report, rebuild
 from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.ranking import tied_winners, top_ranks
 from orderloom.operators.running import number_rows, running_totals
@@ -117,3 +117,14 @@ def test_staged_records_that_share_texts_lie_together(spark, awkward_dir, monkey
     files = (spark.read.parquet(path).select(*CLUSTERING) for path in sorted(staged.inputFiles()))
     in_order = staged.select(*CLUSTERING).orderBy(*CLUSTERING).collect()
     assert [row for rows in files for row in rows.collect()] == in_order
+
+
+def test_a_large_mart_is_stored_without_a_shuffle_by_period(
+    spark, awkward_dir, monkeypatch, written_plans
+):
+    monkeypatch.setattr("orderloom.storage.tables.SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr("orderloom.storage.tables.SMALL_FILE_ROWS", 0)
+    star = Star.read(spark, awkward_dir)
+    stored = rebuild(Store(spark).table("mart"), star)
+    assert "REBALANCE" not in written_plans[-1][0]
+    assert rows_of(stored.select(*REPORT_COLUMNS)) == rows_of(monthly_report(star))
