@@ -27,6 +27,8 @@ from orderloom.storage.scratch import scratch_folder
 
 Check = Callable[[DataFrame], None]
 
+COMPRESSION = "zstd"
+
 SMALL_TABLE_ROWS = 500_000
 SMALL_FILE_ROWS = 500
 
@@ -182,9 +184,11 @@ class Table:
             grouped = rows.withColumn(name, partitioning.value)
             if gather:
                 grouped = grouped.hint("rebalance", name)
-            grouped.write.partitionBy(name).parquet(path)
+            if name != partitioning.column:
+                grouped = grouped.sortWithinPartitions(name, partitioning.column)
+            grouped.write.partitionBy(name).parquet(path, compression=COMPRESSION)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
         written = self._partitions_in(write) if partitioning else [write]
         if check:
             check(self._scan(rows.schema, written))

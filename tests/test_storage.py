@@ -151,3 +151,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_id_ranges_are_stored_in_order_and_tightly_compressed(spark, table):
+    stored = table.partitioned_by("id").replace(spark.range(999, -1, -1))
+    assert [name.endswith(".zstd.parquet") for name in stored.inputFiles()] == [True]
+    assert [row.id for row in stored.collect()] == list(range(1000))
