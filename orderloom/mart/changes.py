@@ -60,10 +60,14 @@ def touched_customers(star: Star, mark: datetime) -> DataFrame:
     )
 
 
-def histories_of(star: Star, customers: DataFrame) -> Star:
-    """Cut the warehouse down to the listed customers, reading the whole fact only once."""
+def histories_of(star: Star, customers: DataFrame, *, stamped: bool = False) -> Star:
+    """Cut the warehouse down to the listed customers, reading the whole fact only once.
+
+    The orders keep what a report needs: not their ids, and their stamps only if ``stamped``.
+    """
     chosen = star.only_customers(customers)
-    return chosen._replace(orders=materialize(chosen.orders))
+    unused = ["order_id"] if stamped else ["order_id", STAMP]
+    return chosen._replace(orders=materialize(chosen.orders.drop(*unused)))
 
 
 def route(customers: DataFrame, known: DataFrame) -> DataFrame:
@@ -82,9 +86,11 @@ class Affected(NamedTuple):
     histories: Star
 
 
-def _affected(star: Star, mark: datetime, known_in: Callable[[Star], DataFrame]) -> Affected:
+def _affected(
+    star: Star, mark: datetime, known_in: Callable[[Star], DataFrame], *, stamped: bool = False
+) -> Affected:
     touched = materialize(touched_customers(star, mark))
-    histories = histories_of(star, touched)
+    histories = histories_of(star, touched, stamped=stamped)
     buyers = touched.join(histories.orders.select("customer_id").distinct(), "customer_id")
     return Affected(materialize(route(buyers, known_in(histories))), histories)
 
@@ -99,7 +105,9 @@ def affected_since(star: Star, mark: datetime) -> Affected:
 
     A merge restamps the rows that it matches, so this is not the mart that was stored at the mark.
     """
-    return _affected(star, mark, lambda histories: reported_customers(histories.as_of(mark)))
+    return _affected(
+        star, mark, lambda histories: reported_customers(histories.as_of(mark)), stamped=True
+    )
 
 
 def extract_warehouse_delta(

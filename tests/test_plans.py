@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.defaults import MARK
+from orderloom.mart.changes import histories_of
 from orderloom.mart.report import REPORT_COLUMNS, monthly_report, rebuild
 from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.ranking import tied_winners, top_ranks
@@ -128,3 +129,10 @@ def test_a_large_mart_is_stored_without_a_shuffle_by_period(
     stored = rebuild(Store(spark).table("mart"), star)
     assert "REBALANCE" not in written_plans[-1][0]
     assert rows_of(stored.select(*REPORT_COLUMNS)) == rows_of(monthly_report(star))
+
+
+def test_histories_carry_only_what_a_report_needs(spark, awkward_dir, written_plans):
+    star = Star.read(spark, awkward_dir)
+    assert histories_of(star, star.customers).orders.count()
+    assert not re.search("order_id|load_dttm", written_plans[-1][0])
+    assert "load_dttm" in histories_of(star, star.customers, stamped=True).orders.columns
