@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.defaults import MARK
+from orderloom.defaults import MARK, RUN_TIME
 from orderloom.mart.changes import histories_of
 from orderloom.mart.report import REPORT_COLUMNS, monthly_report, rebuild
 from orderloom.operators.joins import lookup, salted_join
@@ -14,6 +14,7 @@ from orderloom.operators.running import number_rows, running_totals
 from orderloom.sources import read_sources
 from orderloom.staging.consolidate import CLUSTERING, consolidate, stage_orders
 from orderloom.storage import Store
+from orderloom.warehouse.fact import merge_fact
 from orderloom.warehouse.star import CUSTOMER, Star
 from tests.comparison import plan_of, rows_of
 from tests.marketplace import frame
@@ -136,3 +137,10 @@ def test_histories_carry_only_what_a_report_needs(spark, awkward_dir, written_pl
     assert histories_of(star, star.customers).orders.count()
     assert not re.search("order_id|load_dttm", written_plans[-1][0])
     assert "load_dttm" in histories_of(star, star.customers, stamped=True).orders.columns
+
+
+def test_the_fact_is_merged_and_stored_in_one_shuffle(spark, awkward_dir, written_plans):
+    orders = Star.read(spark, awkward_dir).orders
+    assert merge_fact(Store(spark), orders, orders, RUN_TIME).count() == orders.count()
+    [plan] = [plan for plan, _ in written_plans if "order_id_range" in plan]
+    assert plan.count("Exchange") == 1
