@@ -3,7 +3,8 @@
 They maximise the modularity of Barber, "Modularity and community detection in bipartite networks"
 (2007). With one side fixed, every node of the other can pick its best community by itself, so the
 sides take turns. In between, whole communities merge. Each step is linear in the edges: the
-neighbours of a node are never paired up.
+neighbours of a node are never paired up. No sweep broadcasts anything, since tables with a row per
+node would pass through the driver again and again.
 """
 
 from typing import NamedTuple
@@ -67,12 +68,13 @@ def _optimise(edges: DataFrame, max_sweeps: int) -> Communities:
 
     best, best_score, only_mutual = None, -1, False
     for _ in range(max_sweeps):
-        lefts = _follow(edges, "left", start, total)
-        rights = _follow(edges, "right", lefts, total)
+        lefts = _follow(_choices(edges, "left", start), total)
+        links = materialize(_choices(edges, "right", lefts))
+        rights = _follow(links, total)
         score = rights.agg(F.sum("gain")).first()[0] or 0
         if score > best_score:
             best, best_score, only_mutual = Communities(lefts, rights), score, False
-            wishes = _merge_wishes(edges, best, total)
+            wishes = _merge_wishes(links, best, total)
         elif only_mutual or wishes.isEmpty():
             return best
         else:
@@ -86,40 +88,52 @@ def _exact(number: Column | str) -> Column:
     return (F.col(number) if isinstance(number, str) else number).cast("decimal(18, 0)")
 
 
-def _follow(edges: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
-    """Put each node of one side where it adds the most ``gain``: modularity times edges squared."""
+def _attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return lookup(rows, table.hint("merge"), [key], how)
+
+
+def _choices(edges: DataFrame, side: str, neighbours: DataFrame) -> DataFrame:
+    """Count the edges from each node of one side into each community, next to its ``volume``."""
     other = _OTHER[side]
     volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
-    choices = (
-        lookup(edges, neighbours.select(F.col("node").alias(other), "community"), [other])
-        .groupBy(F.col(side).alias("node"), F.col(f"{side}_degree").alias("degree"), "community")
+    labels = neighbours.select(F.col("node").alias(other), "community")
+    node = F.col(side).alias("node"), F.col(f"{side}_degree").alias("degree")
+    return (
+        _attach(edges, _attach(labels, volumes, "community"), other)
+        .groupBy(*node, "community", "volume")
         .count()
     )
+
+
+def _follow(choices: DataFrame, total: int) -> DataFrame:
+    """Put each node of one side where it adds the most ``gain``: modularity times edges squared."""
     gain = _exact("count") * total - _exact("degree") * _exact("volume")
     return materialize(
-        lookup(choices, volumes, ["community"])
-        .groupBy("node", "degree")
+        choices.groupBy("node", "degree")
         .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
         .select("node", "degree", "best.*")
     )
 
 
-def _merge_wishes(edges: DataFrame, placed: Communities, total: int) -> DataFrame:
-    """For each ``community`` that would gain by a merger, its best ``partner``."""
-    for side, nodes in placed._asdict().items():
-        edges = lookup(edges, nodes.select("node", "community").toDF(side, f"{side}_in"), [side])
+def _merge_wishes(links: DataFrame, placed: Communities, total: int) -> DataFrame:
+    """For each ``community`` that would gain by a merger, its best ``partner``.
+
+    ``links`` are the choices of the right side, in which the edges are counted already.
+    """
+    homes = placed.right.select("node", F.col("community").alias("right_in"))
+    links = _attach(links.withColumnRenamed("community", "left_in"), homes, "node")
     ends = F.array(F.array("left_in", "right_in"), F.array("right_in", "left_in"))
     between = (
-        edges.where(F.col("left_in") != F.col("right_in"))
-        .select(F.explode(ends).alias("ends"))
+        links.where(F.col("left_in") != F.col("right_in"))
+        .select(F.explode(ends).alias("ends"), "count")
         .groupBy(F.col("ends")[0].alias("community"), F.col("ends")[1].alias("partner"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     degrees = (nodes.withColumnRenamed("degree", side) for side, nodes in placed._asdict().items())
     volume = F.struct(*(_exact(F.zeroifnull(F.sum(side))).alias(side) for side in _OTHER))
     volumes = union_all(degrees, fill_missing=True).groupBy("community").agg(volume)
     for end, name in (("community", "own"), ("partner", "other")):
-        between = lookup(between, volumes.toDF(end, name), [end])
+        between = _attach(between, volumes.toDF(end, name), end)
     expected = F.col("own.left") * F.col("other.right") + F.col("own.right") * F.col("other.left")
     gain = _exact("count") * total - expected
     upwards = F.struct("own", "community") < F.struct("other", "partner")
@@ -140,6 +154,6 @@ def _merged(nodes: DataFrame, wishes: DataFrame, only_mutual: bool) -> DataFrame
     granted = wishes.where("upwards")
     if only_mutual:
         returned = wishes.toDF("partner", "community", "downwards")
-        granted = granted.join(returned, ["community", "partner"], "left_semi")
-    moved = lookup(nodes, granted, ["community"], "left")
+        granted = granted.join(returned.hint("merge"), ["community", "partner"], "left_semi")
+    moved = _attach(nodes, granted, "community", "left")
     return moved.select("node", "degree", F.coalesce("partner", "community").alias("community"))

@@ -113,6 +113,12 @@ def test_a_customer_of_very_many_craftsmen_costs_no_more_than_their_dealings(spa
     assert all(labels[maker] == labels[maker + 1] for maker in range(0, 10, 2))
 
 
+def test_no_sweep_sends_nodes_through_a_broadcast(spark, written_plans):
+    detect_communities(spark.range(4).selectExpr("id DIV 2 AS a", "id % 2 AS b"), "a", "b")
+    sweeps = [plan for plan, _ in written_plans if "volume" in plan or "partner" in plan]
+    assert sweeps and not any("Broadcast" in plan for plan in sweeps)
+
+
 def test_communities_that_have_not_settled_are_an_error(spark):
     edges = spark.range(4).selectExpr("id DIV 2 AS a", "id % 2 AS b")
     with pytest.raises(UnsettledError):
