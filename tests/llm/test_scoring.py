@@ -9,7 +9,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from orderloom.llm.context_mixing import normalise, pick
+from orderloom.llm.context_mixing import Mixer, normalise, pick
 from orderloom.llm.queries import language_model_scores
 from orderloom.llm.scoring import score_documents, table_bits_for, train_language_model
 from orderloom.llm.unigrams import score_unigrams
@@ -102,6 +102,24 @@ def test_training_does_not_depend_on_partitioning(spark, model):
     assert block_costs(again, b"kalo mine\n") == block_costs(model, b"kalo mine\n")
 
 
+def test_the_mixer_is_fitted_to_every_decision_of_a_large_corpus(spark, monkeypatch):
+    tallied = []
+    monkeypatch.setattr(Mixer, "fit", lambda _, situations, uses: tallied.append(uses.sum()))
+    texts = [text or "" for _, text in TRAINING]
+    copies = 3 * 2**20 // sum(map(len, texts))
+    trained = train_language_model(table(spark, list(enumerate(texts * copies))), table_bits=16)
+    coded = (trained.coder.decisions(normalise(text.encode())) for text in texts)
+    assert tallied == [copies * sum(len(bits) for blocks in coded for _, bits in blocks)]
+
+
+def test_a_model_that_is_too_large_to_broadcast_gets_the_same_mixer(spark, model):
+    again = train_language_model(
+        table(spark, TRAINING), table_bits=16, max_broadcast_slots=0, block_bytes=20_000
+    )
+    text = prose("unseen", 300).encode()
+    assert block_costs(again, text) == block_costs(model, text)
+
+
 def test_familiar_text_is_cheap_and_odd_rows_get_a_score(spark, model):
     unseen = prose("unseen", 300)
     docs = [(1, unseen), (2, unseen[::-1]), *odd_documents()]
