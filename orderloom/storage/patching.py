@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import join_null_safe
 from orderloom.storage.scratch import materialized
-from orderloom.storage.tables import Table
+from orderloom.storage.tables import Table, worth_gathering
 
 
 def replace_keys(
@@ -26,11 +26,14 @@ def replace_keys(
             table.append(new, batch_id=batch_id)
             return
         near = keys = (new if covering is None else covering).select(key).distinct()
+        gather = True
         if version.partitioning and (column := version.partitioning.column) != key:
             old = join_null_safe(table.read(), keys, [key], "left_semi")
             near = old.select(column).union(new.select(column))
+            # The rows that stay are read partition by partition, and need not move again.
+            gather = worth_gathering(table.read())
 
         def exchange(stored: DataFrame) -> DataFrame:
             return join_null_safe(stored, keys, [key], "left_anti").unionByName(new)
 
-        table.rewrite(near, exchange, batch_id=batch_id)
+        table.rewrite(near, exchange, batch_id=batch_id, gather=gather)

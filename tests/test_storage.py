@@ -157,3 +157,15 @@ def test_id_ranges_are_stored_in_order_and_tightly_compressed(spark, table):
     stored = table.partitioned_by("id").replace(spark.range(999, -1, -1))
     assert [name.endswith(".zstd.parquet") for name in stored.inputFiles()] == [True]
     assert [row.id for row in stored.collect()] == list(range(1000))
+
+
+@pytest.mark.parametrize(("file_rows", "gathered"), [(0, False), (10, True)])
+def test_rows_that_stay_in_a_large_table_move_only_if_its_files_are_small(
+    table, things, monkeypatch, written_plans, file_rows, gathered
+):
+    monkeypatch.setattr("orderloom.storage.tables.SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr("orderloom.storage.tables.SMALL_FILE_ROWS", file_rows)
+    table.partitioned_by("label").replace(things((1, "a"), (2, "a"), (2, "b")))
+    replace_keys(table, things((2, "c")), "id")
+    assert rows_of(table.read()) == [(1, "a"), (2, "c")]
+    assert ("REBALANCE" in written_plans[-1][0]) == gathered
