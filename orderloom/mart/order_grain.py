@@ -19,6 +19,8 @@ from orderloom.warehouse.star import Star, priced
 ROWS_PER_PIECE = 20_000
 MAX_PIECES = 20_000
 
+ROWS_PER_TASK = 1_000_000
+
 
 def _measured_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     period = period_of("order_created_date").alias("report_period")
@@ -36,19 +38,29 @@ def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _oversized_customers(categories: DataFrame, craftsmen: DataFrame) -> DataFrame:
-    """The customers whose orders times categories times craftsmen need several ``pieces``."""
+def _legacy_sizes(categories: DataFrame, craftsmen: DataFrame) -> DataFrame:
+    """Each customer's number of ``rows``: orders times categories times craftsmen."""
     rows_per_craftsman = F.sum("q_orders").cast("double") * F.count("*")
-    pieces = F.least(F.ceil(F.col("rows") * F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
     return (
         categories.groupBy("customer_id")
         .agg(rows_per_craftsman.alias("rows"))
         .join(craftsmen.groupBy("customer_id").count(), "customer_id")
-        .select("customer_id", pieces.alias("pieces"))
-        .where(F.col("pieces") > 1)
+        .select("customer_id", (F.col("rows") * F.col("count")).alias("rows"))
     )
 
 
+def _oversized_customers(sizes: DataFrame) -> DataFrame:
+    """The customers whose rows need several ``pieces``."""
+    pieces = F.least(F.ceil(F.col("rows") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+    return sizes.select("customer_id", pieces.alias("pieces")).where(F.col("pieces") > 1)
+
+
+def _tasks_for(sizes: DataFrame) -> int | None:
+    """How many tasks the rows need; None if they are too few to give each core a full one."""
+    tasks = int(sizes.agg(F.zeroifnull(F.sum("rows"))).first()[0] // ROWS_PER_TASK)
+    return tasks if tasks > sizes.sparkSession.sparkContext.defaultParallelism else None
+
+
 def customer_mart_as_written(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
@@ -69,7 +81,9 @@ def customer_mart_as_written(
         categories.select(*key, F.col("product_type").alias("top_product_category")),
         craftsmen.select(*key, F.col("craftsman_id").alias("top_craftsman_id")),
     ]
-    hot = materialize(_oversized_customers(categories, craftsmen))
-    rows = salted_join(_measured_orders(star.orders, star.products), factors, key, hot, "order_id")
+    sizes = materialize(_legacy_sizes(categories, craftsmen))
+    hot = materialize(_oversized_customers(sizes))
+    orders = _measured_orders(star.orders, star.products)
+    rows = salted_join(orders, factors, key, hot, "order_id", _tasks_for(sizes))
     mart = Store(spark, storage_dir).table("legacy_customer_report")
     return mart.replace(rows.select("order_id", *REPORT_COLUMNS))

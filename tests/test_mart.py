@@ -222,3 +222,13 @@ def test_advancing_the_mark_resumes_from_the_stored_log(spark, tmp_path, storage
     advance_watermark(spark, data_dir, storage_dir, days[:1])
     log = advance_watermark(spark, data_dir, storage_dir, days)
     assert rows_of(log) == [(1, LATER, days[0], 2), (2, stamps[2], days[1], 1)]
+
+
+def test_the_legacy_layout_gets_its_tasks_by_the_rows_it_makes(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr("orderloom.mart.order_grain.ROWS_PER_TASK", 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    mart = customer_mart_as_written(spark, write_tables(tmp_path, **worked_example()))
+    assert mart.count() == 32
+    assert re.findall(r"Exchange.*_salt#\d+L, (\d+)\)", written_plans[-1][0]) == ["10"] * 4
