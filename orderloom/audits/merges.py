@@ -7,7 +7,7 @@ from orderloom.functions.logic import all_that_hold
 from orderloom.functions.orders import stage_of
 from orderloom.operators.sets import union_tagged
 from orderloom.operators.upsert import REASON
-from orderloom.storage import Store
+from orderloom.storage import Store, materialize
 from orderloom.warehouse.fact import resolve_sources, screen_orders
 from orderloom.warehouse.merging import current_rows
 from orderloom.warehouse.identity import duplicate_ids
@@ -23,7 +23,9 @@ def fact_overwrite_audit(
     order. ``moves_back``: the status is an earlier one. ``loses_completion``: the date is erased.
     """
     store = Store(spark, storage_dir)
-    accepted = screen_orders(resolve_sources(store, data_dir)).where(F.col(REASON).isNull())
+    # Screening reads its input twice, which would join all sources and dimensions twice.
+    resolved = materialize(resolve_sources(store, data_dir))
+    accepted = screen_orders(resolved).where(F.col(REASON).isNull())
     stored = current_rows(store, data_dir, FACT_TABLE)
     concerns = {
         "other_order": F.col("new.order_created_date") != F.col("old.order_created_date"),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.audits.merges import fact_overwrite_audit
 from orderloom.defaults import MARK, RUN_TIME
 from orderloom.mart.changes import histories_of
 from orderloom.mart.report import REPORT_COLUMNS, monthly_report, rebuild
@@ -144,3 +145,9 @@ def test_the_fact_is_merged_and_stored_in_one_shuffle(spark, awkward_dir, writte
     assert merge_fact(Store(spark), orders, orders, RUN_TIME).count() == orders.count()
     [plan] = [plan for plan, _ in written_plans if "order_id_range" in plan]
     assert plan.count("Exchange") == 1
+
+
+def test_the_overwrite_audit_resolves_the_sources_once(spark, awkward_dir, written_plans):
+    audit = fact_overwrite_audit(spark, awkward_dir)
+    plans = "".join([plan_of(audit), *(plan for plan, _ in written_plans)])
+    assert plans.count("Union") == 1
