@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.logic import all_that_hold, any_of
 from orderloom.mart.changes import affected_since, histories_of, pending_changes
+from orderloom.mart.measures import MEASURE_COLUMNS
 from orderloom.mart.report import (
     MART_KEY,
     MART_TABLE,
@@ -18,7 +19,7 @@ from orderloom.mart.report import (
     with_provenance,
 )
 from orderloom.operators.joins import join_null_safe
-from orderloom.operators.sets import mismatched_rows
+from orderloom.operators.sets import mismatched_rows, union_all, unshared_rows
 from orderloom.operators.upsert import INSERT, UPDATE
 from orderloom.storage import Store, Table, materialize, replace_keys
 from orderloom.warehouse.star import Star
@@ -53,15 +54,28 @@ def repair(mart: Table, star: Star) -> DataFrame:
     loaded without a stamp, loaded with an old one, or deleted.
     """
     report = materialize(monthly_report(star))
-    compared = [*MART_KEY, *COMPARED_COLUMNS]
-    differences = mismatched_rows(mart.read().select(compared), report.select(compared))
-    drifted = materialize(differences.select("customer_id").distinct())
+    drifted = materialize(_differing_customers(mart.read(), report))
     if not drifted.isEmpty():
         rows = report.join(drifted, "customer_id", "left_semi")
         replace_keys(mart, with_provenance(rows, REPAIR), "customer_id", covering=drifted)
     return drifted
 
 
+def _differing_customers(stored: DataFrame, report: DataFrame) -> DataFrame:
+    """The customers whose rows differ in any compared column.
+
+    All but the measures are the same in each of a customer's rows of the ``report``. So those
+    columns are compared per customer, and their texts are not shuffled for every month.
+    """
+    monthly = [*MART_KEY, *(name for name in COMPARED_COLUMNS if name in MEASURE_COLUMNS)]
+    lasting = ["customer_id", *(name for name in COMPARED_COLUMNS if name not in MEASURE_COLUMNS)]
+    differences = (
+        mismatched_rows(stored.select(monthly), report.select(monthly)),
+        unshared_rows(stored.select(lasting), report.select(lasting)),
+    )
+    return union_all(rows.select("customer_id") for rows in differences).distinct()
+
+
 def changes_between(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of the ``current`` report that are new or differ from the ``earlier`` one."""
     before = earlier.select(*MART_KEY, F.struct(*COMPARED_COLUMNS).alias("old"))

@@ -29,3 +29,14 @@ def mismatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
         .where(F.col("_surplus") != 0)
         .drop("_surplus")
     )
+
+
+def unshared_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that only one of the tables has, however often, in one shuffle."""
+    return (
+        union_tagged({1: left, -1: right}, "_side")
+        .groupBy(left.columns)
+        .agg((F.min("_side") == F.max("_side")).alias("_alone"))
+        .where("_alone")
+        .drop("_alone")
+    )

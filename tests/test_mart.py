@@ -232,3 +232,14 @@ def test_the_legacy_layout_gets_its_tasks_by_the_rows_it_makes(
     mart = customer_mart_as_written(spark, write_tables(tmp_path, **worked_example()))
     assert mart.count() == 32
     assert re.findall(r"Exchange.*_salt#\d+L, (\d+)\)", written_plans[-1][0]) == ["10"] * 4
+
+
+def test_a_repair_compares_a_customers_texts_apart_from_the_months(kept, settings, written_plans):
+    settings({"spark.sql.debug.maxToStringFields": "100"})
+    stored = kept.mart.read()
+    one_month = "if(report_period = '2023-02', null, customer_address) AS customer_address"
+    kept.mart.replace(stored.selectExpr(*stored.drop("customer_address").columns, one_month))
+    assert rows_of(repair(kept.mart, kept.star)) == [(1,)]
+    kept.assert_current()
+    keys = re.findall("Exchange.*customer_address.*", "".join(plan for plan, _ in written_plans))
+    assert keys and not any("report_period" in key for key in keys)
