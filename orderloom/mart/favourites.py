@@ -14,6 +14,7 @@ from orderloom.functions.orders import order_month
 from orderloom.operators.ranking import rank_by_count, tied_winners, winner_per_group
 from orderloom.operators.sets import union_tagged
 from orderloom.sources import read_tables
+from orderloom.storage import materialize
 from orderloom.warehouse.star import Star, priced
 
 
@@ -88,17 +89,19 @@ def monthly_favourites_with_ties(spark: SparkSession, data_dir: str) -> DataFram
     orders = star.orders.select("*", order_month())
     group = ["customer_id", "month"]
 
-    def candidates(counts: DataFrame, value: str) -> DataFrame:
-        return counts.where(F.col(value).isNotNull()).select(
-            *group, F.col(value).cast("string").alias("favourite"), "q_orders"
-        )
+    # Each kind is decided by itself, so that no task holds the counts of both.
+    def leading(counts: DataFrame, value: str) -> DataFrame:
+        tied = tied_winners(counts.where(F.col(value).isNotNull()), group, "q_orders", "winners")
+        known = tied.join(star.customers.select("customer_id"), "customer_id")
+        return materialize(known.withColumn("favourite", F.col(value).cast("string")).drop(value))
 
+    # A hash join keeps only a task's share of the products; a merge would buffer its orders too.
+    products = star.products.hint("shuffle_hash")
     kinds = {
-        "category": candidates(category_counts(orders, star.products, group), "product_type"),
-        "craftsman": candidates(craftsman_counts(orders, star.craftsmen, group), "craftsman_id"),
+        "category": leading(category_counts(orders, products, group), "product_type"),
+        "craftsman": leading(craftsman_counts(orders, star.craftsmen, group), "craftsman_id"),
     }
-    winners = tied_winners(union_tagged(kinds, "kind"), [*group, "kind"], "q_orders", "winners")
-    return winners.join(star.customers.select("customer_id"), "customer_id").select(
+    return union_tagged(kinds, "kind").select(
         "customer_id",
         period_of("month").alias("report_period"),
         "kind",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.audits.merges import fact_overwrite_audit
 from orderloom.defaults import MARK, RUN_TIME
 from orderloom.mart.changes import histories_of
+from orderloom.mart.favourites import monthly_favourites_with_ties
 from orderloom.mart.report import REPORT_COLUMNS, monthly_report, rebuild
 from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.ranking import tied_winners, top_ranks
@@ -151,3 +152,9 @@ def test_the_overwrite_audit_resolves_the_sources_once(spark, awkward_dir, writt
     audit = fact_overwrite_audit(spark, awkward_dir)
     plans = "".join([plan_of(audit), *(plan for plan, _ in written_plans)])
     assert plans.count("Union") == 1
+
+
+def test_each_kind_of_monthly_favourite_is_decided_by_itself(spark, awkward_dir, written_plans):
+    monthly_favourites_with_ties(spark, awkward_dir)
+    kinds = [("product_type" in plan, "craftsman_id" in plan) for plan, _ in written_plans]
+    assert kinds == [(True, False), (False, True)]
